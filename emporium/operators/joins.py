@@ -1,0 +1,24 @@
+"""Join helpers.
+
+Spark already broadcasts a join side on its own when its estimated or (with adaptive query
+execution) measured size is under the broadcast threshold, and shuffles both sides otherwise.
+An explicit hint skips that check, so it is only given after the side's size has been proven.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup may have and still be broadcast by hint.
+LOOKUP_BROADCAST_MAX_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to Spark.
+
+    Counting stops after ``max_rows + 1`` rows, so the check reads little even on a large input.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
