@@ -17,7 +17,8 @@ from emporium.schemas import RAW_SCHEMAS, RAW_TABLES
 
 def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns from ``df`` by name, in schema order, cast to their types."""
-    present = {c.lower(): c for c in df.columns}
+    # A byte-order mark at the start of a CSV header sticks to the first column name.
+    present = {c.lstrip("\ufeff").strip().lower(): c for c in df.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:
         raise ValueError(f"missing columns {missing}; found {df.columns}")
