@@ -65,3 +65,22 @@ def score_mean(c: ColumnLike) -> Column:
 def share(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as double; null when the denominator is 0 or null."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
+_NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def wall_clock_as_instant(ts: ColumnLike) -> Column:
+    """A zone-less timestamp as the instant with the same wall-clock reading in UTC.
+
+    Event-time operators (watermarks, windows) need zoned timestamps; this mapping is exact and
+    does not depend on the session time zone, so no wall-clock hour is lost or doubled by a
+    daylight-saving change.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.expr(_NTZ_EPOCH), _col(ts))
+    return F.timestamp_micros(micros)
+
+
+def instant_as_wall_clock(ts: ColumnLike) -> Column:
+    """Inverse of ``wall_clock_as_instant``: a UTC instant back to a zone-less timestamp."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_NTZ_EPOCH))

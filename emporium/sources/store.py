@@ -152,6 +152,14 @@ def store_table(
     writer.saveAsTable(staging_name)
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     spark.sql(f"ALTER TABLE {staging_name} RENAME TO {qualified}")
+    return read_stored(spark, name, database)
+
+
+def read_stored(spark: SparkSession, name: str, database: str = "emporium") -> DataFrame:
+    """A stored table read by name, past any relation this session cached for an earlier
+    version (micro-batches of a stream replace tables from a cloned session)."""
+    qualified = f"`{database}`.`{name}`"
+    spark.catalog.refreshTable(qualified)
     return spark.table(qualified)
 
 
@@ -167,3 +175,35 @@ def publish_table(
     if comments:
         df = with_comments(df, comments)
     return store_table(df, name, database, bucket_by, buckets)
+
+
+def table_exists(spark: SparkSession, name: str, database: str = "emporium") -> bool:
+    return spark.catalog.tableExists(name, database)
+
+
+def merge_into_table(
+    updates: DataFrame,
+    name: str,
+    keys: list[str],
+    database: str = "emporium",
+    bucket_by: str | None = None,
+) -> DataFrame:
+    """Upsert ``updates`` into ``database.name`` by ``keys``: matched rows are replaced, new
+    rows inserted, and rows the updates do not name are kept.
+
+    The merged result is written as a new version of the table (copy on write), so readers
+    never see a half-merged table and applying the same updates twice changes nothing.
+    """
+    spark = updates.sparkSession
+    if table_exists(spark, name, database):
+        current = spark.table(f"`{database}`.`{name}`")
+        kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
+        merged = kept.unionByName(updates.select(*current.columns))
+    else:
+        merged = updates
+    return store_table(merged, name, database, bucket_by=bucket_by)
+
+
+def reset_table(df_schema_source: DataFrame, name: str, database: str = "emporium") -> DataFrame:
+    """Point ``database.name`` at a new empty version with the columns of ``df_schema_source``."""
+    return store_table(df_schema_source.limit(0), name, database)
