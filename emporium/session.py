@@ -50,3 +50,11 @@ def warehouse_database(spark: SparkSession, database: str = "emporium") -> str:
     location = state_path(spark, "warehouse", f"{database}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     return database
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the shared folder; returns that folder."""
+    folder = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
