@@ -9,7 +9,9 @@ others, and the null counts of each model are computed in a single pass over it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.schemas import ORDER_STATUSES
@@ -62,6 +64,8 @@ NOT_NULL_CHECKS: dict[str, list[str]] = {
     "dim_sellers": ["seller_id", "city", "state", "total_revenue", "total_orders"],
 }
 
+UNIQUE_KEYS: dict[str, str] = dict(UNIQUE_CHECKS)
+
 CHECKED_MODELS: tuple[str, ...] = tuple(
     dict.fromkeys([m for m, _ in UNIQUE_CHECKS] + list(NOT_NULL_CHECKS))
 )
@@ -144,24 +148,70 @@ def not_null_report(models: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def quality_report(models: dict[str, DataFrame]) -> DataFrame:
-    """All 57 declared checks: ``model, column_name, check_name, failures, passed``."""
-    unique_counts = _union(
-        [
-            duplicates(models[model], column).agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(model).alias("model"),
-                F.lit(column).alias("column_name"),
-                F.lit("unique").alias("check_name"),
-                "failures",
+def model_check_counts(model: str, df: DataFrame) -> DataFrame:
+    """Failures of every unique and not-null check declared on one model, in one pass.
+
+    With a unique key, rows are grouped by the key once (a partial aggregate, so a hot key is
+    collapsed before the shuffle); each group carries its row count and the null count of
+    every other checked column, and a final aggregate sums them. Without a key, one global
+    aggregate counts the nulls. Delivered orders paid zero or less are counted in the same pass
+    over ``fct_orders``.
+    """
+    key = UNIQUE_KEYS.get(model)
+    columns = NOT_NULL_CHECKS.get(model, [])
+    counted = [c for c in columns if c != key]
+    extras: dict[str, Column] = {}
+    if model == "fct_orders":
+        amount = F.col("total_amount")
+        extras["positive_amounts"] = F.col("is_delivered") & amount.isNotNull() & (amount <= 0)
+    if key is None:
+        summary = df.agg(
+            *[F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in counted],
+            *[F.count_if(cond).alias(f"extra:{name}") for name, cond in extras.items()],
+        )
+    else:
+        groups = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("rows"),
+            *[F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in counted],
+            *[F.count_if(cond).alias(f"extra:{name}") for name, cond in extras.items()],
+        )
+        summary = groups.agg(
+            F.count_if(F.col(key).isNotNull() & (F.col("rows") > 1)).alias(f"unique:{key}"),
+            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("rows"))), F.lit(0)).alias(
+                f"null:{key}"
+            ),
+            *[F.coalesce(F.sum(f"`null:{c}`"), F.lit(0)).alias(f"null:{c}") for c in counted],
+            *[F.coalesce(F.sum(f"`extra:{n}`"), F.lit(0)).alias(f"extra:{n}") for n in extras],
+        )
+    entries = []
+    if key is not None:
+        entries.append((key, "unique", f"unique:{key}"))
+    entries += [(c, "not_null", f"null:{c}") for c in columns]
+    entries += [("total_amount", name, f"extra:{name}") for name in extras]
+    return summary.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(column).alias("column_name"),
+                        F.lit(check).alias("check_name"),
+                        F.col(f"`{field}`").cast("bigint").alias("failures"),
+                    )
+                    for column, check, field in entries
+                ]
             )
-            for model, column in UNIQUE_CHECKS
-        ]
-    )
-    not_null = not_null_report(models).select(
-        "model", "column_name", F.lit("not_null").alias("check_name"), "failures"
-    )
-    fct = models["fct_orders"]
-    accepted = unexpected_values(fct, "order_status").agg(
+        ).alias("c")
+    ).select(F.lit(model).alias("model"), "c.column_name", "c.check_name", "c.failures")
+
+
+def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
+    """All 57 declared checks: ``model, column_name, check_name, failures, passed``.
+
+    Each model is aggregated once for all its unique, not-null (and, for the order fact,
+    positive-amount) checks; the status check is one more small aggregation of the fact.
+    """
+    parts = [model_check_counts(model, models[model]) for model in CHECKED_MODELS]
+    accepted = unexpected_values(models["fct_orders"], "order_status").agg(
         F.count(F.lit(1)).alias("failures")
     ).select(
         F.lit("fct_orders").alias("model"),
@@ -169,15 +219,9 @@ def quality_report(models: dict[str, DataFrame]) -> DataFrame:
         F.lit("accepted_values").alias("check_name"),
         "failures",
     )
-    positive = non_positive_amounts(fct).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("fct_orders").alias("model"),
-        F.lit("total_amount").alias("column_name"),
-        F.lit("positive_amounts").alias("check_name"),
-        "failures",
+    return _union([*parts, accepted]).withColumn("passed", F.col("failures") == 0).select(
+        *REPORT_COLUMNS
     )
-    return _union([unique_counts, not_null, accepted, positive]).withColumn(
-        "passed", F.col("failures") == 0
-    ).select(*REPORT_COLUMNS)
 
 
 # ---- audits ---------------------------------------------------------------------------------

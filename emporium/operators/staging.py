@@ -7,6 +7,8 @@ down to the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,6 +136,26 @@ STAGING_MODELS = {
 }
 
 
-def stage_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All seven staged models from the raw tables, keyed by model name."""
-    return {name: fn(raw[table]) for name, (table, fn) in STAGING_MODELS.items()}
+class StagedModels(Mapping):
+    """The seven staged models over a mapping of raw tables, each built when first asked for."""
+
+    def __init__(self, raw: Mapping[str, DataFrame]):
+        self._raw = raw
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            table, fn = STAGING_MODELS[name]
+            self._built[name] = fn(self._raw[table])
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(STAGING_MODELS)
+
+    def __len__(self) -> int:
+        return len(STAGING_MODELS)
+
+
+def stage_all(raw: Mapping[str, DataFrame]) -> StagedModels:
+    """All seven staged models from the raw tables, keyed by model name (built lazily)."""
+    return StagedModels(raw)

@@ -12,15 +12,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import marts, staging
+from emporium.session import ensure_checkpoint_dir
 from emporium.sources.raw import read_raw_tables
 
 
 class WarehouseModels:
     """The warehouse's models over the raw exports in ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, reuse_fact: bool = False):
+        """With ``reuse_fact`` the order fact is computed once and checkpointed to the shared
+        folder, for jobs that read it many times (all marts plus checks on each)."""
         self.spark = spark
         self.data_dir = data_dir
+        self.reuse_fact = reuse_fact
 
     @cached_property
     def raw(self) -> dict[str, DataFrame]:
@@ -64,7 +68,11 @@ class WarehouseModels:
 
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return marts.fct_orders(self.orders, self.payments, self.items, self.reviews)
+        fct = marts.fct_orders(self.orders, self.payments, self.items, self.reviews)
+        if self.reuse_fact:
+            ensure_checkpoint_dir(self.spark)
+            fct = fct.checkpoint()
+        return fct
 
     @cached_property
     def fct_daily_revenue(self) -> DataFrame:

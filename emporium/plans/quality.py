@@ -157,7 +157,8 @@ def dq_positive_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 57 declared checks with failures and pass or fail."""
-    return quality.quality_report(checked_models(WarehouseModels(spark, data_dir)))
+    models = WarehouseModels(spark, data_dir, reuse_fact=True)
+    return quality.quality_report(checked_models(models))
 
 
 def dq_delivered_without_payment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ Only the columns a plan uses are read: Catalyst prunes the projection down to th
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,13 +39,40 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One raw export as a DataFrame with its declared schema."""
-    df = spark.read.parquet(table_path(data_dir, table))
-    return bind_by_name(df, RAW_SCHEMAS[table])
+    """One raw export as a DataFrame with its declared schema.
+
+    Parquet resolves columns by name, so the declared schema binds columns by name without
+    reading any file footer up front; a stored type that cannot be read as the declared one
+    fails the scan.
+    """
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(table_path(data_dir, table))
+
+
+class RawTables(Mapping):
+    """The raw exports by name, each opened only when first asked for."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, tables: tuple[str, ...] = RAW_TABLES):
+        self._spark = spark
+        self._data_dir = data_dir
+        self._tables = tables
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in self._tables:
+            raise KeyError(table)
+        if table not in self._opened:
+            self._opened[table] = read_raw(self._spark, self._data_dir, table)
+        return self._opened[table]
+
+    def __iter__(self):
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        return len(self._tables)
 
 
 def read_raw_tables(
     spark: SparkSession, data_dir: str, tables: tuple[str, ...] = RAW_TABLES
-) -> dict[str, DataFrame]:
+) -> RawTables:
     """The raw exports by name. Reading is lazy: nothing is scanned until an action runs."""
-    return {t: read_raw(spark, data_dir, t) for t in tables}
+    return RawTables(spark, data_dir, tables)
