@@ -2,7 +2,9 @@
 
 Nothing is computed when a model is asked for: each property returns a lazy DataFrame, and a
 job's single action lets Catalyst plan the whole lineage at once (pruning columns to the scans,
-pushing filters down and reusing identical shuffles).
+pushing filters down). A model used by several branches of one plan, such as the order fact
+under every mart in the check report, appears as identical shuffle stages that adaptive
+execution runs once and reuses.
 """
 
 from __future__ import annotations
@@ -12,19 +14,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import marts, staging
-from emporium.session import ensure_checkpoint_dir
 from emporium.sources.raw import read_raw_tables
 
 
 class WarehouseModels:
     """The warehouse's models over the raw exports in ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, reuse_fact: bool = False):
-        """With ``reuse_fact`` the order fact is computed once and checkpointed to the shared
-        folder, for jobs that read it many times (all marts plus checks on each)."""
+    def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.reuse_fact = reuse_fact
 
     @cached_property
     def raw(self) -> dict[str, DataFrame]:
@@ -68,11 +66,7 @@ class WarehouseModels:
 
     @cached_property
     def fct_orders(self) -> DataFrame:
-        fct = marts.fct_orders(self.orders, self.payments, self.items, self.reviews)
-        if self.reuse_fact:
-            ensure_checkpoint_dir(self.spark)
-            fct = fct.checkpoint()
-        return fct
+        return marts.fct_orders(self.orders, self.payments, self.items, self.reviews)
 
     @cached_property
     def fct_daily_revenue(self) -> DataFrame:

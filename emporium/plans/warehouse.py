@@ -7,6 +7,8 @@ read its buckets instead of shuffling it again. Intermediate models are never st
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import marts, quality, staging
@@ -69,8 +71,15 @@ def build_warehouse(
         "dim_sellers": marts.dim_sellers(staged["stg_sellers"], staged["stg_order_items"], fct),
     }
     stored = {"fct_orders": fct}
-    for name, df in built.items():
-        stored[name] = store.publish_table(df, name, MART_COLUMN_COMMENTS[name], database)
+    # The four marts depend only on the stored fact: their jobs run side by side, so small
+    # dimensions do not leave the cluster idle while a larger mart finishes.
+    with ThreadPoolExecutor(max_workers=len(built)) as pool:
+        futures = {
+            name: pool.submit(store.publish_table, df, name, MART_COLUMN_COMMENTS[name], database)
+            for name, df in built.items()
+        }
+        for name, future in futures.items():
+            stored[name] = future.result()
     return stored
 
 

@@ -8,6 +8,7 @@ run.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,11 +96,15 @@ def load_seeds(
     Returns ``table_name, row_count`` read back from the stored tables.
     """
     warehouse_database(spark, database)
-    stored = []
-    for table in tables:
-        store_table(read_export(spark, source_dir, table, fmt, line_sep), table, database)
-        stored.append((table, f"`{database}`.`{table}`"))
-    return stored_row_counts(spark, stored, "table_name")
+    # The tables are independent: their load jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = [
+            pool.submit(store_table, read_export(spark, source_dir, t, fmt, line_sep), t, database)
+            for t in tables
+        ]
+        for future in futures:
+            future.result()
+    return stored_row_counts(spark, [(t, f"`{database}`.`{t}`") for t in tables], "table_name")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
