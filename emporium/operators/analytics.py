@@ -332,14 +332,21 @@ def top_products_by_orders(stg_items: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def basket_product_pairs(stg_items: DataFrame, min_orders: int = 2) -> DataFrame:
+def basket_product_pairs(
+    stg_items: DataFrame, min_orders: int = 2, chunk_size: int = 256
+) -> DataFrame:
     """Pairs of different products bought together in at least ``min_orders`` orders.
 
     A pair can only reach the threshold if each of its products does, so products in fewer
     than ``min_orders`` orders are removed first (the a-priori rule), and orders left with one
-    product are dropped. Pairs are then formed by joining each order's products with
-    themselves (smaller id first) and counted with a partial aggregate. A very large order is
-    a skewed join key, which adaptive execution splits across tasks.
+    product are dropped.
+
+    Pairs are formed inside each order without ever giving one task a whole large order: an
+    order's products are spread over ``ceil(k / chunk_size)`` hash chunks, every row is copied
+    once per chunk of its order, and rows meet on (order, lower chunk, higher chunk). Each join
+    key then holds at most the rows of two chunks, and each pair of an order meets in exactly
+    one key (the key of its two chunks), where the smaller id is kept on the left. Orders of up
+    to ``chunk_size`` products are a single chunk, i.e. a plain self-join.
     """
     order_products = stg_items.select("order_id", "product_id").distinct()
     frequent = (
@@ -349,18 +356,37 @@ def basket_product_pairs(stg_items: DataFrame, min_orders: int = 2) -> DataFrame
         .select("product_id")
     )
     candidates = order_products.join(frequent, "product_id", "left_semi")
-    multi = (
+    sizes = (
         candidates.groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("k"))
         .where(F.col("k") >= 2)
-        .select("order_id")
     )
-    baskets = candidates.join(multi, "order_id", "left_semi")
-    left = baskets.select("order_id", F.col("product_id").alias("product_a"))
-    right = baskets.select("order_id", F.col("product_id").alias("product_b"))
+    chunks = F.ceil(F.col("k") / F.lit(chunk_size)).cast("int")
+    baskets = (
+        candidates.join(sizes, "order_id", "inner")
+        .withColumn("chunks", chunks)
+        .withColumn("chunk", F.pmod(F.xxhash64("product_id"), F.col("chunks")).cast("int"))
+    )
+    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")
+    keyed = baskets.select("order_id", "product_id", "chunk", other).select(
+        "order_id",
+        "product_id",
+        "chunk",
+        F.least("chunk", "other").alias("lo"),
+        F.greatest("chunk", "other").alias("hi"),
+    )
+    left = keyed.select(
+        "order_id", "lo", "hi", F.col("product_id").alias("product_a"), F.col("chunk").alias("chunk_a")
+    )
+    right = keyed.select(
+        "order_id", "lo", "hi", F.col("product_id").alias("product_b"), F.col("chunk").alias("chunk_b")
+    )
+    own_key = (
+        (F.col("chunk_a") == F.col("lo")) & (F.col("chunk_b") == F.col("hi"))
+    ) | ((F.col("chunk_a") == F.col("hi")) & (F.col("chunk_b") == F.col("lo")))
     return (
-        left.join(right, "order_id", "inner")
-        .where(F.col("product_a") < F.col("product_b"))
+        left.join(right, ["order_id", "lo", "hi"], "inner")
+        .where((F.col("product_a") < F.col("product_b")) & own_key)
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_orders)

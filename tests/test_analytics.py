@@ -84,3 +84,30 @@ def test_top_products_by_orders(spark, duck_cache, mid_dir, odd_dir, which):
     for pid, count in exact.items():
         if count >= 1.05 * kth:
             assert pid in returned
+
+
+def test_basket_pairs_split_large_orders_exactly(spark):
+    from itertools import combinations
+
+    from emporium.operators.analytics import basket_product_pairs
+
+    # Made-up order lines for the test: one very large order (300 products, a repeated line),
+    # two medium orders overlapping it, and small orders; chunks of 40 force the split path.
+    rows = [("big", f"p{i:03d}") for i in range(300)] + [("big", "p007")]
+    rows += [("m1", f"p{i:03d}") for i in range(0, 120, 3)]
+    rows += [("m2", f"p{i:03d}") for i in range(0, 200, 5)]
+    rows += [("s1", "p001"), ("s1", "p002"), ("s2", "p001"), ("s2", "p002"), ("s3", "x")]
+    items = spark.createDataFrame(rows, "order_id string, product_id string")
+    expected: dict[tuple[str, str], int] = {}
+    baskets: dict[str, set[str]] = {}
+    for order, product in rows:
+        baskets.setdefault(order, set()).add(product)
+    for products in baskets.values():
+        for a, b in combinations(sorted(products), 2):
+            expected[(a, b)] = expected.get((a, b), 0) + 1
+    want = {k: v for k, v in expected.items() if v >= 2}
+    got = {
+        (r.product_a, r.product_b): r.orders
+        for r in basket_product_pairs(items, chunk_size=40).collect()
+    }
+    assert got == want
