@@ -154,12 +154,30 @@ def store_table(
     writer = writer_df.write.mode("errorifexists").format("parquet").option("path", path)
     if bucket_by:
         writer = writer.bucketBy(buckets, bucket_by)
+    _check_replaceable(spark, name, database)
     writer.saveAsTable(staging_name)
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     spark.sql(f"ALTER TABLE {staging_name} RENAME TO {qualified}")
     return read_stored(spark, name, database)
 
 
+def _check_replaceable(spark: SparkSession, name: str, database: str) -> None:
+    """Only tables this library stores (external, under the shared folder) are replaced: for
+    those, dropping the name removes the catalog entry and leaves every file in place."""
+    if not spark.catalog.tableExists(name, database):
+        return
+    table = spark.catalog.getTable(f"{database}.{name}")
+    root = state_path(spark, "warehouse", database, name)
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{name}`").where(
+        "col_name = 'Location'"
+    ).first()
+    stored_here = location is not None and root.split(":", 1)[-1] in location.data_type
+    if table.tableType != "EXTERNAL" or not stored_here:
+        raise RuntimeError(
+            f"{database}.{name} exists and was not stored by this library; refusing to replace it"
+        )
+
+
 def read_stored(spark: SparkSession, name: str, database: str = "emporium") -> DataFrame:
     """A stored table read by name, past any relation this session cached for an earlier
     version (micro-batches of a stream replace tables from a cloned session)."""

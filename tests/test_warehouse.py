@@ -131,3 +131,16 @@ def test_money_keeps_two_decimals(spark, small_dir):
     items = core.stg_order_items(spark, small_dir)
     assert items.schema["price"].dataType.simpleString() == "decimal(18,2)"
     assert isinstance(items.first().price, Decimal)
+
+
+def test_refuses_to_replace_a_table_it_did_not_store(spark):
+    import uuid
+
+    import pytest
+
+    name = f"foreign_{uuid.uuid4().hex[:8]}"
+    spark.sql("CREATE DATABASE IF NOT EXISTS other_db")
+    spark.range(3).write.saveAsTable(f"other_db.{name}")
+    with pytest.raises(RuntimeError):
+        store.store_table(spark.range(1), name, "other_db")
+    assert spark.table(f"other_db.{name}").count() == 3
