@@ -1,9 +1,9 @@
 """The five marts: the order fact, daily revenue and the customer, product and seller dimensions.
 
-``fct_orders`` is built from the deduplicated orders joined once to each per-order rollup. The
-reference design joins the payments model to the reviews model, which scans orders twice; both
-models are one row per ``order_id`` over the same orders, so joining the review rollup directly
-gives the same rows with one scan and no extra shuffle.
+``fct_orders`` is built from the deduplicated orders joined once to each per-order rollup.
+Joining the payment-enriched orders to the review-enriched orders would scan and shuffle the
+orders twice; both are one row per ``order_id`` over the same orders, so joining the review
+rollup directly gives the same rows with one scan and no extra shuffle.
 """
 
 from __future__ import annotations

@@ -247,7 +247,7 @@ def duplicate_review_ids(stg_reviews: DataFrame) -> DataFrame:
     )
 
 
-# (child table, child column, parent table, parent key) for the reference checks.
+# (child table, child column, parent table, parent key) for the referential checks.
 RELATIONS: list[tuple[str, str, str, str]] = [
     ("order_items", "order_id", "shop_orders", "order_id"),
     ("order_items", "product_id", "products", "product_id"),
