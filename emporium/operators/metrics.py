@@ -24,9 +24,10 @@ def revenue_by_period(daily: DataFrame, grain: str) -> DataFrame:
     )
 
 
-def avg_order_value(fct: DataFrame) -> DataFrame:
-    """Mean paid order amount over every status; unpaid orders are skipped, not zero."""
-    return fct.agg(
+def avg_order_value(fct: DataFrame, by: tuple = ()) -> DataFrame:
+    """Mean paid order amount over every status, overall or per the ``by`` columns; unpaid
+    orders are skipped, not treated as zero."""
+    return fct.groupBy(*by).agg(
         F.count("total_amount").alias("paid_orders"),
         money_mean("total_amount").alias("avg_order_value"),
     )
