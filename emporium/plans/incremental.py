@@ -19,6 +19,7 @@ resumes after the last logged batch.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,12 +82,19 @@ class IncrementalOrderFact:
         if batch_id in self.applied_batches():
             return self.table()
         attempt = uuid.uuid4().hex[:12]
-        new_paths: dict[str, str] = {}
-        for table in FACT_INPUTS:
-            if table in batch:
-                path = f"{self.history_root}/{table}/batch={batch_id}/attempt={attempt}"
-                bind_by_name(batch[table], RAW_SCHEMAS[table]).write.parquet(path)
-                new_paths[table] = path
+        new_paths = {
+            table: f"{self.history_root}/{table}/batch={batch_id}/attempt={attempt}"
+            for table in FACT_INPUTS
+            if table in batch
+        }
+        # The batch's tables are written side by side to fresh folders.
+        with ThreadPoolExecutor(max_workers=max(1, len(new_paths))) as pool:
+            writes = [
+                pool.submit(bind_by_name(batch[t], RAW_SCHEMAS[t]).write.parquet, path)
+                for t, path in new_paths.items()
+            ]
+            for write in writes:
+                write.result()
 
         touched = self._touched_orders(new_paths)
         history = {

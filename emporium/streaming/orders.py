@@ -13,6 +13,8 @@ which keeps it off the JVM heap (see ``prefer_rocksdb_state``).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,10 +102,12 @@ def snapshot_rollups(
         "freight": rollups.freight_by_order(staging.stg_order_items(raw["order_items"])),
         "reviews": rollups.reviews_by_order(staging.stg_order_reviews(raw["order_reviews"])),
     }
-    stored = {
-        k: store_table(df, f"{prefix}_{k}", database, bucket_by="order_id")
-        for k, df in parts.items()
-    }
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        futures = {
+            k: pool.submit(store_table, df, f"{prefix}_{k}", database, "order_id")
+            for k, df in parts.items()
+        }
+        stored = {k: f.result() for k, f in futures.items()}
     return stored["payments"], stored["freight"], stored["reviews"]
 
 
