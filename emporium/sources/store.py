@@ -17,6 +17,8 @@ from emporium.schemas import RAW_SCHEMAS, RAW_TABLES
 from emporium.session import state_path, warehouse_database
 from emporium.sources.raw import bind_by_name, table_path
 
+CSV_NULL_MARKER = "\u0000"
+
 # CSV exports whose free-text columns may hold quoted line breaks: read as multi-line records.
 MULTILINE_CSV_TABLES = frozenset({"order_reviews"})
 
@@ -27,7 +29,8 @@ def read_csv_export(
     """A headed CSV export bound to its declared schema by column name.
 
     Every column is read as text and then cast, so a header in another order still binds
-    correctly and (under ANSI mode) a value that does not fit its type fails the job.
+    correctly and (under ANSI mode) a value that does not fit its type fails the job. Text is
+    kept as written: no trimming, and an empty quoted value stays an empty string.
     Doubled quotes escape a quote; only tables with free text are read as multi-line records,
     since those cannot be split between tasks. ``line_sep`` is the record separator; naming it
     keeps line breaks inside quoted text byte for byte (CR LF stays CR LF).
@@ -41,6 +44,11 @@ def read_csv_export(
         mode="FAILFAST",
         encoding="UTF-8",
         lineSep=line_sep,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        # An unquoted empty field is null and a quoted "" is an empty string: the parser hands
+        # back the null marker for the former, and a NUL character never occurs in the text.
+        nullValue=CSV_NULL_MARKER,
     )
     return bind_by_name(df, RAW_SCHEMAS[table])
 

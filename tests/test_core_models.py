@@ -72,3 +72,13 @@ def test_daily_revenue_law(spark, mid_dir):
     fct = core.fct_orders(spark, mid_dir)
     total = daily.agg({"total_orders": "sum"}).first()[0]
     assert total == fct.where("is_delivered").count()
+
+
+def test_customer_orders_sum_to_matched_orders(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    customers = core.dim_customers(spark, odd_dir)
+    fct = core.fct_orders(spark, odd_dir)
+    records = core.stg_customers(spark, odd_dir).select("customer_id")
+    matched = fct.join(records, "customer_id", "left_semi").count()
+    assert customers.agg(F.sum("total_orders")).first()[0] == matched

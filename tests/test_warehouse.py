@@ -144,3 +144,27 @@ def test_refuses_to_replace_a_table_it_did_not_store(spark):
     with pytest.raises(RuntimeError):
         store.store_table(spark.range(1), name, "other_db")
     assert spark.table(f"other_db.{name}").count() == 3
+
+
+def test_csv_seed_round_trip_of_all_tables(spark, duck_cache, odd_dir):
+    from emporium.schemas import RAW_TABLES
+    from emporium.sources.raw import read_raw_tables
+
+    folder = tempfile.mkdtemp(prefix="emporium-csv-")
+    raw = read_raw_tables(spark, odd_dir)
+    for table in RAW_TABLES:
+        (
+            raw[table]
+            .write.option("header", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+            .csv(os.path.join(folder, f"{table}.csv"))
+        )
+    counts = store.load_seeds(spark, folder, "csv_round_trip", fmt="csv")
+    assert_matches_sql(counts, duck_cache(odd_dir), warehouse.SEED_LOAD_SQL, "csv counts")
+    for table in RAW_TABLES:
+        loaded = spark.table(f"csv_round_trip.{table}")
+        assert loaded.schema == raw[table].schema, table
+        assert_same_rows(spark_rows(loaded), spark_rows(raw[table]), table)
