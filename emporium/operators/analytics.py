@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.exprs import integral_mean, money_mean, month_start, share
+from emporium.functions.exprs import (
+    SCORE_SCALE,
+    calendar_day_diff,
+    integral_mean,
+    money_mean,
+    month_start,
+    share,
+)
 from emporium.operators.rollups import distinct_orders, distinct_payments, distinct_reviews
 
 
@@ -391,3 +398,63 @@ def basket_product_pairs(
         .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_orders)
     )
+
+
+def delivery_estimate_error_by_state(fct: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """How delivery dates compare with promised dates, per customer state.
+
+    Over delivered orders with a delivery time: orders, orders arriving on an earlier calendar
+    day than promised, on the promised day, and late (strictly after the promised time, so a
+    delivery on the promised day after midnight is late), and the mean of delivery date minus
+    promised date in days (negative is early).
+    """
+    days = calendar_day_diff("delivered_to_customer_at", "estimated_delivery_at")
+    delivered = fct.where(
+        F.col("is_delivered") & F.col("delivered_to_customer_at").isNotNull()
+    ).select("customer_id", days.alias("days_vs_estimate"), "is_late_delivery")
+    return (
+        delivered.join(stg_customers.select("customer_id", "state"), "customer_id", "left")
+        .groupBy("state")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(F.col("days_vs_estimate") < 0).alias("early_orders"),
+            F.count_if(F.col("days_vs_estimate") == 0).alias("on_day_orders"),
+            F.count_if(F.col("is_late_delivery")).alias("late_orders"),
+            integral_mean("days_vs_estimate").alias("avg_days_vs_estimate"),
+        )
+    )
+
+
+def seller_review_trend(stg_items: DataFrame, fct: DataFrame) -> DataFrame:
+    """Per seller and purchase month: scored orders, their mean review score, and the change
+    from the seller's previous month with scored orders.
+
+    Orders count once per seller however many lines they have. Scores are summed exactly per
+    (seller, month) first, so the month-over-month window runs over one row per month.
+    """
+    scored = fct.where(F.col("review_score").isNotNull()).select(
+        "order_id",
+        month_start("purchased_at").alias("month_start"),
+        F.round(F.col("review_score") * F.lit(SCORE_SCALE)).cast("bigint").alias("scaled"),
+    )
+    monthly = (
+        stg_items.select("order_id", "seller_id")
+        .distinct()
+        .join(scored, "order_id", "inner")
+        .groupBy("seller_id", "month_start")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("scaled").alias("scaled_sum"))
+        .withColumn(
+            "avg_review_score",
+            F.col("scaled_sum").cast("double") / (F.col("orders") * F.lit(SCORE_SCALE)),
+        )
+    )
+    previous = F.lag("avg_review_score").over(
+        Window.partitionBy("seller_id").orderBy("month_start")
+    )
+    return (
+        monthly.withColumn("previous_score", previous)
+        .withColumn("score_change", F.col("avg_review_score") - F.col("previous_score"))
+        .select(
+            "seller_id", "month_start", "orders", "avg_review_score", "previous_score", "score_change"
+        )
+    )

@@ -141,6 +141,33 @@ FROM op a JOIN op b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY 1, 2 HAVING count(*) >= 2
 """
 
+DELIVERY_ESTIMATE_ERROR_BY_STATE_SQL = _with_marts(
+    """SELECT c.state, count(*) AS orders,
+           count(*) FILTER (WHERE d < 0) AS early_orders,
+           count(*) FILTER (WHERE d = 0) AS on_day_orders,
+           count(*) FILTER (WHERE o.is_late_delivery) AS late_orders,
+           CAST(sum(d) AS DOUBLE) / count(d) AS avg_days_vs_estimate
+    FROM (SELECT *, datediff('day', estimated_delivery_at, delivered_to_customer_at) AS d
+          FROM fct_orders WHERE is_delivered AND delivered_to_customer_at IS NOT NULL) o
+    LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
+    GROUP BY c.state"""
+)
+
+SELLER_REVIEW_TREND_SQL = _with_marts(
+    f"""SELECT seller_id, month_start, orders, avg_review_score,
+           lag(avg_review_score) OVER (PARTITION BY seller_id ORDER BY month_start) AS previous_score,
+           avg_review_score
+             - lag(avg_review_score) OVER (PARTITION BY seller_id ORDER BY month_start)
+             AS score_change
+    FROM (SELECT s.seller_id, {_MONTH.format('o.purchased_at')} AS month_start, count(*) AS orders,
+                 CAST(sum(CAST(round(o.review_score * 720720) AS BIGINT)) AS DOUBLE)
+                   / (count(*) * 720720) AS avg_review_score
+          FROM (SELECT DISTINCT order_id, seller_id FROM stg_order_items) s
+          JOIN fct_orders o ON s.order_id = o.order_id
+          WHERE o.review_score IS NOT NULL
+          GROUP BY 1, 2)"""
+)
+
 # Exact counterparts of the approximate queries, used to check their error bounds.
 EXACT_DISTINCT_CUSTOMERS_BY_MONTH_SQL = _with_marts(
     f"""SELECT {_MONTH.format('o.purchased_at')} AS month_start, count(*) AS orders,
@@ -240,6 +267,18 @@ def approx_top_products_by_orders(spark: SparkSession, data_dir: str) -> DataFra
     return analytics.top_products_by_orders(WarehouseModels(spark, data_dir).items)
 
 
+def delivery_estimate_error_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Early, on-day and late deliveries against the promised date, per customer state."""
+    m = WarehouseModels(spark, data_dir)
+    return analytics.delivery_estimate_error_by_state(m.fct_orders, m.customers)
+
+
+def seller_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean review score per seller and its change from the previous month."""
+    m = WarehouseModels(spark, data_dir)
+    return analytics.seller_review_trend(m.items, m.fct_orders)
+
+
 def basket_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pairs bought together in at least two orders."""
     return analytics.basket_product_pairs(WarehouseModels(spark, data_dir).items)

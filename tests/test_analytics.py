@@ -23,6 +23,8 @@ EXACT = [
     "product_attribute_completeness",
     "customer_rfm",
     "basket_product_pairs",
+    "delivery_estimate_error_by_state",
+    "seller_review_trend",
 ]
 
 
