@@ -227,7 +227,7 @@ def merge_into_table(
     """
     spark = updates.sparkSession
     if table_exists(spark, name, database):
-        current = spark.table(f"`{database}`.`{name}`")
+        current = read_stored(spark, name, database)
         kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
         merged = kept.unionByName(updates.select(*current.columns))
     else:
