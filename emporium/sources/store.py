@@ -138,6 +138,7 @@ def store_table(
     database: str = "emporium",
     bucket_by: str | None = None,
     buckets: int | None = None,
+    partition_by: str | None = None,
 ) -> DataFrame:
     """Store ``df`` as ``database.name``, replacing the table's earlier contents.
 
@@ -159,9 +160,13 @@ def store_table(
     if bucket_by:
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         writer_df = df.repartition(buckets, bucket_by)
+    elif partition_by:
+        writer_df = df.repartition(partition_by)
     writer = writer_df.write.mode("errorifexists").format("parquet").option("path", path)
     if bucket_by:
         writer = writer.bucketBy(buckets, bucket_by)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     _check_replaceable(spark, name, database)
     writer.saveAsTable(staging_name)
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
@@ -238,3 +243,51 @@ def merge_into_table(
 def reset_table(df_schema_source: DataFrame, name: str, database: str = "emporium") -> DataFrame:
     """Point ``database.name`` at a new empty version with the columns of ``df_schema_source``."""
     return store_table(df_schema_source.limit(0), name, database)
+
+
+KEY_BUCKET = "key_bucket"
+
+
+def key_bucket(key: str, buckets: int):
+    """The hash bucket of a key column, stable across runs and partitionings."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def merge_into_bucketed_table(
+    updates: DataFrame, name: str, key: str, buckets: int, database: str = "emporium"
+) -> DataFrame:
+    """Upsert ``updates`` into ``database.name`` by ``key``, rewriting only touched buckets.
+
+    The table is partitioned by ``key_bucket`` (a hash of the key into ``buckets`` values). A
+    merge reads only the partitions of the buckets the updates touch (partition pruning),
+    replaces matched rows there, writes those buckets to a fresh folder and points the touched
+    partitions at it. Untouched buckets are neither read nor rewritten, and no file is deleted.
+    Every key lives in one bucket, so a reader sees each key either before or after the merge.
+    Applying the same updates again yields the same rows.
+    """
+    spark = updates.sparkSession
+    tagged = updates.withColumn(KEY_BUCKET, key_bucket(key, buckets))
+    if not table_exists(spark, name, database):
+        return store_table(tagged, name, database, partition_by=KEY_BUCKET)
+    current = read_stored(spark, name, database)
+    # At most ``buckets`` small integers reach the driver.
+    touched = sorted(r[0] for r in tagged.select(KEY_BUCKET).distinct().collect())
+    if not touched:
+        return current
+    in_touched = current.where(F.col(KEY_BUCKET).isin(touched))
+    kept = in_touched.join(tagged.select(key).distinct(), key, "left_anti")
+    merged = kept.unionByName(tagged.select(*current.columns))
+    folder = state_path(spark, "warehouse", database, name, f"merge-{uuid.uuid4().hex[:12]}")
+    merged.repartition(KEY_BUCKET).write.mode("errorifexists").partitionBy(KEY_BUCKET).parquet(folder)
+    qualified = f"`{database}`.`{name}`"
+    existing = {
+        int(r.partition.split("=", 1)[1])
+        for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()
+    }
+    for b in touched:
+        location = f"{folder}/{KEY_BUCKET}={b}"
+        if b in existing:
+            spark.sql(f"ALTER TABLE {qualified} PARTITION ({KEY_BUCKET}={b}) SET LOCATION '{location}'")
+        else:
+            spark.sql(f"ALTER TABLE {qualified} ADD PARTITION ({KEY_BUCKET}={b}) LOCATION '{location}'")
+    return read_stored(spark, name, database)

@@ -48,3 +48,34 @@ def test_same_batch_twice_and_restart(spark, duck_cache, odd_dir):
     for i, batch in enumerate(batches):
         stored = resumed.apply(str(i), batch)
     assert_matches_sql(stored, duck_cache(odd_dir), core.FCT_ORDERS_SQL, "after restart")
+
+
+def test_small_batch_rewrites_only_its_bucket(spark, odd_dir):
+    from emporium.sources.store import KEY_BUCKET, read_stored
+
+    raw = read_raw_tables(spark, odd_dir, FACT_INPUTS)
+    name = f"inc_{uuid.uuid4().hex[:8]}"
+    fact = IncrementalOrderFact(spark, name=name, buckets=8)
+    fact.apply("all", {t: raw[t] for t in FACT_INPUTS})
+
+    def files_by_bucket():
+        stored = read_stored(spark, name, "emporium")
+        rows = stored.select(KEY_BUCKET, F.input_file_name().alias("f")).distinct().collect()
+        out: dict[int, set[str]] = {}
+        for r in rows:
+            out.setdefault(r[KEY_BUCKET], set()).add(r.f)
+        return out
+
+    before = files_by_bucket()
+    order_id = raw["shop_orders"].where("order_status = 'delivered'").first().order_id
+    # A made-up late review for one existing order.
+    review = spark.createDataFrame(
+        [("made-up-review", order_id, 1, None, None, None, None)],
+        raw["order_reviews"].schema,
+    )
+    fact.apply("late-review", {"order_reviews": review})
+    after = files_by_bucket()
+    changed = {b for b in before if before[b] != after.get(b)}
+    assert len(changed) == 1
+    row = fact.table().where(F.col("order_id") == order_id).first()
+    assert row.has_review
