@@ -7,6 +7,8 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from compare import assert_matches_sql, assert_same_rows, spark_rows
 from emporium.plans import core, quality, warehouse
 from emporium.sources import store
@@ -168,3 +170,33 @@ def test_csv_seed_round_trip_of_all_tables(spark, duck_cache, odd_dir):
         loaded = spark.table(f"csv_round_trip.{table}")
         assert loaded.schema == raw[table].schema, table
         assert_same_rows(spark_rows(loaded), spark_rows(raw[table]), table)
+
+
+def test_parquet_exports_bind_by_name_and_fail_on_wrong_types(spark, small_dir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from emporium.sources.raw import read_raw
+
+    folder = tempfile.mkdtemp(prefix="emporium-pq-")
+    table = pq.read_table(os.path.join(small_dir, "sellers.parquet"))
+    # Same rows with the columns in reverse order.
+    pq.write_table(table.select(list(reversed(table.column_names))), os.path.join(folder, "sellers.parquet"))
+    reordered = read_raw(spark, folder, "sellers")
+    original = read_raw(spark, small_dir, "sellers")
+    assert reordered.columns == original.columns
+    assert sorted(map(tuple, reordered.collect())) == sorted(map(tuple, original.collect()))
+
+    # Made-up payments whose installments are stored as text.
+    bad = pa.table(
+        {
+            "order_id": ["o1"],
+            "payment_sequential": pa.array([1], pa.int32()),
+            "payment_type": ["boleto"],
+            "payment_installments": ["many"],
+            "payment_value": pa.array([1000], pa.decimal128(18, 2)),
+        }
+    )
+    pq.write_table(bad, os.path.join(folder, "order_payments.parquet"))
+    with pytest.raises(Exception):
+        read_raw(spark, folder, "order_payments").collect()
