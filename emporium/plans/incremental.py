@@ -38,6 +38,7 @@ from emporium.sources.store import (
     key_bucket,
     merge_into_bucketed_table,
     read_stored,
+    spread_by,
     store_table,
     table_exists,
 )
@@ -178,9 +179,12 @@ class IncrementalOrderFact:
 
     def _write_history(self, rows: DataFrame, table: str, path: str) -> None:
         (
-            bind_by_name(rows, RAW_SCHEMAS[table])
-            .withColumn(KEY_BUCKET, key_bucket("order_id", self.buckets))
-            .repartition(KEY_BUCKET)
+            spread_by(
+                bind_by_name(rows, RAW_SCHEMAS[table]).withColumn(
+                    KEY_BUCKET, key_bucket("order_id", self.buckets)
+                ),
+                KEY_BUCKET,
+            )
             .write.partitionBy(KEY_BUCKET)
             .parquet(path)
         )

@@ -161,7 +161,7 @@ def store_table(
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         writer_df = df.repartition(buckets, bucket_by)
     elif partition_by:
-        writer_df = df.repartition(partition_by)
+        writer_df = spread_by(df, partition_by)
     writer = writer_df.write.mode("errorifexists").format("parquet").option("path", path)
     if bucket_by:
         writer = writer.bucketBy(buckets, bucket_by)
@@ -247,6 +247,19 @@ def reset_table(df_schema_source: DataFrame, name: str, database: str = "emporiu
 
 KEY_BUCKET = "key_bucket"
 
+# Tasks (and so files) each partition folder is written by.
+WRITERS_PER_PARTITION = 4
+
+
+def spread_by(df: DataFrame, column: str, ways: int = WRITERS_PER_PARTITION) -> DataFrame:
+    """Shuffle rows so each value of ``column`` is written by up to ``ways`` tasks.
+
+    The second key is a hash of the whole row, so even one key holding a large share of all
+    rows is split across tasks, while each partition folder still gets only a few files.
+    """
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    return df.repartition(F.col(column), F.pmod(row_hash, F.lit(ways)))
+
 
 def key_bucket(key: str, buckets: int):
     """The hash bucket of a key column, stable across runs and partitionings."""
@@ -278,7 +291,7 @@ def merge_into_bucketed_table(
     kept = in_touched.join(tagged.select(key).distinct(), key, "left_anti")
     merged = kept.unionByName(tagged.select(*current.columns))
     folder = state_path(spark, "warehouse", database, name, f"merge-{uuid.uuid4().hex[:12]}")
-    merged.repartition(KEY_BUCKET).write.mode("errorifexists").partitionBy(KEY_BUCKET).parquet(folder)
+    spread_by(merged, KEY_BUCKET).write.mode("errorifexists").partitionBy(KEY_BUCKET).parquet(folder)
     qualified = f"`{database}`.`{name}`"
     existing = {
         int(r.partition.split("=", 1)[1])
