@@ -3,7 +3,8 @@ will it get (from delivery, freight and seller history).
 
 Both train Spark ML pipelines on a stable 80/20 split by a hash of ``order_id`` and report
 held-out quality next to a baseline that ignores the features, as rows of
-``model, metric, value``. Training is distributed: the optimisers aggregate gradients over the
+``model, metric, value, saved_at``; the fitted pipeline is saved under the shared folder at
+``saved_at`` (load it with ``PipelineModel.load``) for scoring new orders. Training is distributed: the optimisers aggregate gradients over the
 partitions, and only model coefficients and the handful of metrics reach the driver.
 """
 
@@ -23,7 +24,7 @@ from emporium.operators.features import (
     review_score_features,
 )
 from emporium.plans.models import WarehouseModels
-from emporium.session import ensure_checkpoint_dir
+from emporium.session import ensure_checkpoint_dir, run_path
 
 LATE_NUMERIC = [
     "promised_days",
@@ -54,9 +55,20 @@ REVIEW_NUMERIC = [
 ]
 
 
-def _metrics(spark: SparkSession, model: str, values: dict[str, float]) -> DataFrame:
-    rows = [(model, k, float(v)) for k, v in values.items()]
-    return spark.createDataFrame(rows, "model string, metric string, value double")
+def _metrics(
+    spark: SparkSession, model: str, values: dict[str, float], saved_at: str
+) -> DataFrame:
+    rows = [(model, k, float(v), saved_at) for k, v in values.items()]
+    return spark.createDataFrame(
+        rows, "model string, metric string, value double, saved_at string"
+    )
+
+
+def _save(fitted, spark: SparkSession, name: str) -> str:
+    """Store the fitted pipeline in a fresh folder under the shared folder for later scoring."""
+    path = run_path(spark, name)
+    fitted.write().save(path)
+    return path
 
 
 def late_delivery_pipeline() -> Pipeline:
@@ -136,8 +148,8 @@ def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
     features = late_delivery_features(
         m.orders, m.items, m.payments, m.customers, m.sellers, m.products
     ).checkpoint()
-    _, _, metrics = train_late_delivery_model(features)
-    return _metrics(spark, "late_delivery", metrics)
+    fitted, _, metrics = train_late_delivery_model(features)
+    return _metrics(spark, "late_delivery", metrics, _save(fitted, spark, "late_delivery_model"))
 
 
 def review_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,5 +157,5 @@ def review_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     m = WarehouseModels(spark, data_dir)
     features = review_score_features(m.items, m.fct_orders).checkpoint()
-    _, _, metrics = train_review_score_model(features)
-    return _metrics(spark, "review_score", metrics)
+    fitted, _, metrics = train_review_score_model(features)
+    return _metrics(spark, "review_score", metrics, _save(fitted, spark, "review_score_model"))

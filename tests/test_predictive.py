@@ -10,9 +10,19 @@ def _metrics(df):
 
 
 def test_late_delivery_model_beats_chance(spark, mid_dir):
-    m = _metrics(predictive.late_delivery_model(spark, mid_dir))
+    from pyspark.ml import PipelineModel
+
+    from emporium.operators.features import late_delivery_features
+    from emporium.plans.models import WarehouseModels
+
+    result = predictive.late_delivery_model(spark, mid_dir)
+    m = _metrics(result)
     assert m["test_rows"] > 0 and m["train_rows"] > m["test_rows"]
     assert m["test_auc"] > 0.7
+    model = PipelineModel.load(result.first().saved_at)
+    w = WarehouseModels(spark, mid_dir)
+    features = late_delivery_features(w.orders, w.items, w.payments, w.customers, w.sellers, w.products)
+    assert model.transform(features.limit(5)).select("probability").count() == 5
 
 
 def test_review_score_model_beats_mean(spark, mid_dir):
