@@ -4,8 +4,9 @@ will it get (from delivery, freight and seller history).
 Both train Spark ML pipelines on a stable 80/20 split by a hash of ``order_id`` and report
 held-out quality next to a baseline that ignores the features, as rows of
 ``model, metric, value, saved_at``; the fitted pipeline is saved under the shared folder at
-``saved_at`` (load it with ``PipelineModel.load``) for scoring new orders. Training is distributed: the optimisers aggregate gradients over the
-partitions, and only model coefficients and the handful of metrics reach the driver.
+``saved_at`` (load it with ``PipelineModel.load``) for scoring new orders. Training is
+distributed: the optimisers aggregate gradients over the partitions, and only model
+coefficients and the handful of metrics reach the driver.
 """
 
 from __future__ import annotations

@@ -191,6 +191,19 @@ def _check_replaceable(spark: SparkSession, name: str, database: str) -> None:
         )
 
 
+def register_folder(
+    spark: SparkSession, folder: str, name: str, database: str = "emporium", fmt: str = "parquet"
+) -> DataFrame:
+    """Point ``database.name`` at an existing folder written by this library (for example a
+    streaming sink); the table's earlier folder, if any, is left in place."""
+    warehouse_database(spark, database)
+    _check_replaceable(spark, name, database)
+    qualified = f"`{database}`.`{name}`"
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION '{folder}'")
+    return read_stored(spark, name, database)
+
+
 def read_stored(spark: SparkSession, name: str, database: str = "emporium") -> DataFrame:
     """A stored table read by name, past any relation this session cached for an earlier
     version (micro-batches of a stream replace tables from a cloned session)."""

@@ -13,6 +13,7 @@ which keeps it off the JVM heap (see ``prefer_rocksdb_state``).
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,14 @@ from emporium.operators import marts, rollups, staging
 from emporium.plans.core import FCT_DAILY_REVENUE_SQL
 from emporium.schemas import RAW_SCHEMAS
 from emporium.sources.raw import read_raw_tables
-from emporium.sources.store import merge_into_table, read_stored, reset_table, store_table
-from emporium.session import run_path
+from emporium.session import run_path, state_path
+from emporium.sources.store import (
+    merge_into_table,
+    read_stored,
+    register_folder,
+    reset_table,
+    store_table,
+)
 
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -195,12 +202,15 @@ ORDER_FILE = "shop_orders.parquet"
 
 
 def streaming_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the order stream into a folder holding each order once; returns the landed rows."""
+    """Land the order stream into the table ``landed_orders`` holding each order once."""
     prefer_rocksdb_state(spark)
     run = run_path(spark, "order_landing")
-    query = land_orders(order_stream(spark, data_dir, ORDER_FILE), f"{run}/orders", f"{run}/checkpoint")
+    sink = state_path(spark, "warehouse", DATABASE, "landed_orders", uuid.uuid4().hex[:12])
+    query = land_orders(order_stream(spark, data_dir, ORDER_FILE), sink, f"{run}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/orders")
+    # The sink's commit log decides which files belong to the table, so files of a micro-batch
+    # that was interrupted and replayed are never read twice.
+    return register_folder(spark, sink, "landed_orders", DATABASE)
 
 
 def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
