@@ -53,14 +53,19 @@ def read_csv_export(
     return bind_by_name(df, RAW_SCHEMAS[table])
 
 
-def read_external(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Query a stored export in place with the column names and types the file carries.
+def read_external(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema=None
+) -> DataFrame:
+    """Query a stored export in place, storing nothing.
 
-    Nothing is stored. Parquet carries its own types; CSV types are inferred from the data.
+    Without ``schema`` the column names and types come from the file: Parquet carries its own
+    types, CSV types are inferred from the data. With ``schema`` (a StructType or DDL string)
+    the columns are read with those types instead.
     """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
     if fmt == "csv":
-        return spark.read.csv(path, header=True, inferSchema=True, escape='"')
-    return spark.read.format(fmt).load(path)
+        return reader.csv(path, header=True, inferSchema=schema is None, escape='"')
+    return reader.format(fmt).load(path)
 
 
 def read_export(

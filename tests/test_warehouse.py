@@ -200,3 +200,25 @@ def test_parquet_exports_bind_by_name_and_fail_on_wrong_types(spark, small_dir):
     pq.write_table(bad, os.path.join(folder, "order_payments.parquet"))
     with pytest.raises(Exception):
         read_raw(spark, folder, "order_payments").collect()
+
+
+def test_external_scan_of_csv_infers_or_takes_types(spark):
+    folder = tempfile.mkdtemp(prefix="emporium-ext-")
+    path = os.path.join(folder, "payments.csv")
+    # Made-up payment rows for the test.
+    _write_text(
+        path,
+        "order_id,payment_sequential,payment_type,payment_installments,payment_value\n"
+        "o1,1,boleto,1,10.50\no1,2,voucher,1,2.00\n",
+    )
+    inferred = store.read_external(spark, path, "csv")
+    assert inferred.schema["payment_sequential"].dataType.simpleString() == "int"
+    assert inferred.count() == 2
+    typed = store.read_external(
+        spark,
+        path,
+        "csv",
+        "order_id string, payment_sequential int, payment_type string, "
+        "payment_installments int, payment_value decimal(18,2)",
+    )
+    assert typed.agg({"payment_value": "sum"}).first()[0] == Decimal("12.50")
