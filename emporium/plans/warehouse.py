@@ -21,6 +21,14 @@ from emporium.sources.raw import read_raw_tables, table_path
 DATABASE = "emporium"
 MARTS = ("fct_orders", "fct_daily_revenue", "dim_customers", "dim_products", "dim_sellers")
 
+# Stored dimensions are bucketed by their key, so later joins to them from order lines or the
+# fact shuffle only the other side. Daily revenue is one row per day and is left as it is.
+MART_BUCKET_KEYS = {
+    "dim_customers": "customer_unique_id",
+    "dim_products": "product_id",
+    "dim_sellers": "seller_id",
+}
+
 # ---- reference SQL ---------------------------------------------------------------------------
 
 SEED_LOAD_SQL = "\nUNION ALL\n".join(
@@ -75,7 +83,14 @@ def build_warehouse(
     # dimensions do not leave the cluster idle while a larger mart finishes.
     with ThreadPoolExecutor(max_workers=len(built)) as pool:
         futures = {
-            name: pool.submit(store.publish_table, df, name, MART_COLUMN_COMMENTS[name], database)
+            name: pool.submit(
+                store.publish_table,
+                df,
+                name,
+                MART_COLUMN_COMMENTS[name],
+                database,
+                MART_BUCKET_KEYS.get(name),
+            )
             for name, df in built.items()
         }
         for name, future in futures.items():
