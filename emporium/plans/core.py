@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import rollups
+from emporium.operators import rollups, staging
 from emporium.plans.models import WarehouseModels
 from emporium.sources.raw import read_raw
 
@@ -244,11 +244,13 @@ CATEGORY_TRANSLATION_READ_SQL = (
 
 
 def _staged(name: str):
+    _, model = staging.STAGING_MODELS[name]
+
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return WarehouseModels(spark, data_dir).staged[name]
 
     job.__name__ = name
-    job.__doc__ = f"The staged model {name} over the raw exports in data_dir."
+    job.__doc__ = model.__doc__
     return job
 
 
