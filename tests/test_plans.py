@@ -74,3 +74,35 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
         b = sorted(map(tuple, second[name].collect()), key=repr)
         c = sorted(map(tuple, third[name].collect()), key=repr)
         assert a == b == c, name
+
+
+def test_marts_over_stored_fact_do_not_shuffle_it(spark, small_dir):
+    from emporium.operators import rollups
+    from emporium.plans import warehouse
+
+    warehouse.warehouse_build(spark, small_dir).collect()
+    fct = spark.table("emporium.fct_orders")
+    items = staging.stg_order_items(read_raw_tables(spark, small_dir)["order_items"])
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(rollups.product_metrics(items, fct))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    lines = plan.split("\n")
+    fact_scan = next(i for i, line in enumerate(lines) if "emporium.fct_orders" in line)
+    assert "Bucketed: true" in lines[fact_scan]
+
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :+-"))
+
+    # Walk up the scan's ancestors (each one less indented than the last) to the join.
+    ancestors, level = [], depth(lines[fact_scan])
+    for line in reversed(lines[:fact_scan]):
+        if depth(line) < level:
+            ancestors.append(line)
+            level = depth(line)
+            if "SortMergeJoin" in line:
+                break
+    assert "SortMergeJoin" in ancestors[-1]
+    assert not any("Exchange" in line for line in ancestors), ancestors
