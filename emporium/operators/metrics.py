@@ -59,18 +59,35 @@ def _with_customer_state(fct: DataFrame, stg_customers: DataFrame) -> DataFrame:
     return fct.join(states, "customer_id", "left")
 
 
-def delivery_time_by_state(fct: DataFrame, stg_customers: DataFrame) -> DataFrame:
-    """Mean delivery days per customer state (null state for orders without a record)."""
-    return (
-        _with_customer_state(fct.select("customer_id", "delivery_days"), stg_customers)
-        .groupBy("state")
-        .agg(
-            F.count("delivery_days").alias("orders"),
-            integral_mean("delivery_days").alias("avg_delivery_days"),
-        )
+def avg_delivery_time(
+    fct: DataFrame, by: list[str], segments: DataFrame | None = None
+) -> DataFrame:
+    """Orders with a delivery time and their mean delivery days per segment.
+
+    Without ``segments`` the ``by`` columns are taken from ``fct``. With ``segments`` (rows of
+    ``order_id`` and the ``by`` columns, possibly several per order) each order counts once per
+    segment: the pairs are made distinct before they meet the fact.
+    """
+    if segments is None:
+        rows = fct.select(*by, "delivery_days")
+    else:
+        pairs = segments.select("order_id", *by).distinct()
+        rows = pairs.join(fct.select("order_id", "delivery_days"), "order_id", "inner")
+    return rows.groupBy(*by).agg(
+        F.count("delivery_days").alias("orders"),
+        integral_mean("delivery_days").alias("avg_delivery_days"),
     )
 
 
+def delivery_time_by_state(fct: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """Mean delivery days per customer state (null state for orders without a record).
+
+    Each order has one state, so the state is joined onto the fact and no pairing is needed.
+    """
+    with_state = _with_customer_state(fct.select("customer_id", "delivery_days"), stg_customers)
+    return avg_delivery_time(with_state, ["state"])
+
+
 def order_categories(stg_items: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Distinct (order_id, category_name_en) pairs over the lines; unknown products give null."""
     categories = dim_products.select("product_id", "category_name_en")
@@ -91,15 +108,7 @@ def delivery_time_by_category(
     fct: DataFrame, stg_items: DataFrame, dim_products: DataFrame
 ) -> DataFrame:
     """Mean delivery days per English category, each order once per category."""
-    pairs = order_categories(stg_items, dim_products)
-    return (
-        pairs.join(fct.select("order_id", "delivery_days"), "order_id", "inner")
-        .groupBy("category_name_en")
-        .agg(
-            F.count("delivery_days").alias("orders"),
-            integral_mean("delivery_days").alias("avg_delivery_days"),
-        )
-    )
+    return avg_delivery_time(fct, ["category_name_en"], order_categories(stg_items, dim_products))
 
 
 def customer_lifetime_value(dim_customers: DataFrame) -> DataFrame:
@@ -145,35 +154,39 @@ def top_categories_by_revenue(
     )
 
 
-def review_distribution_by_status(fct: DataFrame) -> DataFrame:
-    """Orders per (status, order review score); unscored orders are left out."""
-    return (
-        fct.where(F.col("review_score").isNotNull())
-        .groupBy("order_status", "review_score")
-        .agg(F.count(F.lit(1)).alias("orders"))
-    )
+def review_distribution(
+    fct: DataFrame, by: list[str], segments: DataFrame | None = None
+) -> DataFrame:
+    """Orders per segment and order review score; unscored orders are left out.
 
+    Scores are order means, so fractional scores form their own groups. With ``segments``
+    (rows of ``order_id`` and the ``by`` columns, possibly several per order) each order counts
+    once per segment.
+    """
+    scored = fct.where(F.col("review_score").isNotNull())
+    if segments is None:
+        rows = scored.select(*by, "review_score")
+    else:
+        pairs = segments.select("order_id", *by).distinct()
+        rows = pairs.join(scored.select("order_id", "review_score"), "order_id", "inner")
+    return rows.groupBy(*by, "review_score").agg(F.count(F.lit(1)).alias("orders"))
 
-def _review_distribution_by_segment(pairs: DataFrame, fct: DataFrame, segment: str) -> DataFrame:
-    scored = fct.where(F.col("review_score").isNotNull()).select("order_id", "review_score")
-    return (
-        pairs.join(scored, "order_id", "inner")
-        .groupBy(segment, "review_score")
-        .agg(F.count(F.lit(1)).alias("orders"))
-    )
+
+def review_distribution_by_status(fct: DataFrame) -> DataFrame:
+    """Orders per (status, order review score); unscored orders are left out."""
+    return review_distribution(fct, ["order_status"])
 
 
 def review_distribution_by_seller(fct: DataFrame, stg_items: DataFrame) -> DataFrame:
     """Orders per (seller, order review score), each order once per seller."""
-    return _review_distribution_by_segment(order_sellers(stg_items), fct, "seller_id")
+    return review_distribution(fct, ["seller_id"], order_sellers(stg_items))
 
 
 def review_distribution_by_category(
     fct: DataFrame, stg_items: DataFrame, dim_products: DataFrame
 ) -> DataFrame:
     """Orders per (English category, order review score), each order once per category."""
-    pairs = order_categories(stg_items, dim_products)
-    return _review_distribution_by_segment(pairs, fct, "category_name_en")
+    return review_distribution(fct, ["category_name_en"], order_categories(stg_items, dim_products))
 
 
 def late_delivery_rate_by_month(fct: DataFrame) -> DataFrame:
