@@ -165,7 +165,11 @@ def seller_to_customer_state_flow(
     """Delivered orders and mean delivery days per (seller state, customer state) pair."""
     line_states = (
         stg_items.select("order_id", "seller_id")
-        .join(stg_sellers.select("seller_id", F.col("state").alias("seller_state")), "seller_id", "left")
+        .join(
+            stg_sellers.select("seller_id", F.col("state").alias("seller_state")),
+            "seller_id",
+            "left",
+        )
         .select("order_id", "seller_state")
     )
     orders = (
@@ -239,7 +243,10 @@ def product_attribute_completeness(products: DataFrame) -> DataFrame:
     """
     aggs = [F.count(F.lit(1)).alias("products")]
     for c in PRODUCT_ATTRIBUTES:
-        zero = F.lit(0).cast("bigint") if c == "product_category_name" else F.count_if(F.col(c) == 0)
+        if c == "product_category_name":
+            zero = F.lit(0).cast("bigint")
+        else:
+            zero = F.count_if(F.col(c) == 0)
         aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__null"), zero.alias(f"{c}__zero")]
     counts = products.agg(*aggs)
     entries = F.array(
@@ -383,10 +390,18 @@ def basket_product_pairs(
         F.greatest("chunk", "other").alias("hi"),
     )
     left = keyed.select(
-        "order_id", "lo", "hi", F.col("product_id").alias("product_a"), F.col("chunk").alias("chunk_a")
+        "order_id",
+        "lo",
+        "hi",
+        F.col("product_id").alias("product_a"),
+        F.col("chunk").alias("chunk_a"),
     )
     right = keyed.select(
-        "order_id", "lo", "hi", F.col("product_id").alias("product_b"), F.col("chunk").alias("chunk_b")
+        "order_id",
+        "lo",
+        "hi",
+        F.col("product_id").alias("product_b"),
+        F.col("chunk").alias("chunk_b"),
     )
     own_key = (
         (F.col("chunk_a") == F.col("lo")) & (F.col("chunk_b") == F.col("hi"))
@@ -455,6 +470,11 @@ def seller_review_trend(stg_items: DataFrame, fct: DataFrame) -> DataFrame:
         monthly.withColumn("previous_score", previous)
         .withColumn("score_change", F.col("avg_review_score") - F.col("previous_score"))
         .select(
-            "seller_id", "month_start", "orders", "avg_review_score", "previous_score", "score_change"
+            "seller_id",
+            "month_start",
+            "orders",
+            "avg_review_score",
+            "previous_score",
+            "score_change",
         )
     )

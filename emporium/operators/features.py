@@ -77,11 +77,15 @@ def late_delivery_features(
     ).select(
         "order_id",
         "customer_id",
-        calendar_day_diff("estimated_delivery_at", "purchased_at").cast("double").alias("promised_days"),
+        calendar_day_diff("estimated_delivery_at", "purchased_at")
+        .cast("double")
+        .alias("promised_days"),
         F.month(purchased).cast("double").alias("purchase_month"),
         F.dayofweek(purchased).cast("double").alias("purchase_dow"),
         F.hour(purchased).cast("double").alias("purchase_hour"),
-        (F.col("delivered_to_customer_at") > F.col("estimated_delivery_at")).cast("double").alias("late"),
+        (F.col("delivered_to_customer_at") > F.col("estimated_delivery_at"))
+        .cast("double")
+        .alias("late"),
     )
     pay = payments_by_order(stg_payments).select(
         "order_id",
@@ -93,11 +97,17 @@ def late_delivery_features(
         .join(pay, "order_id", "left")
         .join(_seller_states(stg_items, stg_sellers, stg_customers, orders), "order_id", "left")
         .drop("customer_id")
-        .fillna(0.0, subset=["lines", "sellers", "item_total", "freight_total", "weight_total", "installments"])
+        .fillna(
+            0.0,
+            subset=["lines", "sellers", "item_total", "freight_total", "weight_total", "installments"],
+        )
         .fillna(0, subset=["same_state"])
         .fillna("none", subset=["payment_type", "customer_state"])
         .withColumn("same_state", F.col("same_state").cast("double"))
-        .withColumn("freight_ratio", F.coalesce(share(F.col("freight_total"), F.col("item_total")), F.lit(0.0)))
+        .withColumn(
+            "freight_ratio",
+            F.coalesce(share(F.col("freight_total"), F.col("item_total")), F.lit(0.0)),
+        )
     )
 
 
@@ -133,7 +143,9 @@ def seller_history(stg_items: DataFrame, fct: DataFrame) -> DataFrame:
         "seller_id",
         "month_start",
         F.coalesce(F.sum("orders").over(earlier), F.lit(0)).cast("double").alias("prior_orders"),
-        share(F.sum("late_orders").over(earlier), F.sum("orders").over(earlier)).alias("prior_late_rate"),
+        share(F.sum("late_orders").over(earlier), F.sum("orders").over(earlier)).alias(
+            "prior_late_rate"
+        ),
         share(F.sum("score_sum").over(earlier), F.sum("scored").over(earlier)).alias("prior_score"),
     )
 

@@ -104,7 +104,9 @@ def orders_with_payments(
         distinct_orders(stg_orders)
         .join(pay, "order_id", "left")
         .join(freight, "order_id", "left")
-        .select(*ORDER_COLUMNS, "total_amount", "payment_type", "total_installments", "total_freight")
+        .select(
+            *ORDER_COLUMNS, "total_amount", "payment_type", "total_installments", "total_freight"
+        )
     )
 
 

@@ -86,7 +86,9 @@ def late_delivery_pipeline() -> Pipeline:
         inputCols=LATE_NUMERIC + [f"{c}_vec" for c in LATE_CATEGORICAL], outputCol="raw_features"
     )
     scaler = StandardScaler(inputCol="raw_features", outputCol="features")
-    classifier = LogisticRegression(labelCol="late", featuresCol="features", maxIter=100, regParam=0.001)
+    classifier = LogisticRegression(
+        labelCol="late", featuresCol="features", maxIter=100, regParam=0.001
+    )
     return Pipeline(stages=[*indexers, encoder, assembler, scaler, classifier])
 
 

@@ -132,7 +132,8 @@ def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
     for field in df.schema.fields:
         col = F.col(f"`{field.name}`")
         if field.name in comments:
-            col = col.alias(field.name, metadata={**field.metadata, "comment": comments[field.name]})
+            metadata = {**field.metadata, "comment": comments[field.name]}
+            col = col.alias(field.name, metadata=metadata)
         cols.append(col)
     return df.select(*cols)
 
@@ -309,7 +310,8 @@ def merge_into_bucketed_table(
     kept = in_touched.join(tagged.select(key).distinct(), key, "left_anti")
     merged = kept.unionByName(tagged.select(*current.columns))
     folder = state_path(spark, "warehouse", database, name, f"merge-{uuid.uuid4().hex[:12]}")
-    spread_by(merged, KEY_BUCKET).write.mode("errorifexists").partitionBy(KEY_BUCKET).parquet(folder)
+    writer = spread_by(merged, KEY_BUCKET).write.mode("errorifexists").partitionBy(KEY_BUCKET)
+    writer.parquet(folder)
     qualified = f"`{database}`.`{name}`"
     existing = {
         int(r.partition.split("=", 1)[1])
@@ -318,7 +320,11 @@ def merge_into_bucketed_table(
     for b in touched:
         location = f"{folder}/{KEY_BUCKET}={b}"
         if b in existing:
-            spark.sql(f"ALTER TABLE {qualified} PARTITION ({KEY_BUCKET}={b}) SET LOCATION '{location}'")
+            spark.sql(
+                f"ALTER TABLE {qualified} PARTITION ({KEY_BUCKET}={b}) SET LOCATION '{location}'"
+            )
         else:
-            spark.sql(f"ALTER TABLE {qualified} ADD PARTITION ({KEY_BUCKET}={b}) LOCATION '{location}'")
+            spark.sql(
+                f"ALTER TABLE {qualified} ADD PARTITION ({KEY_BUCKET}={b}) LOCATION '{location}'"
+            )
     return read_stored(spark, name, database)

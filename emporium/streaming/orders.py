@@ -154,7 +154,9 @@ def hourly_orders_stream(orders: DataFrame, allowed_lateness: str = "1 day") ->
     Deduplication and the hourly counts both keep state only within the watermark.
     """
     return (
-        orders.select("order_id", wall_clock_as_instant("order_purchase_timestamp").alias("event_at"))
+        orders.select(
+            "order_id", wall_clock_as_instant("order_purchase_timestamp").alias("event_at")
+        )
         .withWatermark("event_at", allowed_lateness)
         .dropDuplicatesWithinWatermark(["order_id"])
         .groupBy(F.window("event_at", "1 hour").alias("hour"))
