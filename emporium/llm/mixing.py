@@ -18,7 +18,7 @@ from emporium.llm.texts import WORD, checkpointed, documents
 
 #: Words in a block, and documents that a shard holds on average.
 BLOCK_WORDS = 16
-SHARD_DOCS = 20_000
+SHARD_DOCS = 2_000
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float, most: float) -> list[float]:
