@@ -6,9 +6,11 @@ characters 9 to 13, which is what this package calls words.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,44 +22,47 @@ WORD = "[^\\x20\\x09-\\x0D]+"
 SLICE_BYTES = 8 << 20
 
 
-def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[list[bytes | None]]:
-    """Cut an Arrow column of binary texts into lists of bounded total length."""
-    texts: list[bytes | None] = []
-    held = 0
-    for text in column:
-        value = text.as_py()
-        if texts and held + len(value or b"") > size:
-            yield texts
-            texts, held = [], 0
-        texts.append(value)
-        held += len(value or b"")
-    if texts:
-        yield texts
-
-
-def text_function(
-    returns: T.DataType, setup: Callable[[], Callable[[list[bytes | None]], pa.Array]]
-) -> Callable[[Column], Column]:
-    """A column function of one text column.
-
-    ``setup`` runs once per task and returns the function that turns a list of texts into an
-    Arrow array of equal length. The result is marked non-deterministic only so that Spark
-    never evaluates it a second time for a filter on its value.
+def slices(columns: Sequence[pa.Array], size: int = SLICE_BYTES) -> Iterator[list[list]]:
+    """Cut Arrow columns, binary texts first, into lists of bounded total text length."""
+    texts = columns[0]
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)
+    part = np.cumsum(lengths) // size
+    borders = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    for start, end in zip(borders, borders[1:], strict=False):
+        if end > start:
+            yield [column[start:end].to_pylist() for column in columns]
+
+
+def text_function(returns: T.DataType, setup: Callable[[], Callable[..., pa.Array]]) -> Callable[..., Column]:
+    """A column function of a text column and any others.
+
+    ``setup`` runs once per task and returns the function that turns lists of equal length, one
+    per column and the texts first, into an Arrow array of that length. The result is marked
+    non-deterministic only so that Spark never evaluates it a second time for a filter on it.
     """
 
-    def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def apply(work: Callable[..., pa.Array], columns: Sequence[pa.Array]) -> pa.Array:
+        done = [work(*lists) for lists in slices(columns)]
+        return pa.concat_arrays(done) if done else pa.array([], to_arrow_type(returns))
+
+    def of_one(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        work = setup()
+        for part in parts:
+            yield apply(work, [part])
+
+    def of_several(parts: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         work = setup()
         for part in parts:
-            done = [work(texts) for texts in slices(part)]
-            yield pa.concat_arrays(done) if done else pa.array([], arrow_type(returns))
+            yield apply(work, part)
 
-    run.__annotations__ = {"parts": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    udf = F.arrow_udf(run, returns).asNondeterministic()
-    return lambda text: udf(text.cast("binary"))
+    of_one.__annotations__ = {"parts": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    of_several.__annotations__ = {"parts": Iterator[tuple[pa.Array, ...]], "return": Iterator[pa.Array]}
 
+    def column(text: Column, *others: Column) -> Column:
+        udf = F.arrow_udf(of_several if others else of_one, returns).asNondeterministic()
+        return udf(text.cast("binary"), *others)
 
-def arrow_type(kind: T.DataType) -> pa.DataType:
-    return to_arrow_type(kind)
+    return column
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
