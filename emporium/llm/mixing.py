@@ -69,19 +69,23 @@ def mix_sources(
     text: str = "text",
     source: str = "source",
     seed: int = 11,
+    keep: Sequence[str] | None = None,
+    into: str = "mix",
 ) -> DataFrame:
-    """How many words a training mix takes from each document.
+    """Add a struct column ``into`` that tells how many words a training mix takes from each document.
 
     Sources by name, null last, weigh ``weights`` in turn, repeating, and share ``total_share``
-    of all words; none gets more than ``most_passes`` times its size. Returns per row
-    ``doc_id``, ``source``, ``size`` (words, null text: 0), ``source_size``, the source's
-    ``target`` and ``taken``, counting repeats. A document is taken whole, cut at one block border
+    of all words; none gets more than ``most_passes`` times its size. The struct holds
+    ``size`` (words, null text: 0), ``source_size``, the source's ``target`` and ``taken``, counting
+    repeats. The columns in ``keep``, by default all, and repeated rows stay. A document is taken whole, cut at one block border
     in each shard, and never more than ``most_passes`` times. Only one number per source passes
     the driver, as the weights do. Reruns agree; equal rows may swap their ``taken``.
     """
     spark = docs.sparkSession
+    kept = [c for c in (docs.columns if keep is None else keep) if c != into]
     sized = checkpointed(
         docs.select(
+            F.struct(*kept).alias("row"),
             F.col(doc_id).alias("doc_id"),
             F.col(source).alias("source"),
             F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -113,7 +117,17 @@ def mix_sources(
     )
     rest = F.least(F.greatest(F.col("extra") - F.col("before"), F.lit(0)), F.col("size"))
     taken = F.least(F.col("passes") * F.col("size") + rest, most_passes * F.col("size"))
-    return laid.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    return laid.select("row.*", F.struct("size", "source_size", "target", taken.alias("taken")).alias(into))
+
+
+def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame:
+    """The mix itself: each row as often as the mix takes its words, to the nearest whole number.
+
+    Takes the options of ``mix_sources``. Documents without words go.
+    """
+    counted = mix_sources(docs, text=text, into="_mix", **options)
+    copies = F.when(F.col("_mix.size") > 0, F.round(F.col("_mix.taken") / F.col("_mix.size")).cast("int")).otherwise(0)
+    return counted.where(copies > 0).withColumn("_mix", F.explode(F.sequence(F.lit(1), copies))).drop("_mix")
 
 
 def shard_quotas(placed: DataFrame) -> DataFrame:
@@ -141,4 +155,4 @@ def shard_quotas(placed: DataFrame) -> DataFrame:
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that the standard mix takes, beside its source's size and target."""
-    return mix_sources(documents(spark, data_dir)).drop("source")
+    return mix_sources(documents(spark, data_dir), keep=["doc_id"]).select("doc_id", "mix.*")

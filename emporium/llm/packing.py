@@ -232,12 +232,16 @@ def sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(joined.alias("ids"))
 
 
-def packed_documents(spark: SparkSession, data_dir: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
-    """Place of every piece of every document in sequences of ``capacity`` tokens.
+def packed_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+    """Place of every piece of the documents in sequences of ``capacity`` tokens.
 
-    ``ids_crc32`` is the CRC-32 of the piece's ids, so that a written sequence can be verified.
+    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``sequence_id``, ``offset`` and ``ids_crc32``,
+    the CRC-32 of the piece's ids, by which a written sequence can be verified.
     """
-    docs = documents(spark, data_dir).select("doc_id", "text")
-    pieces = token_pieces(docs, tokenizer_path(), capacity, end_id)
-    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(digests, capacity)
+    pieces = token_pieces(docs.select("doc_id", "text"), tokenizer, capacity, end_id)
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's tokens in sequences of 1024."""
+    return packed_pieces(documents(spark, data_dir), tokenizer_path())

@@ -121,9 +121,12 @@ def near_duplicate_classes(
     null ones included, share fingerprint 0 and so one component. Repeated rows come back as
     often as they came; a component of null ids only has a null id. Other columns are not read.
     """
-    marked = checkpointed(
-        docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), shingle_words, seed).alias("fingerprint"))
-    )
+    fingerprint = fingerprints(F.col(text), shingle_words, seed).alias("fingerprint")
+    return components_of(checkpointed(docs.select(F.col(doc_id).alias("doc_id"), fingerprint)), max_distance)
+
+
+def components_of(marked: DataFrame, max_distance: int) -> DataFrame:
+    """Add ``component_id`` to stored rows of ``doc_id`` and ``fingerprint``."""
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
@@ -134,6 +137,22 @@ def near_duplicate_classes(
     return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def drop_near_duplicates(
+    docs: DataFrame, text: str = "text", shingle_words: int = 3, max_distance: int = 2, seed: int = 42
+) -> DataFrame:
+    """Keep one row of each near-duplicate class, with all its columns.
+
+    Rows count as such, whatever their ids: of repeated rows one stays, and of texts without words.
+    """
+    marked = checkpointed(
+        docs.select(F.struct("*").alias("row"), fingerprints(F.col(text), shingle_words, seed).alias("fingerprint"))
+        .withColumn("doc_id", F.monotonically_increasing_id())
+    )
+    classes = components_of(marked.select("doc_id", "fingerprint"), max_distance)
+    first = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    return marked.join(first, "doc_id", "left_semi").select("row.*")
+
+
 def hex_digits(value: Column) -> Column:
     return F.lower(F.lpad(F.hex(value), 16, "0"))
 
