@@ -17,32 +17,46 @@ from pyspark.sql import functions as F
 
 from emporium.llm.texts import checkpointed, documents
 
-#: Slots of the table of word counts that decides rarity; words that share one share its count.
-SLOTS = 1 << 17
+#: The table of word counts that decides rarity has 2 ** SLOT_BITS slots; words in one share its count.
+SLOT_BITS = 19
 #: Rarest words of a line under which it is compared with the earliest line.
 LEADERS = 3
+#: Words of the table of bits that tells which sets are in a pair.
+TABLE_WORDS = 1 << 16
 OTHER_SPACE = "\t\r\x0b\x0c"
 
 
+def spaced(text: Column) -> Column:
+    """The text with spaces for other white space within lines."""
+    has_other = text.contains("\t") | text.contains("\r") | text.contains("\x0b") | text.contains("\x0c")
+    return F.when(has_other, F.translate(text, OTHER_SPACE, " " * 4)).otherwise(text)
+
+
 def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``doc``, ``line``, ``content`` of every line, words apart by single or repeated spaces."""
-    plain = F.col(text)
-    has_other = plain.contains("\t") | plain.contains("\r") | plain.contains("\x0b") | plain.contains("\x0c")
-    spaced = F.when(has_other, F.translate(plain, OTHER_SPACE, " " * 4)).otherwise(plain)
-    return docs.select(F.col(doc_id).alias("doc"), F.posexplode(F.split(spaced, "\n")).alias("line", "content"))
+    return docs.select(F.col(doc_id).alias("doc"), F.posexplode(F.split(spaced(F.col(text)), "\n")).alias("line", "content"))
+
+
+def slot_of(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - SLOT_BITS).cast("int")
 
 
 def rarity_table(lines: DataFrame) -> Column:
-    """Array of the size class of each slot of words: the logarithm of how often they occur.
+    """Array of a size for each slot of words: the logarithm of how often they occur.
 
     It decides only the order of words, so sharing a slot costs time but never a match.
     """
     words = lines.select(F.explode(F.split("content", " ")).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(SLOTS)).alias("slot")).count()
-    classes = ["0"] * SLOTS
-    for row in counts.select("slot", F.round(8 * F.log2("count")).cast("int").alias("size")).collect():
-        classes[row.slot] = str(row.size)
-    return F.split(F.lit(",".join(classes)), ",").cast("array<int>")
+    counts = words.groupBy(slot_of(F.xxhash64("word")).alias("slot")).count()
+    size = F.round(3 * F.log2("count")).cast("int")
+    rows = counts.groupBy(F.shiftright("slot", 6).alias("row")).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("slot") % 64, size))).alias("sizes")
+    )
+    listed = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda k: F.coalesce(F.try_element_at("sizes", k), F.lit(0)).cast("string"))
+    table = [",".join("0" * 64)] * (1 << SLOT_BITS - 6)
+    for row in rows.select("row", F.array_join(listed, ",").alias("listed")).collect():
+        table[row.row] = row.listed
+    return F.split(F.lit(",".join(table)), ",").cast("array<int>")
 
 
 def ordered_words(content: Column, rarity: Column) -> Column:
@@ -50,11 +64,11 @@ def ordered_words(content: Column, rarity: Column) -> Column:
 
     def key(word: Column) -> Column:
         hashed = F.xxhash64(word)
-        size = F.get(rarity, F.pmod(hashed, F.lit(SLOTS)).cast("int")).cast("long")
-        return F.shiftleft(size, 32).bitwiseOR(F.shiftrightunsigned(hashed, 32))
+        return F.shiftleft(F.get(rarity, slot_of(hashed)).cast("long"), 32).bitwiseOR(F.shiftrightunsigned(F.shiftleft(hashed, 32), 32))
 
     words = F.array_distinct(F.array_remove(F.split(content, " "), ""))
-    return F.transform(F.sort_array(F.transform(words, key)), lambda k: F.shiftright(F.shiftleft(k, 32), 32).cast("int"))
+    low = F.lit((1 << 32) - 1)
+    return F.transform(F.sort_array(F.transform(words, key)), lambda k: (k.bitwiseAND(low) - (1 << 31)).cast("int"))
 
 
 def bit_set(words: str, half: int) -> Column:
@@ -76,32 +90,59 @@ def may_match(threshold: float) -> Column:
     return (follows >= overlap) & (differ <= F.col("a.n") + F.col("b.n") - 2 * overlap)
 
 
-def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """``entry`` of the pairs whose word sets reach the threshold."""
-    words = sets.select("entry", "words")
-    held = pairs.join(words, "entry").join(words.toDF("other", "other_words"), "other")
-    shared = F.size(F.array_intersect("words", "other_words"))
-    enough = shared >= threshold / (1 + threshold) * (F.size("words") + F.size("other_words")) - 1e-9
-    return held.where(enough).select("entry").distinct()
+def bit_table(entries: DataFrame) -> Column:
+    """Array of 64-bit words with a bit for each entry, of fixed size however many there are."""
+    place, _ = entry_bit(F.col("entry"))
+    bit = F.expr("shiftleft(1L, cast(entry & 63 as int))")
+    words = entries.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits"))
+    held = ["0"] * TABLE_WORDS
+    for row in words.collect():
+        held[row.place] = str(row.bits)
+    return F.split(F.lit(",".join(held)), ",").cast("array<long>")
 
 
-def repeated_entries(sets: DataFrame, threshold: float) -> DataFrame:
-    """``entry`` of each set of words that is similar to one with an earlier first line."""
+def entry_bit(entry: Column) -> tuple[Column, Column]:
+    return F.shiftrightunsigned(entry, 48).cast("int"), entry.bitwiseAND(F.lit(63)).cast("int")
+
+
+def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``entry`` of the pairs whose word sets reach the threshold.
+
+    Words are fetched for the sets in the table of bits only, which holds all that are in a pair.
+    """
+    pairs = checkpointed(pairs)
+    place, bit = entry_bit(F.col("entry"))
+    table = bit_table(pairs.select("entry").union(pairs.select("other")))
+    words = sets.select("entry", "words").where(F.getbit(F.get(table, place), bit) == 1)
+    a, b = words.alias("a"), words.alias("b")
+    held = pairs.alias("p").join(a, F.col("p.entry") == F.col("a.entry")).join(b, F.col("p.other") == F.col("b.entry"))
+    shared = F.size(F.array_intersect("a.words", "b.words"))
+    enough = shared >= threshold / (1 + threshold) * (F.size("a.words") + F.size("b.words")) - 1e-9
+    return held.where(enough).select("p.entry").distinct()
+
+
+def post(sets: DataFrame, threshold: float) -> DataFrame:
+    """A row for each set and each word of its prefix, with what the filters need."""
     n = F.size("words")
     prefix = F.slice("words", 1, n - F.ceil(threshold * n - 1e-9).cast("int") + 1)
-    postings = sets.select(
-        "entry", "first", n.alias("n"), bit_set("words", 0).alias("low"), bit_set("words", 1).alias("high"),
+    return sets.select(
+        "entry", "first.doc", "first.line", n.alias("n"), "low", "high",
         F.posexplode(prefix).alias("place", "word"),
     )
-    rarest = postings.where(F.col("place") < LEADERS)
-    held = F.struct("first", "entry", "n", "place", "low", "high")
+
+
+def repeated_entries(sets: DataFrame, threshold: float) -> DataFrame:
+    """``entry`` of each set of words that is similar to one with an earlier first line."""
+    later = F.struct("a.doc", "a.line") > F.struct("b.doc", "b.line")
+    pair = (F.col("a.entry").alias("entry"), F.col("b.entry").alias("other"))
+    rarest = post(sets, threshold).where(F.col("place") < LEADERS)
+    held = F.struct("doc", "line", "entry", "n", "place", "low", "high")
     leaders = rarest.groupBy("word").agg(F.min(held).alias("leader")).select("word", "leader.*")
-    later = F.col("a.first") > F.col("b.first")
     met = rarest.alias("a").join(leaders.alias("b"), "word").where(later & may_match(threshold))
-    settled = checkpointed(similar(met.select("a.entry", F.col("b.entry").alias("other")).distinct(), sets, threshold))
-    unsettled = postings.join(settled, "entry", "left_anti")
-    met = unsettled.alias("a").join(postings.alias("b"), "word").where(later & may_match(threshold))
-    return settled.union(similar(met.select("a.entry", F.col("b.entry").alias("other")).distinct(), sets, threshold))
+    settled = checkpointed(similar(met.select(*pair).distinct(), sets, threshold))
+    unsettled = post(sets.join(settled, "entry", "left_anti"), threshold)
+    met = unsettled.alias("a").join(post(sets, threshold).alias("b"), "word").where(later & may_match(threshold))
+    return settled.union(similar(met.select(*pair).distinct(), sets, threshold))
 
 
 def drop_repeated_lines(
@@ -116,12 +157,12 @@ def drop_repeated_lines(
     """
     lines = lines_of(docs, doc_id, text)
     words = ordered_words(F.col("content"), rarity_table(lines))
-    held = checkpointed(
-        lines.select("doc", "line", F.xxhash64("content").alias("hash"), words.alias("words"))
-        .where(F.size("words") >= least_words).withColumn("entry", F.xxhash64("words"))
-    )
+    # Stored before anything uses the words, as Spark would work them out again for each use.
+    held = checkpointed(lines.select("doc", "line", F.xxhash64("content").alias("hash"), words.alias("words")))
+    held = held.where(F.size("words") >= least_words).withColumn("entry", F.xxhash64("words"))
     place = F.struct("doc", "line")
-    sets = checkpointed(held.groupBy("entry").agg(F.min(place).alias("first"), F.first("words").alias("words")))
+    sets = held.groupBy("entry").agg(F.min(place).alias("first"), F.first("words").alias("words"))
+    sets = checkpointed(sets.select("*", bit_set("words", 0).alias("low"), bit_set("words", 1).alias("high")))
     again = repeated_entries(sets, threshold).withColumn("again", F.lit(True))
     verdicts = sets.select("entry", "first").join(again, "entry", "left")
     gone = held.select("doc", "line", "hash", "entry").join(verdicts, "entry").where(
@@ -133,13 +174,11 @@ def drop_repeated_lines(
 
 def without_lines(docs: DataFrame, text: str) -> DataFrame:
     """Drop the lines of ``gone`` from the text, by number and hash."""
-    plain = F.split(text, "\n")
-    spaced = F.split(F.translate(text, OTHER_SPACE, " " * 4), "\n")
-    kept = F.filter(
-        F.transform(plain, lambda content, k: F.struct(content.alias("content"), F.get(spaced, k).alias("spaced"), k.alias("line"))),
-        lambda x: ~F.array_contains("gone", F.struct(x["line"].alias("line"), F.xxhash64(x["spaced"]).alias("hash"))),
-    )
-    joined = F.array_join(F.transform(kept, lambda x: x["content"]), "\n")
+
+    def stays(content: Column, line: Column) -> Column:
+        return ~F.array_contains("gone", F.struct(line.alias("line"), F.xxhash64(spaced(content)).alias("hash")))
+
+    joined = F.array_join(F.filter(F.split(text, "\n"), stays), "\n")
     return docs.withColumn(text, F.when(F.col("gone").isNull(), F.col(text)).otherwise(joined))
 
 
