@@ -5,7 +5,7 @@ the threshold share one of their rarest words, so each line is posted under a sh
 its words in order of rarity. Lines that meet there are compared by length, by the place of the
 shared word and by a bit set of their words before the words themselves are compared.
 
-Lines of equal words are one entry from the start. To spare a large group of similar lines from
+Equal lines are one entry from the start. To spare a large group of similar lines from
 meeting in pairs, each line is first compared with the earliest line under its rarest words:
 what matches there is settled and looks no further, though later lines may still match it.
 """
@@ -15,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm.texts import checkpointed, documents
+from emporium.llm.texts import documents, stored
 
 #: The table of word counts that decides rarity has 2 ** SLOT_BITS slots; words in one share its count.
-SLOT_BITS = 19
+SLOT_BITS = 18
 #: Rarest words of a line under which it is compared with the earliest line.
 LEADERS = 3
 #: Words of the table of bits that tells which sets are in a pair.
@@ -60,34 +60,31 @@ def rarity_table(lines: DataFrame) -> Column:
 
 
 def ordered_words(content: Column, rarity: Column) -> Column:
-    """32-bit hashes of a line's distinct words, rarest first; equal sets give equal arrays."""
+    """32-bit hashes of a line's distinct words, rarest first."""
 
     def key(word: Column) -> Column:
         hashed = F.xxhash64(word)
-        return F.shiftleft(F.get(rarity, slot_of(hashed)).cast("long"), 32).bitwiseOR(F.shiftrightunsigned(F.shiftleft(hashed, 32), 32))
+        size = F.coalesce(F.get(rarity, slot_of(hashed)), F.lit(0)).cast("long")
+        return F.shiftleft(size, 32).bitwiseOR(F.shiftrightunsigned(F.shiftleft(hashed, 32), 32))
 
-    words = F.array_distinct(F.array_remove(F.split(content, " "), ""))
+    words = F.array_distinct(F.transform(F.array_remove(F.split(content, " "), ""), key))
     low = F.lit((1 << 32) - 1)
-    return F.transform(F.sort_array(F.transform(words, key)), lambda k: (k.bitwiseAND(low) - (1 << 31)).cast("int"))
+    return F.transform(F.sort_array(words), lambda k: (k.bitwiseAND(low) - (1 << 31)).cast("int"))
 
 
-def bit_set(words: str, half: int) -> Column:
-    """64 of the 128 bits that a line's words set."""
-    return F.expr(
-        f"aggregate({words}, 0L, (bits, w) -> if((w & 64) = {64 * half}, bits | shiftleft(1L, w & 63), bits))"
-    )
-
+def may_match(threshold: float, first_shared: bool) -> Column:
+    """Filters on two entries ``a`` and ``b`` that meet at a shared word.
 
-def may_match(threshold: float) -> Column:
-    """Filters on two entries ``a`` and ``b`` that meet at their first shared word.
-
-    The overlap that the threshold asks for must fit the smaller set and what follows the shared
-    word, and no more bits may differ than words do.
+    The overlap that the threshold asks for must fit what follows the shared word in either set, and
+    no more bits may differ than words do. If the word need not be the first that they share, as
+    many more as come before it may be shared too.
     """
     overlap = F.ceil(threshold / (1 + threshold) * (F.col("a.n") + F.col("b.n")) - 1e-9)
-    follows = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    differ = F.bit_count(F.col("a.low").bitwiseXOR(F.col("b.low"))) + F.bit_count(F.col("a.high").bitwiseXOR(F.col("b.high")))
-    return (follows >= overlap) & (differ <= F.col("a.n") + F.col("b.n") - 2 * overlap)
+    room = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
+    if not first_shared:
+        room = room + F.least("a.place", "b.place")
+    differ = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+    return (room >= overlap) & (differ <= F.col("a.n") + F.col("b.n") - 2 * overlap)
 
 
 def bit_table(entries: DataFrame) -> Column:
@@ -110,7 +107,7 @@ def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
     Words are fetched for the sets in the table of bits only, which holds all that are in a pair.
     """
-    pairs = checkpointed(pairs)
+    pairs = stored(pairs)
     place, bit = entry_bit(F.col("entry"))
     table = bit_table(pairs.select("entry").union(pairs.select("other")))
     words = sets.select("entry", "words").where(F.getbit(F.get(table, place), bit) == 1)
@@ -118,30 +115,31 @@ def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     held = pairs.alias("p").join(a, F.col("p.entry") == F.col("a.entry")).join(b, F.col("p.other") == F.col("b.entry"))
     shared = F.size(F.array_intersect("a.words", "b.words"))
     enough = shared >= threshold / (1 + threshold) * (F.size("a.words") + F.size("b.words")) - 1e-9
-    return held.where(enough).select("p.entry").distinct()
+    return stored(held.where(enough).select("p.entry").distinct())
 
 
-def post(sets: DataFrame, threshold: float) -> DataFrame:
-    """A row for each set and each word of its prefix, with what the filters need."""
+def post(sets: DataFrame, threshold: float, most: int | None = None) -> DataFrame:
+    """A row for each set and each word of its prefix, ``most`` at most, with what the filters need."""
     n = F.size("words")
-    prefix = F.slice("words", 1, n - F.ceil(threshold * n - 1e-9).cast("int") + 1)
-    return sets.select(
-        "entry", "first.doc", "first.line", n.alias("n"), "low", "high",
-        F.posexplode(prefix).alias("place", "word"),
-    )
+    length = n - F.ceil(threshold * n - 1e-9).cast("int") + 1
+    prefix = F.slice("words", 1, length if most is None else F.least(length, F.lit(most)))
+    others = [c for c in sets.columns if c not in ("first", "words")]
+    return sets.select("first.*", *others, n.alias("n"), F.posexplode(prefix).alias("place", "word"))
 
 
 def repeated_entries(sets: DataFrame, threshold: float) -> DataFrame:
     """``entry`` of each set of words that is similar to one with an earlier first line."""
     later = F.struct("a.doc", "a.line") > F.struct("b.doc", "b.line")
     pair = (F.col("a.entry").alias("entry"), F.col("b.entry").alias("other"))
-    rarest = post(sets, threshold).where(F.col("place") < LEADERS)
-    held = F.struct("doc", "line", "entry", "n", "place", "low", "high")
-    leaders = rarest.groupBy("word").agg(F.min(held).alias("leader")).select("word", "leader.*")
-    met = rarest.alias("a").join(leaders.alias("b"), "word").where(later & may_match(threshold))
-    settled = checkpointed(similar(met.select(*pair).distinct(), sets, threshold))
-    unsettled = post(sets.join(settled, "entry", "left_anti"), threshold)
-    met = unsettled.alias("a").join(post(sets, threshold).alias("b"), "word").where(later & may_match(threshold))
+    rarest = post(sets, threshold, LEADERS)
+    leaders = rarest.groupBy("word").agg(F.min(F.struct("doc", "line", "entry", "n", "place", "bits")).alias("leader"))
+    met = rarest.alias("a").join(leaders.select("word", "leader.*").alias("b"), "word").where(later & may_match(threshold, False))
+    settled = similar(met.select(*pair).distinct(), sets, threshold)
+    state = settled.withColumn("settled", F.lit(1))
+    posts = post(sets.join(state, "entry", "left").fillna(0, ["settled"]), threshold)
+    # Asked of both sides at once, so that Spark shuffles the postings once for the two of them.
+    open_a = 2 * F.col("a.settled") + F.col("b.settled") < 2
+    met = posts.alias("a").join(posts.alias("b"), "word").where(open_a & later & may_match(threshold, True))
     return settled.union(similar(met.select(*pair).distinct(), sets, threshold))
 
 
@@ -156,30 +154,33 @@ def drop_repeated_lines(
     don't repeat each other. Null ids come first.
     """
     lines = lines_of(docs, doc_id, text)
+    place, entry = F.struct("doc", "line"), F.xxhash64("content").alias("entry")
     words = ordered_words(F.col("content"), rarity_table(lines))
-    # Stored before anything uses the words, as Spark would work them out again for each use.
-    held = checkpointed(lines.select("doc", "line", F.xxhash64("content").alias("hash"), words.alias("words")))
-    held = held.where(F.size("words") >= least_words).withColumn("entry", F.xxhash64("words"))
-    place = F.struct("doc", "line")
-    sets = held.groupBy("entry").agg(F.min(place).alias("first"), F.first("words").alias("words"))
-    sets = checkpointed(sets.select("*", bit_set("words", 0).alias("low"), bit_set("words", 1).alias("high")))
-    again = repeated_entries(sets, threshold).withColumn("again", F.lit(True))
-    verdicts = sets.select("entry", "first").join(again, "entry", "left")
-    gone = held.select("doc", "line", "hash", "entry").join(verdicts, "entry").where(
+    # Equal lines are one entry before anything is compared.
+    sets = lines.select("doc", "line", entry, words.alias("words")).groupBy("entry").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.first("words").alias("words")
+    )
+    bits = F.expr("aggregate(words, 0L, (bits, w) -> bits | shiftleft(1L, w & 63))")
+    sets = stored(sets.where(F.size("words") >= least_words).withColumn("bits", bits))
+    again = repeated_entries(sets.drop("last"), threshold).withColumn("again", F.lit(True))
+    verdicts = sets.select("entry", "first", "last").join(again, "entry", "left").where("again OR first != last")
+    gone = lines.select("doc", "line", entry).join(verdicts, "entry").where(
         F.col("again").isNotNull() | (place != F.col("first"))
     )
-    by_doc = gone.groupBy(F.col("doc").alias("of")).agg(F.collect_set(F.struct("line", "hash")).alias("gone"))
-    return without_lines(docs.join(by_doc, F.col(doc_id).eqNullSafe(F.col("of")), "left"), text).select(*docs.columns)
+    by_doc = stored(gone.groupBy(F.col("doc").alias("of")).agg(F.collect_set(F.struct("line", "entry")).alias("gone")))
+    held = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("doc"), F.col(text).alias("content"))
+    held = held.join(by_doc, F.col("doc").eqNullSafe(F.col("of")), "left")
+    left = F.when(F.col("gone").isNull(), F.col("content")).otherwise(without_lines("content", "gone"))
+    return held.select(*[left.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
 
 
-def without_lines(docs: DataFrame, text: str) -> DataFrame:
-    """Drop the lines of ``gone`` from the text, by number and hash."""
+def without_lines(text: str, gone: str) -> Column:
+    """The text less the lines in an array of their numbers and entries."""
 
     def stays(content: Column, line: Column) -> Column:
-        return ~F.array_contains("gone", F.struct(line.alias("line"), F.xxhash64(spaced(content)).alias("hash")))
+        return ~F.array_contains(gone, F.struct(line.alias("line"), F.xxhash64(spaced(content)).alias("entry")))
 
-    joined = F.array_join(F.filter(F.split(text, "\n"), stays), "\n")
-    return docs.withColumn(text, F.when(F.col("gone").isNull(), F.col(text)).otherwise(joined))
+    return F.array_join(F.filter(F.split(text, "\n"), stays), "\n")
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

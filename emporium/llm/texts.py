@@ -6,6 +6,7 @@ characters 9 to 13, which is what this package calls words.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -18,6 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 #: Characters that separate words, as a regular expression class body.
 WORD = "[^\\x20\\x09-\\x0D]+"
+#: Removes the shuffle files of a finished query at once rather than when memory runs low.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Text handed to one call of a batch function, in bytes; a longer text goes alone.
 SLICE_BYTES = 8 << 20
 
@@ -77,6 +80,22 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Cut the lineage with a Parquet copy in the folder of ``spark.checkpoint.dir``.
+
+    Unlike a checkpoint it is compressed, and later steps read only the columns that they use.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder:
