@@ -165,8 +165,8 @@ def train(
     known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label")).dropna()
     drawn = known.orderBy(F.xxhash64("id", F.lit(seed)), "id", "label").limit(sample_docs)
     rows = (
-        docs.join(F.broadcast(drawn), F.col(doc_id) == F.col("id"))
-        .select("id", "label", sampled_chunks(sample_chunks)(F.col(text)).alias("chunks"))
+        docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(drawn), "id")
+        .select("id", "label", sampled_chunks(sample_chunks)(F.col("text")).alias("chunks"))
         .toPandas().sort_values(["id", "label"], kind="stable")
     )
     return fit([list(c) for c in rows.chunks], rows.label.to_numpy(), seed=seed)

@@ -61,15 +61,14 @@ def rarity_table(lines: DataFrame) -> Column:
 
 def ordered_words(content: Column, rarity: Column) -> Column:
     """32-bit hashes of a line's distinct words, rarest first."""
+    low = F.lit((1 << 32) - 1)
+    hashed = F.array_distinct(F.transform(F.array_remove(F.split(content, " "), ""), lambda w: F.xxhash64(w)))
 
     def key(word: Column) -> Column:
-        hashed = F.xxhash64(word)
-        size = F.coalesce(F.get(rarity, slot_of(hashed)), F.lit(0)).cast("long")
-        return F.shiftleft(size, 32).bitwiseOR(F.shiftrightunsigned(F.shiftleft(hashed, 32), 32))
+        size = F.coalesce(F.get(rarity, slot_of(word)), F.lit(0)).cast("long")
+        return F.shiftleft(size, 32).bitwiseOR(word.bitwiseAND(low))
 
-    words = F.array_distinct(F.transform(F.array_remove(F.split(content, " "), ""), key))
-    low = F.lit((1 << 32) - 1)
-    return F.transform(F.sort_array(words), lambda k: (k.bitwiseAND(low) - (1 << 31)).cast("int"))
+    return F.transform(F.sort_array(F.transform(hashed, key)), lambda k: (k.bitwiseAND(low) - (1 << 31)).cast("int"))
 
 
 def may_match(threshold: float, first_shared: bool) -> Column:
@@ -79,12 +78,13 @@ def may_match(threshold: float, first_shared: bool) -> Column:
     no more bits may differ than words do. If the word need not be the first that they share, as
     many more as come before it may be shared too.
     """
-    overlap = F.ceil(threshold / (1 + threshold) * (F.col("a.n") + F.col("b.n")) - 1e-9)
-    room = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
+    (n_a, place_a), (n_b, place_b) = unpacked("a"), unpacked("b")
+    overlap = F.ceil(threshold / (1 + threshold) * (n_a + n_b) - 1e-9)
+    room = F.least(n_a - place_a, n_b - place_b)
     if not first_shared:
-        room = room + F.least("a.place", "b.place")
+        room = room + F.least(place_a, place_b)
     differ = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
-    return (room >= overlap) & (differ <= F.col("a.n") + F.col("b.n") - 2 * overlap)
+    return (room >= overlap) & (differ <= n_a + n_b - 2 * overlap)
 
 
 def bit_table(entries: DataFrame) -> Column:
@@ -103,44 +103,60 @@ def entry_bit(entry: Column) -> tuple[Column, Column]:
 
 
 def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """``entry`` of the pairs whose word sets reach the threshold.
+    """``entry`` of the later one in each pair whose word sets reach the threshold.
 
     Words are fetched for the sets in the table of bits only, which holds all that are in a pair.
     """
     pairs = stored(pairs)
     place, bit = entry_bit(F.col("entry"))
     table = bit_table(pairs.select("entry").union(pairs.select("other")))
-    words = sets.select("entry", "words").where(F.getbit(F.get(table, place), bit) == 1)
+    words = sets.select("entry", "words", "first").where(F.getbit(F.get(table, place), bit) == 1)
     a, b = words.alias("a"), words.alias("b")
     held = pairs.alias("p").join(a, F.col("p.entry") == F.col("a.entry")).join(b, F.col("p.other") == F.col("b.entry"))
     shared = F.size(F.array_intersect("a.words", "b.words"))
     enough = shared >= threshold / (1 + threshold) * (F.size("a.words") + F.size("b.words")) - 1e-9
-    return stored(held.where(enough).select("p.entry").distinct())
+    later = F.when(F.col("a.first") > F.col("b.first"), F.col("a.entry")).otherwise(F.col("b.entry"))
+    return stored(held.where(enough & (F.col("a.first") != F.col("b.first"))).select(later.alias("entry")).distinct())
 
 
 def post(sets: DataFrame, threshold: float, most: int | None = None) -> DataFrame:
-    """A row for each set and each word of its prefix, ``most`` at most, with what the filters need."""
+    """A row for each set and each word of its prefix, ``most`` at most, with what the filters need.
+
+    ``shape`` holds the place of the word and the number of words, to keep the rows small.
+    """
     n = F.size("words")
     length = n - F.ceil(threshold * n - 1e-9).cast("int") + 1
     prefix = F.slice("words", 1, length if most is None else F.least(length, F.lit(most)))
-    others = [c for c in sets.columns if c not in ("first", "words")]
-    return sets.select("first.*", *others, n.alias("n"), F.posexplode(prefix).alias("place", "word"))
+    held = sets.select(*[c for c in sets.columns if c != "words"], n.alias("n"), F.posexplode(prefix).alias("place", "word"))
+    shape = F.shiftleft(F.col("place").cast("long"), 32).bitwiseOR(F.col("n"))
+    return held.withColumn("shape", shape).drop("n", "place")
+
+
+def unpacked(side: str) -> tuple[Column, Column]:
+    """Number of words and place of the shared word of one side of a pair."""
+    shape = F.col(f"{side}.shape")
+    low = F.lit((1 << 31) - 1)
+    return shape.bitwiseAND(low), F.shiftright(shape, 32).bitwiseAND(low)
 
 
 def repeated_entries(sets: DataFrame, threshold: float) -> DataFrame:
     """``entry`` of each set of words that is similar to one with an earlier first line."""
-    later = F.struct("a.doc", "a.line") > F.struct("b.doc", "b.line")
     pair = (F.col("a.entry").alias("entry"), F.col("b.entry").alias("other"))
     rarest = post(sets, threshold, LEADERS)
-    leaders = rarest.groupBy("word").agg(F.min(F.struct("doc", "line", "entry", "n", "place", "bits")).alias("leader"))
-    met = rarest.alias("a").join(leaders.select("word", "leader.*").alias("b"), "word").where(later & may_match(threshold, False))
+    leaders = rarest.groupBy("word").agg(F.min(F.struct("first", "entry", "shape", "bits")).alias("leader"))
+    met = rarest.drop("first").alias("a").join(leaders.select("word", "leader.*").drop("first").alias("b"), "word")
+    met = met.where((F.col("a.entry") != F.col("b.entry")) & may_match(threshold, False))
     settled = similar(met.select(*pair).distinct(), sets, threshold)
     state = settled.withColumn("settled", F.lit(1))
-    posts = post(sets.join(state, "entry", "left").fillna(0, ["settled"]), threshold)
-    # Asked of both sides at once, so that Spark shuffles the postings once for the two of them.
-    open_a = 2 * F.col("a.settled") + F.col("b.settled") < 2
-    met = posts.alias("a").join(posts.alias("b"), "word").where(open_a & later & may_match(threshold, True))
-    return settled.union(similar(met.select(*pair).distinct(), sets, threshold))
+    marked = sets.drop("first").join(state, "entry", "left")
+    # The top bit of ``shape`` marks what is settled; two settled sets needn't be compared.
+    mark = F.when(F.col("settled").isNull(), F.lit(0)).otherwise(F.lit(-(1 << 63)))
+    posts = post(marked.withColumn("mark", mark).drop("settled"), threshold)
+    posts = posts.withColumn("shape", F.col("shape").bitwiseOR(F.col("mark"))).drop("mark")
+    is_open = F.col("a.shape").bitwiseAND(F.col("b.shape")) >= 0
+    met = posts.alias("a").join(posts.alias("b"), "word")
+    met = met.where((F.col("a.entry") < F.col("b.entry")) & is_open & may_match(threshold, True))
+    return settled.union(similar(met.select(*pair).distinct(), sets, threshold)).distinct()
 
 
 def drop_repeated_lines(
