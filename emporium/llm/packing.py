@@ -7,6 +7,9 @@ own sequence: the rank of a piece among those of equal length selects its place
 
 from __future__ import annotations
 
+import sys
+from array import array
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,7 +28,7 @@ PIECE = T.StructType(
     ]
 )
 #: Pieces that one task ranks.
-RANKED_TOGETHER = 100_000
+RANKED_TOGETHER = 2_000
 
 Pattern = tuple[int, ...]
 
@@ -38,6 +41,14 @@ def cut(total: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first), *((start, capacity) for start in range(first, total, capacity))]
 
 
+def little_endian(ids: list[int]) -> bytes:
+    """Token ids as unsigned 32-bit numbers."""
+    held = array("I", ids)
+    if sys.byteorder == "big":
+        held.byteswap()
+    return held.tobytes()
+
+
 def token_pieces(
     docs: DataFrame, tokenizer: str, capacity: int, end_id: int, text: str = "text"
 ) -> DataFrame:
@@ -49,8 +60,8 @@ def token_pieces(
     """
 
     def setup():
-        cache = RunCache(tokenizer, lambda ids: np.array(ids, "<u4").tobytes())
-        end = np.array([end_id], "<u4").tobytes()
+        cache = RunCache(tokenizer, little_endian)
+        end = little_endian([end_id])
 
         def pieces(texts: list[bytes | None]) -> pa.Array:
             offsets, rows = [0], ([], [], [], [])
