@@ -478,3 +478,66 @@ def seller_review_trend(stg_items: DataFrame, fct: DataFrame) -> DataFrame:
             "score_change",
         )
     )
+
+
+def repeat_purchase_interval(fct: DataFrame, stg_customers: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Per state: people with several orders and the days between their consecutive purchases.
+
+    Intervals count calendar days and weigh the same. The median is exact: it needs one count per
+    distinct number of days.
+    """
+    by_person = Window.partitionBy("customer_unique_id").orderBy("purchased_at")
+    days = F.datediff(F.to_date("purchased_at"), F.to_date(F.lag("purchased_at").over(by_person)))
+    purchases = fct.select("customer_id", "purchased_at").join(
+        stg_customers.select("customer_id", "customer_unique_id"), "customer_id"
+    )
+    per_person = (
+        purchases.select("customer_unique_id", days.alias("days"))
+        .where(F.col("days").isNotNull())
+        .join(dim_customers.select("customer_unique_id", "state"), "customer_unique_id")
+    )
+    return per_person.groupBy("state").agg(
+        F.count_distinct("customer_unique_id").alias("customers"),
+        F.count("days").alias("intervals"),
+        integral_mean("days").alias("avg_interval_days"),
+        F.percentile("days", 0.5).alias("median_interval_days"),
+    )
+
+
+def order_payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Money due and paid per order id of any of the three tables; repeated rows count once."""
+    money = "decimal(38,2)"
+    due = items.repartition("order_id").dropDuplicates().groupBy("order_id").agg(
+        F.sum(F.col("price") + F.col("freight_value")).cast(money).alias("due_amount")
+    )
+    paid = payments.repartition("order_id").dropDuplicates().groupBy("order_id").agg(
+        F.sum("payment_value").cast(money).alias("paid_amount")
+    )
+    known = orders.groupBy("order_id").agg(F.first("order_status").alias("order_status")).withColumn("has_order", F.lit(True))
+    zero = F.lit(0).cast(money)
+    difference = F.coalesce("paid_amount", zero) - F.coalesce("due_amount", zero)
+    return known.join(due, "order_id", "full").join(paid, "order_id", "full").select(
+        "order_id",
+        F.coalesce("has_order", F.lit(False)).alias("has_order"),
+        "order_status",
+        "due_amount",
+        "paid_amount",
+        F.when(F.coalesce("paid_amount", "due_amount").isNotNull(), difference).cast(money).alias("difference"),
+    )
+
+
+def late_delivery_causes(orders: DataFrame, stg_items: DataFrame) -> DataFrame:
+    """Late orders per purchase month, by who held them up; ``orders`` has no repeated order.
+
+    The seller did if the carrier got the order after the deadline of any of its lines.
+    """
+    deadline = stg_items.groupBy("order_id").agg(F.min("shipping_limit_at").alias("deadline"))
+    handed_late = F.col("delivered_to_carrier_at") > F.col("deadline")
+    cause = F.when(handed_late.isNull(), "unknown").when(handed_late, "seller").otherwise("carrier")
+    days_late = F.datediff(F.to_date("delivered_to_customer_at"), F.to_date("estimated_delivery_at"))
+    return (
+        orders.where(F.col("delivered_to_customer_at") > F.col("estimated_delivery_at"))
+        .join(deadline, "order_id", "left")
+        .groupBy(month_start("purchased_at").alias("month_start"), cause.alias("cause"))
+        .agg(F.count(F.lit(1)).alias("late_orders"), integral_mean(days_late).alias("avg_days_late"))
+    )

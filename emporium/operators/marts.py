@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.exprs import calendar_day_diff, money_mean, score_mean
-from emporium.operators.joins import bounded_broadcast
 from emporium.operators.rollups import (
     distinct_orders,
     freight_by_order,
@@ -43,14 +42,13 @@ FCT_ORDERS_COLUMNS = [
 
 
 def fct_orders_from_rollups(
-    stg_orders: DataFrame, pay: DataFrame, freight: DataFrame, rev: DataFrame
+    orders: DataFrame, pay: DataFrame, freight: DataFrame, rev: DataFrame
 ) -> DataFrame:
-    """The order fact over already-built per-order rollups (used by full and incremental builds)."""
+    """The order fact over already-built per-order rollups; ``orders`` has no repeated order."""
     delivered_at = F.col("delivered_to_customer_at")
     estimated_at = F.col("estimated_delivery_at")
     return (
-        distinct_orders(stg_orders)
-        .join(pay, "order_id", "left")
+        orders.join(pay, "order_id", "left")
         .join(freight, "order_id", "left")
         .join(rev.select("order_id", "review_score", "has_review"), "order_id", "left")
         .select(
@@ -86,7 +84,7 @@ def fct_orders(
     comparison and is false when either time is missing.
     """
     return fct_orders_from_rollups(
-        stg_orders,
+        distinct_orders(stg_orders),
         payments_by_order(stg_payments),
         freight_by_order(stg_items),
         reviews_by_order(stg_reviews),
@@ -137,11 +135,9 @@ def dim_products(
     stg_products: DataFrame, translation: DataFrame, stg_items: DataFrame, fct: DataFrame
 ) -> DataFrame:
     """Every product with attributes, English category (exact match, no fallback) and metrics."""
-    lookup = bounded_broadcast(
-        translation.select(
-            F.col("product_category_name").alias("category_name_pt"),
-            F.col("product_category_name_english").alias("category_name_en"),
-        )
+    lookup = translation.select(
+        F.col("product_category_name").alias("category_name_pt"),
+        F.col("product_category_name_english").alias("category_name_en"),
     )
     metrics = product_metrics(stg_items, fct)
     return (

@@ -28,15 +28,20 @@ ORDER_COLUMNS = [
 def distinct_orders(stg_orders: DataFrame) -> DataFrame:
     """One row per ``order_id``: repeated order rows are identical copies, so any one is kept.
 
-    Deduplicating on the key (rather than on every column) leaves the result hash-partitioned
-    by ``order_id``, which the joins to the per-order rollups then reuse.
+    Grouping on the key (rather than on every column) leaves the result hash-partitioned by
+    ``order_id``, which the joins to the per-order rollups then reuse.
     """
-    return stg_orders.dropDuplicates(["order_id"])
+    others = [c for c in stg_orders.columns if c != "order_id"]
+    return stg_orders.groupBy("order_id").agg(*[F.first(c).alias(c) for c in others]).select(*stg_orders.columns)
 
 
 def distinct_payments(stg_payments: DataFrame) -> DataFrame:
-    """Payments with identical repeated rows merged."""
-    return stg_payments.dropDuplicates()
+    """Payments with identical repeated rows merged.
+
+    Equal rows have equal order ids, so one shuffle on the order id serves both this step and the
+    per-order rollup after it.
+    """
+    return stg_payments.repartition("order_id").dropDuplicates()
 
 
 def distinct_reviews(stg_reviews: DataFrame) -> DataFrame:
@@ -55,6 +60,7 @@ def distinct_reviews(stg_reviews: DataFrame) -> DataFrame:
             F.sha2("review_comment_title", 256).alias("title_digest"),
             F.sha2("review_comment_message", 256).alias("message_digest"),
         )
+        .repartition("order_id")
         .dropDuplicates()
         .drop("title_digest", "message_digest")
     )

@@ -4,18 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import analytics
-from emporium.plans.core import MART_CTES
+from emporium.operators import analytics, rollups
 from emporium.plans.models import WarehouseModels
 
 
-def _with_marts(select: str) -> str:
-    return f"WITH {MART_CTES}\n{select}"
-
-
 _MONTH = "CAST(date_trunc('month', {}) AS DATE)"
 
-SELLER_MONTHLY_SCORECARD_SQL = _with_marts(
+SELLER_MONTHLY_SCORECARD_SQL = (
     f"""SELECT oi.seller_id, {_MONTH.format('o.purchased_at')} AS month_start,
            count(DISTINCT oi.order_id) AS orders, count(*) AS lines,
            sum(oi.price) AS item_revenue, sum(oi.freight_value) AS freight,
@@ -27,7 +22,7 @@ SELLER_MONTHLY_SCORECARD_SQL = _with_marts(
     GROUP BY oi.seller_id, {_MONTH.format('o.purchased_at')}"""
 )
 
-CUSTOMER_STATE_REVENUE_SQL = _with_marts(
+CUSTOMER_STATE_REVENUE_SQL = (
     """SELECT c.state, count(*) AS orders,
            count(*) FILTER (WHERE o.is_delivered) AS delivered_orders,
            sum(o.total_amount) FILTER (WHERE o.is_delivered) AS delivered_revenue,
@@ -36,7 +31,7 @@ CUSTOMER_STATE_REVENUE_SQL = _with_marts(
     GROUP BY c.state"""
 )
 
-COHORT_RETENTION_BY_MONTH_SQL = _with_marts(
+COHORT_RETENTION_BY_MONTH_SQL = (
     f"""SELECT cohort_month, months_since, active_customers, cohort_size FROM (
         SELECT cohort_month, months_since, count(*) AS active_customers,
                (SELECT count(*) FROM (
@@ -57,7 +52,7 @@ COHORT_RETENTION_BY_MONTH_SQL = _with_marts(
         GROUP BY cohort_month, months_since)"""
 )
 
-PAYMENT_MIX_BY_MONTH_SQL = _with_marts(
+PAYMENT_MIX_BY_MONTH_SQL = (
     f"""SELECT {_MONTH.format('o.purchased_at')} AS month_start, p.payment_type,
            count(*) AS payments, count(DISTINCT p.order_id) AS orders,
            sum(p.payment_value) AS payment_value
@@ -65,14 +60,14 @@ PAYMENT_MIX_BY_MONTH_SQL = _with_marts(
     GROUP BY 1, 2"""
 )
 
-INSTALLMENT_DISTRIBUTION_SQL = _with_marts(
+INSTALLMENT_DISTRIBUTION_SQL = (
     """SELECT payment_type, installments AS payment_installments, count(*) AS payments,
            sum(payment_value) AS total_value,
            CAST(sum(payment_value) AS DOUBLE) / count(*) AS avg_value
     FROM unique_payments GROUP BY 1, 2"""
 )
 
-CATEGORY_REVENUE_BY_MONTH_SQL = _with_marts(
+CATEGORY_REVENUE_BY_MONTH_SQL = (
     f"""SELECT {_MONTH.format('o.purchased_at')} AS month_start, p.category_name_en,
            count(*) AS lines, count(DISTINCT oi.order_id) AS orders, sum(oi.price) AS item_revenue
     FROM stg_order_items oi
@@ -81,7 +76,7 @@ CATEGORY_REVENUE_BY_MONTH_SQL = _with_marts(
     GROUP BY 1, 2"""
 )
 
-SELLER_TO_CUSTOMER_STATE_FLOW_SQL = _with_marts(
+SELLER_TO_CUSTOMER_STATE_FLOW_SQL = (
     """SELECT seller_state, customer_state, count(*) AS orders,
            CAST(sum(delivery_days) AS DOUBLE) / nullif(count(delivery_days), 0) AS avg_delivery_days
     FROM (SELECT DISTINCT o.order_id, s.state AS seller_state, c.state AS customer_state,
@@ -94,14 +89,14 @@ SELLER_TO_CUSTOMER_STATE_FLOW_SQL = _with_marts(
     GROUP BY seller_state, customer_state"""
 )
 
-REVIEW_RESPONSE_TIME_SQL = _with_marts(
+REVIEW_RESPONSE_TIME_SQL = (
     """SELECT review_score, count(*) AS reviews, count(review_answered_at) AS answered,
            CAST(sum(datediff('second', review_created_at, review_answered_at)) AS DOUBLE)
              / nullif(count(review_answered_at) * 3600, 0) AS avg_response_hours
     FROM unique_reviews GROUP BY review_score"""
 )
 
-SHIPPING_LIMIT_BREACHES_BY_SELLER_SQL = _with_marts(
+SHIPPING_LIMIT_BREACHES_BY_SELLER_SQL = (
     """SELECT oi.seller_id,
            count(*) FILTER (WHERE oi.shipping_limit_at IS NOT NULL
                             AND o.delivered_to_carrier_at IS NOT NULL) AS checked_lines,
@@ -125,7 +120,7 @@ PRODUCT_ATTRIBUTE_COMPLETENESS_SQL = "\nUNION ALL\n".join(
     for c in analytics.PRODUCT_ATTRIBUTES
 )
 
-CUSTOMER_RFM_SQL = _with_marts(
+CUSTOMER_RFM_SQL = (
     """SELECT customer_unique_id,
            CAST(datediff('day', CAST(last_order_at AS DATE),
                          (SELECT max(CAST(purchased_at AS DATE)) FROM fct_orders)) AS BIGINT)
@@ -141,7 +136,7 @@ FROM op a JOIN op b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY 1, 2 HAVING count(*) >= 2
 """
 
-DELIVERY_ESTIMATE_ERROR_BY_STATE_SQL = _with_marts(
+DELIVERY_ESTIMATE_ERROR_BY_STATE_SQL = (
     """SELECT c.state, count(*) AS orders,
            count(*) FILTER (WHERE d < 0) AS early_orders,
            count(*) FILTER (WHERE d = 0) AS on_day_orders,
@@ -153,7 +148,7 @@ DELIVERY_ESTIMATE_ERROR_BY_STATE_SQL = _with_marts(
     GROUP BY c.state"""
 )
 
-SELLER_REVIEW_TREND_SQL = _with_marts(
+SELLER_REVIEW_TREND_SQL = (
     f"""SELECT seller_id, month_start, orders, avg_review_score,
            lag(avg_review_score) OVER (PARTITION BY seller_id ORDER BY month_start) AS previous_score,
            avg_review_score
@@ -169,12 +164,12 @@ SELLER_REVIEW_TREND_SQL = _with_marts(
 )
 
 # Exact counterparts of the approximate queries, used to check their error bounds.
-EXACT_DISTINCT_CUSTOMERS_BY_MONTH_SQL = _with_marts(
+EXACT_DISTINCT_CUSTOMERS_BY_MONTH_SQL = (
     f"""SELECT {_MONTH.format('o.purchased_at')} AS month_start, count(*) AS orders,
            count(DISTINCT c.customer_unique_id) AS customers
     FROM fct_orders o JOIN stg_customers c ON o.customer_id = c.customer_id GROUP BY 1"""
 )
-DELIVERY_DAYS_BY_STATE_SQL = _with_marts(
+DELIVERY_DAYS_BY_STATE_SQL = (
     """SELECT c.state, o.delivery_days
     FROM fct_orders o LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
     WHERE o.delivery_days IS NOT NULL"""
@@ -282,3 +277,21 @@ def seller_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pairs bought together in at least two orders."""
     return analytics.basket_product_pairs(WarehouseModels(spark, data_dir).items)
+
+
+def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between a person's consecutive purchases, per state."""
+    m = WarehouseModels(spark, data_dir)
+    return analytics.repeat_purchase_interval(m.fct_orders, m.customers, m.dim_customers)
+
+
+def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money due against money paid for every order id, known or not."""
+    raw = WarehouseModels(spark, data_dir).raw
+    return analytics.order_payment_reconciliation(raw["shop_orders"], raw["order_items"], raw["order_payments"])
+
+
+def late_delivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late orders per purchase month, held up by the seller or by the carrier."""
+    m = WarehouseModels(spark, data_dir)
+    return analytics.late_delivery_causes(rollups.distinct_orders(m.orders), m.items)

@@ -79,9 +79,12 @@ class IncrementalOrderFact:
     # ---- state ------------------------------------------------------------------------------
 
     def _log(self) -> DataFrame:
-        if table_exists(self.spark, self.log_name, self.database):
-            return read_stored(self.spark, self.log_name, self.database)
-        return self.spark.createDataFrame([], LOG_SCHEMA)
+        """The batch log, made before anything else is stored; rows are only ever added to it."""
+        if not table_exists(self.spark, self.log_name, self.database):
+            if table_exists(self.spark, self.name, self.database):
+                raise RuntimeError(f"{self.name} has lost its batch log {self.log_name}; rebuild it under a new name")
+            store_table(self.spark.createDataFrame([], LOG_SCHEMA), self.log_name, self.database)
+        return read_stored(self.spark, self.log_name, self.database)
 
     def _log_rows(self) -> list:
         """The batch log: one small row per applied batch and table."""
@@ -173,8 +176,7 @@ class IncrementalOrderFact:
         entries = self.spark.createDataFrame(
             [(batch_id, t, p) for t, p in new_paths.items()], LOG_SCHEMA
         )
-        previous = self.spark.createDataFrame(log_rows, LOG_SCHEMA)
-        store_table(previous.unionByName(entries), self.log_name, self.database)
+        entries.coalesce(1).write.insertInto(f"`{self.database}`.`{self.log_name}`")
         return self.table()
 
     def _write_history(self, rows: DataFrame, table: str, path: str) -> None:

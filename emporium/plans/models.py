@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import marts, staging
 from emporium.sources.raw import read_raw_tables
+from emporium.sources.store import read_stored
 
 
 class WarehouseModels:
@@ -83,3 +84,16 @@ class WarehouseModels:
     @cached_property
     def dim_sellers(self) -> DataFrame:
         return marts.dim_sellers(self.sellers, self.items, self.fct_orders)
+
+
+class StoredModels(WarehouseModels):
+    """The same models, with the marts read from the tables that the last full build stored."""
+
+    def _mart(name: str) -> property:
+        return property(lambda self: read_stored(self.spark, name))
+
+    fct_orders = _mart("fct_orders")
+    fct_daily_revenue = _mart("fct_daily_revenue")
+    dim_customers = _mart("dim_customers")
+    dim_products = _mart("dim_products")
+    dim_sellers = _mart("dim_sellers")

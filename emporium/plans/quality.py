@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import quality
-from emporium.plans.core import MART_CTES
 from emporium.plans.models import WarehouseModels
 from emporium.schemas import ORDER_STATUSES, RAW_TABLES
 
@@ -52,14 +51,14 @@ _NON_POSITIVE = (
     " WHERE is_delivered = true AND total_amount IS NOT NULL AND total_amount <= 0"
 )
 
-DQ_UNIQUE_SQL = f"WITH {MART_CTES}\n" + "\nUNION ALL\n".join(
+DQ_UNIQUE_SQL = "\nUNION ALL\n".join(
     _duplicates_sql(m, c) for m, c in quality.UNIQUE_CHECKS
 )
-DQ_NOT_NULL_SQL = f"WITH {MART_CTES}\n" + "\nUNION ALL\n".join(
+DQ_NOT_NULL_SQL = "\nUNION ALL\n".join(
     _not_null_sql(m, c) for m, cols in quality.NOT_NULL_CHECKS.items() for c in cols
 )
-DQ_ACCEPTED_VALUES_SQL = f"WITH {MART_CTES}\n{_UNEXPECTED_STATUS}"
-DQ_POSITIVE_AMOUNTS_SQL = f"WITH {MART_CTES}\n{_NON_POSITIVE}"
+DQ_ACCEPTED_VALUES_SQL = _UNEXPECTED_STATUS
+DQ_POSITIVE_AMOUNTS_SQL = _NON_POSITIVE
 
 _SUITE_PARTS = (
     [
@@ -80,7 +79,7 @@ _SUITE_PARTS = (
     ]
 )
 DQ_SUITE_REPORT_SQL = (
-    f"WITH {MART_CTES},\nchecks AS (\n"
+    "WITH checks AS (\n"
     + "\nUNION ALL\n".join(_SUITE_PARTS)
     + "\n)\nSELECT model, column_name, check_name, failures, failures = 0 AS passed FROM checks"
 )

@@ -12,8 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import marts, quality, staging
-from emporium.plans.core import FCT_ORDERS_SQL, MART_CTES, STG_ORDERS_SQL
-from emporium.plans.quality import DQ_SUITE_REPORT_SQL
+from emporium.plans.core import STG_ORDERS_SQL
 from emporium.schemas import MART_COLUMN_COMMENTS, RAW_TABLES
 from emporium.sources import store
 from emporium.sources.raw import read_raw_tables, table_path
@@ -21,14 +20,6 @@ from emporium.sources.raw import read_raw_tables, table_path
 DATABASE = "emporium"
 MARTS = ("fct_orders", "fct_daily_revenue", "dim_customers", "dim_products", "dim_sellers")
 
-# Stored dimensions are bucketed by their key, so later joins to them from order lines or the
-# fact shuffle only the other side. Daily revenue is one row per day and is left as it is.
-MART_BUCKET_KEYS = {
-    "dim_customers": "customer_unique_id",
-    "dim_products": "product_id",
-    "dim_sellers": "seller_id",
-}
-
 # ---- reference SQL ---------------------------------------------------------------------------
 
 SEED_LOAD_SQL = "\nUNION ALL\n".join(
@@ -39,11 +30,6 @@ CSV_EXTERNAL_SCAN_SQL = (
     " FROM order_payments"
 )
 PUBLISH_VIEW_SQL = STG_ORDERS_SQL
-PUBLISH_TABLE_SQL = FCT_ORDERS_SQL
-WAREHOUSE_BUILD_SQL = f"WITH {MART_CTES}\n" + "\nUNION ALL\n".join(
-    f"SELECT '{m}' AS mart, count(*) AS row_count FROM {m}" for m in MARTS
-)
-WAREHOUSE_REFRESH_AND_TEST_SQL = DQ_SUITE_REPORT_SQL
 
 
 def publish_staged_views(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -89,7 +75,6 @@ def build_warehouse(
                 name,
                 MART_COLUMN_COMMENTS[name],
                 database,
-                MART_BUCKET_KEYS.get(name),
             )
             for name, df in built.items()
         }

@@ -1,8 +1,8 @@
 """Reading the raw marketplace exports.
 
-Each export is one Parquet dataset ``<data_dir>/<table>.parquet``. Columns are bound by name and
-cast to the declared type (``schemas.RAW_SCHEMAS``); a missing column is an error, and under ANSI
-mode a value that does not fit its declared type fails the job rather than turning into NULL.
+Each export is one Parquet dataset ``<data_dir>/<table>.parquet``, a file or a folder of files.
+Columns are bound by name to the declared types (``schemas.RAW_SCHEMAS``). A missing column is an
+error at once; a value that the declared type can't hold exactly fails the job that reads it.
 Only the columns a plan uses are read: Catalyst prunes the projection down to the scan.
 """
 
@@ -10,26 +10,46 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.schemas import RAW_SCHEMAS, RAW_TABLES
 
+# Wide enough for any amount or count written as text.
+TEXT_NUMBER = T.DecimalType(38, 12)
+
+
+def exact_cast(col: Column, source: T.DataType, target: T.DataType, name: str) -> Column:
+    """``col`` as ``target``; a value that would change or get lost on the way is an error."""
+    if isinstance(target, T.StringType):
+        return col.cast(target)
+    value = col.try_cast(target)
+    fits = value.isNotNull()
+    if isinstance(target, T.NumericType):
+        written = col.try_cast(TEXT_NUMBER) if isinstance(source, T.StringType) else col
+        fits = fits & (value.cast(TEXT_NUMBER if isinstance(source, T.StringType) else source) == written)
+    elif not isinstance(source, T.StringType):
+        fits = fits & (value.cast(source) == col)
+    problem = F.concat(F.lit(f"{name} must be {target.simpleString()}, found "), col.cast("string"))
+    return F.when(col.isNull() | F.coalesce(fits, F.lit(False)), value).otherwise(
+        F.raise_error(problem).cast(target)
+    )
+
 
 def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select ``schema``'s columns from ``df`` by name, in schema order, cast to their types."""
+    """Select ``schema``'s columns from ``df`` by name, in schema order, as their declared types."""
     # A byte-order mark at the start of a CSV header sticks to the first column name.
-    present = {c.lstrip("\ufeff").strip().lower(): c for c in df.columns}
+    present = {c.lstrip("﻿").strip().lower(): c for c in df.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:
         raise ValueError(f"missing columns {missing}; found {df.columns}")
     cols = []
     for field in schema.fields:
         source = present[field.name.lower()]
-        col = F.col(f"`{source}`")
-        if df.schema[source].dataType != field.dataType:
-            col = col.cast(field.dataType)
+        col, stored = F.col(f"`{source}`"), df.schema[source].dataType
+        if stored != field.dataType:
+            col = exact_cast(col, stored, field.dataType, field.name)
         cols.append(col.alias(field.name))
     return df.select(*cols)
 
@@ -39,13 +59,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One raw export as a DataFrame with its declared schema.
-
-    Parquet resolves columns by name, so the declared schema binds columns by name without
-    reading any file footer up front; a stored type that cannot be read as the declared one
-    fails the scan.
-    """
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(table_path(data_dir, table))
+    """One raw export as a DataFrame with its declared columns and types."""
+    return bind_by_name(spark.read.parquet(table_path(data_dir, table)), RAW_SCHEMAS[table])
 
 
 class RawTables(Mapping):

@@ -149,8 +149,9 @@ def store_table(
     """Store ``df`` as ``database.name``, replacing the table's earlier contents.
 
     The rows are written to a fresh folder under the shared folder as a staging table; only
-    after that write succeeds is the named table pointed at it, so a stop mid-write leaves the
-    previous table in place and a rerun completes it. Earlier folders are left untouched.
+    after that write succeeds is the named table pointed at it, so a stop at any time leaves the
+    previous table in place. Only where columns or buckets change is there a moment without the
+    table. Earlier folders are left untouched; ``old_versions`` lists them.
 
     With ``bucket_by``, rows are hash-partitioned into ``buckets`` files by that key first
     (one file per bucket), so later joins and aggregations on the key read the stored table
@@ -175,18 +176,31 @@ def store_table(
         writer = writer.partitionBy(partition_by)
     _check_replaceable(spark, name, database)
     writer.saveAsTable(staging_name)
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.sql(f"ALTER TABLE {staging_name} RENAME TO {qualified}")
+    if table_exists(spark, name, database) and _layout(spark, qualified) == _layout(spark, staging_name):
+        # One catalog change moves readers from the old rows to the new ones.
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+        spark.sql(f"DROP TABLE {staging_name}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.sql(f"ALTER TABLE {staging_name} RENAME TO {qualified}")
     return read_stored(spark, name, database)
 
 
+def _layout(spark: SparkSession, qualified: str) -> tuple:
+    """Columns and buckets of a table; unique for a partitioned one, whose partitions have places of
+    their own."""
+    facts = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
+    partitioned = qualified if "# Partition Information" in facts else None
+    return spark.table(qualified).schema.json(), facts.get("Num Buckets"), facts.get("Bucket Columns"), partitioned
+
+
 def _check_replaceable(spark: SparkSession, name: str, database: str) -> None:
     """Only tables this library stores (external, under the shared folder) are replaced: for
     those, dropping the name removes the catalog entry and leaves every file in place."""
     if not spark.catalog.tableExists(name, database):
         return
     table = spark.catalog.getTable(f"{database}.{name}")
-    root = state_path(spark, "warehouse", database, name)
+    root = state_path(spark)
     location = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{name}`").where(
         "col_name = 'Location'"
     ).first()
@@ -210,6 +224,16 @@ def register_folder(
     return read_stored(spark, name, database)
 
 
+def old_versions(spark: SparkSession, name: str, database: str = "emporium") -> list[str]:
+    """Folders of earlier contents of a stored table, which may be removed once no job reads them."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(state_path(spark, "warehouse", database, name))
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    facts = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{name}`").where("col_name = 'Location'").first()
+    current = facts.data_type.rstrip("/").rsplit("/", 1)[-1]
+    found = [status.getPath() for status in files.listStatus(root)]
+    return sorted(path.toString() for path in found if path.getName() != current)
+
+
 def read_stored(spark: SparkSession, name: str, database: str = "emporium") -> DataFrame:
     """A stored table read by name, past any relation this session cached for an earlier
     version (micro-batches of a stream replace tables from a cloned session)."""
@@ -236,34 +260,6 @@ def table_exists(spark: SparkSession, name: str, database: str = "emporium") ->
     return spark.catalog.tableExists(name, database)
 
 
-def merge_into_table(
-    updates: DataFrame,
-    name: str,
-    keys: list[str],
-    database: str = "emporium",
-    bucket_by: str | None = None,
-) -> DataFrame:
-    """Upsert ``updates`` into ``database.name`` by ``keys``: matched rows are replaced, new
-    rows inserted, and rows the updates do not name are kept.
-
-    The merged result is written as a new version of the table (copy on write), so readers
-    never see a half-merged table and applying the same updates twice changes nothing.
-    """
-    spark = updates.sparkSession
-    if table_exists(spark, name, database):
-        current = read_stored(spark, name, database)
-        kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
-        merged = kept.unionByName(updates.select(*current.columns))
-    else:
-        merged = updates
-    return store_table(merged, name, database, bucket_by=bucket_by)
-
-
-def reset_table(df_schema_source: DataFrame, name: str, database: str = "emporium") -> DataFrame:
-    """Point ``database.name`` at a new empty version with the columns of ``df_schema_source``."""
-    return store_table(df_schema_source.limit(0), name, database)
-
-
 KEY_BUCKET = "key_bucket"
 
 # Tasks (and so files) each partition folder is written by.

@@ -2,8 +2,9 @@
 and hourly order counts that discard rows arriving too late.
 
 Orders arrive as Parquet files in a folder; the stream reads new files as they land (in
-arrival order) and keeps its progress in a checkpoint under the shared folder, so a restart
-after a stop neither loses nor double-counts rows.
+arrival order) and keeps its progress under the shared folder, in a place of its own for each
+source. A later run over the same source goes on where the last one stopped, so a restart neither
+loses nor double-counts rows.
 
 Deduplicating the order stream keeps one state entry per order id in the state store (no
 watermark: a copy may arrive any time later and must still be recognised). The state is spread
@@ -13,7 +14,8 @@ which keeps it off the JVM heap (see ``prefer_rocksdb_state``).
 
 from __future__ import annotations
 
-import uuid
+import hashlib
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,17 +23,10 @@ from pyspark.sql import functions as F
 
 from emporium.functions.exprs import instant_as_wall_clock, wall_clock_as_instant
 from emporium.operators import marts, rollups, staging
-from emporium.plans.core import FCT_DAILY_REVENUE_SQL
 from emporium.schemas import RAW_SCHEMAS
 from emporium.sources.raw import read_raw_tables
-from emporium.session import run_path, state_path
-from emporium.sources.store import (
-    merge_into_table,
-    read_stored,
-    register_folder,
-    reset_table,
-    store_table,
-)
+from emporium.session import state_path
+from emporium.sources.store import register_folder, store_table
 
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,20 +40,22 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
-def order_stream(
-    spark: SparkSession,
-    source_dir: str,
-    file_pattern: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """The raw order export as a stream of the files landing in ``source_dir``."""
-    reader = (
-        spark.readStream.schema(RAW_SCHEMAS["shop_orders"])
-        .option("pathGlobFilter", file_pattern)
-    )
+def order_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw order export as a stream of the files landing in the folder or matching the pattern."""
+    reader = spark.readStream.schema(RAW_SCHEMAS["shop_orders"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
+
+
+def order_export(data_dir: str) -> str:
+    """Pattern for the order export, which may be one file or a folder of files."""
+    return f"{data_dir.rstrip('/')}/shop_orders.{{parquet}}"
+
+
+def progress_path(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a job keeps its progress and results over one source."""
+    return state_path(spark, "streams", job, hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16])
 
 
 def distinct_order_stream(orders: DataFrame) -> DataFrame:
@@ -118,28 +115,17 @@ def snapshot_rollups(
     return stored["payments"], stored["freight"], stored["reviews"]
 
 
-def run_daily_revenue(
-    spark: SparkSession,
-    orders: DataFrame,
-    pay: DataFrame,
-    freight: DataFrame,
-    rev: DataFrame,
-    table: str,
-    checkpoint: str,
-    database: str = "emporium",
-):
-    """Keep ``database.table`` equal to the daily revenue of all orders seen so far.
+def write_results(results: DataFrame, mode: str, folder: str, checkpoint: str):
+    """Store each micro-batch's results in a folder of its own; returns the query.
 
-    The aggregation runs in complete mode (its state is one row per purchase date), and each
-    micro-batch replaces the stored table, so replaying a batch after a stop is harmless.
+    A batch that is repeated after a stop is written again, later than before.
     """
-    daily = daily_revenue_stream(orders, pay, freight, rev)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store_table(batch, table, database)
+        batch.write.parquet(f"{folder}/batch={batch_id}/written={time.time_ns()}")
 
     return (
-        daily.writeStream.outputMode("complete")
+        results.writeStream.outputMode(mode)
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -147,6 +133,24 @@ def run_daily_revenue(
     )
 
 
+def latest_results(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
+    """For each key the row that was stored last."""
+    rows = spark.read.parquet(folder)
+    others = [c for c in rows.columns if c not in (*keys, "batch", "written")]
+    last = F.max_by(F.struct(*others), F.struct("batch", "written")).alias("last")
+    return rows.groupBy(*keys).agg(last).select(*keys, "last.*")
+
+
+def run_daily_revenue(
+    orders: DataFrame, pay: DataFrame, freight: DataFrame, rev: DataFrame, folder: str, checkpoint: str
+):
+    """Keep the daily revenue of all orders seen so far in ``folder``; returns the query.
+
+    A micro-batch stores only the dates that it changes.
+    """
+    return write_results(daily_revenue_stream(orders, pay, freight, rev), "update", folder, checkpoint)
+
+
 def hourly_orders_stream(orders: DataFrame, allowed_lateness: str = "1 day") -> DataFrame:
     """Distinct orders per purchase hour; rows whose purchase time is older than the watermark
     (latest purchase time seen minus ``allowed_lateness``) are discarded.
@@ -165,93 +169,47 @@ def hourly_orders_stream(orders: DataFrame, allowed_lateness: str = "1 day") ->
     )
 
 
-def run_hourly_orders(
-    orders: DataFrame,
-    table: str,
-    checkpoint: str,
-    database: str = "emporium",
+def hourly_orders(
+    spark: SparkSession,
+    source: str,
+    state: str,
+    max_files_per_trigger: int | None = None,
     allowed_lateness: str = "1 day",
-):
-    """Merge each micro-batch's updated hourly counts into ``database.table`` by hour."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        merge_into_table(batch, table, ["hour_start"], database)
+) -> DataFrame:
+    """Consume what has arrived in ``source`` and return the orders per purchase hour.
 
-    return (
-        hourly_orders_stream(orders, allowed_lateness)
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    ``state`` is the folder that keeps progress and counts; a later call goes on from there.
+    """
+    counts = hourly_orders_stream(order_stream(spark, source, max_files_per_trigger), allowed_lateness)
+    write_results(counts, "update", f"{state}/hours", f"{state}/checkpoint").awaitTermination()
+    return latest_results(spark, f"{state}/hours", ["hour_start"])
 
 
 # ---- reference SQL (over the whole export read at once) --------------------------------------
 
 STREAMING_ORDER_DEDUP_SQL = "SELECT DISTINCT * FROM shop_orders"
-STREAMING_DAILY_REVENUE_SQL = FCT_DAILY_REVENUE_SQL
-# When the export arrives in one micro-batch nothing is late, so every distinct order counts.
-STREAMING_HOURLY_ORDERS_WATERMARKED_SQL = (
-    "SELECT date_trunc('hour', order_purchase_timestamp) AS hour_start, count(*) AS orders"
-    " FROM (SELECT DISTINCT order_id, order_purchase_timestamp FROM shop_orders) GROUP BY 1"
-)
 
 # ---- jobs ------------------------------------------------------------------------------------
 
 DATABASE = "emporium"
-ORDER_FILE = "shop_orders.parquet"
 
 
 def streaming_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the order stream into the table ``landed_orders`` holding each order once."""
     prefer_rocksdb_state(spark)
-    run = run_path(spark, "order_landing")
-    sink = state_path(spark, "warehouse", DATABASE, "landed_orders", uuid.uuid4().hex[:12])
-    query = land_orders(order_stream(spark, data_dir, ORDER_FILE), sink, f"{run}/checkpoint")
-    query.awaitTermination()
+    state = progress_path(spark, "order_landing", data_dir)
+    land_orders(order_stream(spark, order_export(data_dir)), f"{state}/orders", f"{state}/checkpoint").awaitTermination()
     # The sink's commit log decides which files belong to the table, so files of a micro-batch
     # that was interrupted and replayed are never read twice.
-    return register_folder(spark, sink, "landed_orders", DATABASE)
+    return register_folder(spark, f"{state}/orders", "landed_orders", DATABASE)
 
 
 def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily delivered revenue kept current from the order stream; returns the stored result."""
     prefer_rocksdb_state(spark)
-    run = run_path(spark, "daily_revenue")
+    state = progress_path(spark, "daily_revenue", data_dir)
     raw = read_raw_tables(spark, data_dir, ("order_payments", "order_items", "order_reviews"))
-    pay, freight, rev = snapshot_rollups(spark, raw, DATABASE, "stream_rollup")
-    query = run_daily_revenue(
-        spark,
-        order_stream(spark, data_dir, ORDER_FILE),
-        pay,
-        freight,
-        rev,
-        "streaming_daily_revenue",
-        f"{run}/checkpoint",
-        DATABASE,
-    )
-    query.awaitTermination()
-    return read_stored(spark, "streaming_daily_revenue", DATABASE)
-
-
-def streaming_hourly_orders_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders per purchase hour from the order stream, late rows discarded; stored and returned."""
-    prefer_rocksdb_state(spark)
-    run = run_path(spark, "hourly_orders")
-    orders = order_stream(spark, data_dir, ORDER_FILE)
-    reset_table(
-        spark.read.schema(RAW_SCHEMAS["shop_orders"]).parquet(f"{data_dir}/{ORDER_FILE}")
-        .select(F.col("order_purchase_timestamp").alias("hour_start"),
-                F.lit(0).cast("bigint").alias("orders")),
-        "streaming_hourly_orders",
-        DATABASE,
-    )
-    query = run_hourly_orders(
-        orders,
-        "streaming_hourly_orders",
-        f"{run}/checkpoint",
-        DATABASE,
-    )
-    query.awaitTermination()
-    return read_stored(spark, "streaming_hourly_orders", DATABASE)
+    rollups_by_order = snapshot_rollups(spark, raw, DATABASE, "stream_rollup")
+    orders = order_stream(spark, order_export(data_dir))
+    run_daily_revenue(orders, *rollups_by_order, f"{state}/days", f"{state}/checkpoint").awaitTermination()
+    return store_table(latest_results(spark, f"{state}/days", ["order_date"]), "streaming_daily_revenue", DATABASE)

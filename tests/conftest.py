@@ -13,6 +13,9 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from emporium.operators import staging
+from emporium.plans import core, warehouse
+
 RAW_TABLES = (
     "shop_orders",
     "order_customers",
@@ -69,22 +72,31 @@ def odd_dir() -> str:
     return odd
 
 
-def duck_for(data_dir: str) -> duckdb.DuckDBPyConnection:
+def duck_for(spark, data_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB over the raw tables, the staged models and the marts; the latter as Spark computes them."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in RAW_TABLES:
         path = os.path.join(data_dir, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+    for name in staging.STAGING_MODELS:
+        con.execute(f"CREATE VIEW {name} AS {getattr(core, f'{name.upper()}_SQL')}")
+    for name in ("orders", "payments", "reviews"):
+        con.execute(f"CREATE VIEW unique_{name} AS SELECT DISTINCT * FROM {'stg_orders' if name == 'orders' else f'stg_order_{name}'}")
+    for name in warehouse.MARTS:
+        rows = getattr(core, name)(spark, data_dir).toArrow()
+        con.register("computed", rows)
+        con.execute(f"CREATE TABLE {name} AS SELECT * FROM computed")
     return con
 
 
 @pytest.fixture(scope="session")
-def duck_cache():
+def duck_cache(spark):
     cache: dict[str, duckdb.DuckDBPyConnection] = {}
 
     def get(data_dir: str) -> duckdb.DuckDBPyConnection:
         if data_dir not in cache:
-            cache[data_dir] = duck_for(data_dir)
+            cache[data_dir] = duck_for(spark, data_dir)
         return cache[data_dir]
 
     return get

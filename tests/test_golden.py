@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import Row
 
 from compare import assert_same_rows, spark_rows
-from emporium.operators import marts, quality, staging
+from emporium.operators import analytics, marts, quality, rollups, staging
 from emporium.schemas import RAW_SCHEMAS
 
 
@@ -244,3 +244,41 @@ def test_checks_on_the_example(example):
     assert [(r.review_id, r.occurrences) for r in dup_reviews] == [("r3", 2)]
     unpaid = quality.delivered_without_payment(staged["stg_orders"], staged["stg_order_payments"])
     assert sorted(r.order_id for r in unpaid.collect()) == ["o2", "o3"]
+
+
+def test_rollups(example):
+    _, staged, fct = example
+    payments = rollups.payments_by_order(staged["stg_order_payments"])
+    assert_same_rows(spark_rows(payments), [("o1", D(100), 5, "voucher"), ("o4", D(24), 2, "boleto")], "payments")
+    freight = rollups.freight_by_order(staged["stg_order_items"])
+    assert_same_rows(spark_rows(freight), [("o1", D(12)), ("o2", D(7)), ("o3", D(3)), ("o4", D(4))], "freight")
+    march = ts("2018-03-01 00:00")
+    reviews = rollups.reviews_by_order(staged["stg_order_reviews"])
+    expected = [("o1", 4.5, march, True), ("o2", 3.0, march, True), ("o3", None, march, True), ("o4", 3.0, march, True)]
+    assert_same_rows(spark_rows(reviews), expected, "reviews")
+
+
+def test_repeat_purchases(example):
+    _, staged, fct = example
+    people = marts.dim_customers(staged["stg_customers"], fct)
+    found = analytics.repeat_purchase_interval(fct, staged["stg_customers"], people)
+    assert_same_rows(spark_rows(found), [("SP", 1, 1, 31.0, 31.0), ("RN", 1, 1, 28.0, 28.0)], "intervals")
+
+
+def test_reconciliation(example):
+    raw, _, _ = example
+    found = analytics.order_payment_reconciliation(raw["shop_orders"], raw["order_items"], raw["order_payments"])
+    expected = [
+        ("o1", True, "delivered", D(100), D(100), D(0)),
+        ("o2", True, "delivered", D(47), None, D(-47)),
+        ("o3", True, "delivered", D(11), None, D(-11)),
+        ("o4", True, "canceled", D(24), D(24), D(0)),
+        ("o5", True, "created", None, None, None),
+    ]
+    assert_same_rows(spark_rows(found), expected, "reconciliation")
+
+
+def test_causes_of_late_deliveries(example):
+    _, staged, _ = example
+    found = analytics.late_delivery_causes(rollups.distinct_orders(staged["stg_orders"]), staged["stg_order_items"])
+    assert_same_rows(spark_rows(found), [(dt.date(2018, 1, 1), "unknown", 1, 0.0)], "causes")

@@ -7,7 +7,6 @@ import uuid
 from pyspark.sql import functions as F
 
 from compare import assert_matches_sql
-from emporium.plans import core
 from emporium.plans.incremental import FACT_INPUTS, IncrementalOrderFact
 from emporium.sources.raw import read_raw_tables
 
@@ -30,7 +29,7 @@ def test_batches_merge_to_full_rebuild(spark, duck_cache, odd_dir):
     fact = IncrementalOrderFact(spark, name=f"inc_{uuid.uuid4().hex[:8]}")
     for i, batch in enumerate(_split(raw, 3, "a")):
         stored = fact.apply(str(i), batch)
-    assert_matches_sql(stored, duck_cache(odd_dir), core.FCT_ORDERS_SQL, "three batches")
+    assert_matches_sql(stored, duck_cache(odd_dir), "SELECT * FROM fct_orders", "three batches")
 
 
 def test_same_batch_twice_and_restart(spark, duck_cache, odd_dir):
@@ -47,7 +46,7 @@ def test_same_batch_twice_and_restart(spark, duck_cache, odd_dir):
     assert resumed.applied_batches() == {"0", "1"}
     for i, batch in enumerate(batches):
         stored = resumed.apply(str(i), batch)
-    assert_matches_sql(stored, duck_cache(odd_dir), core.FCT_ORDERS_SQL, "after restart")
+    assert_matches_sql(stored, duck_cache(odd_dir), "SELECT * FROM fct_orders", "after restart")
 
 
 def test_small_batch_rewrites_only_its_bucket(spark, odd_dir):
@@ -79,3 +78,14 @@ def test_small_batch_rewrites_only_its_bucket(spark, odd_dir):
     assert len(changed) == 1
     row = fact.table().where(F.col("order_id") == order_id).first()
     assert row.has_review
+
+
+def test_a_lost_log_is_an_error(spark, odd_dir):
+    import pytest
+
+    raw = read_raw_tables(spark, odd_dir, FACT_INPUTS)
+    fact = IncrementalOrderFact(spark, name=f"inc_{uuid.uuid4().hex[:8]}")
+    fact.apply("0", {"shop_orders": raw["shop_orders"].limit(5)})
+    spark.sql(f"DROP TABLE emporium.{fact.log_name}")
+    with pytest.raises(RuntimeError):
+        fact.apply("1", {"shop_orders": raw["shop_orders"].limit(5)})

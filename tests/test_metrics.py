@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_matches_sql
+from compare import assert_matches_sql, assert_same_rows
 from emporium.plans import metrics as m
 
 NAMES = [
@@ -53,3 +53,11 @@ def test_top_categories_ranks(spark, mid_dir):
     rows = m.top_categories_by_revenue(spark, mid_dir).orderBy("revenue_rank").collect()
     assert [r.revenue_rank for r in rows] == list(range(1, len(rows) + 1))
     assert len(rows) <= 10
+
+
+def test_stored_marts_give_the_same_metrics(spark, small_dir):
+    stored = m.metrics_from_stored_marts(spark, small_dir)
+    assert stored.columns == ["metric", "segment", "review_score", "measure", "value"]
+    for job in m.MARTS_METRICS:
+        fresh = m.as_measures(job(spark, small_dir), job.__name__).collect()
+        assert_same_rows(stored.where(f"metric = '{job.__name__}'").collect(), fresh, job.__name__)

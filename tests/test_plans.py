@@ -19,7 +19,7 @@ def _jobs():
     for module in (core, metrics, quality, analytics):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if params == ["spark", "data_dir"] and fn.__module__ == module.__name__:
+            if params[:2] == ["spark", "data_dir"] and name != "metrics_from_stored_marts" and fn.__module__ == module.__name__:
                 yield f"{module.__name__.rsplit('.', 1)[-1]}.{name}", fn
     for name in staging.STAGING_MODELS:
         yield f"core.{name}", getattr(core, name)
@@ -45,6 +45,15 @@ def test_fact_scans_each_input_once(spark, small_dir):
         assert plan.count(f"{table}.parquet") == 1, table
 
 
+def test_fact_shuffles_each_input_once(spark, small_dir):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _plan(core.fct_orders(spark, small_dir)).count("Exchange hashpartitioning") == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
 def _marts(raw):
     staged = staging.stage_all(raw)
     fct = marts.fct_orders(

@@ -11,7 +11,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from compare import assert_matches_sql, assert_same_rows, spark_rows
-from emporium.plans import core
 from emporium.sources.raw import read_raw_tables
 from emporium.streaming import orders as so
 
@@ -45,7 +44,7 @@ def test_order_dedup_job(spark, duck_cache, odd_dir):
 
 def test_daily_revenue_job(spark, duck_cache, odd_dir):
     daily = so.streaming_daily_revenue(spark, odd_dir)
-    assert_matches_sql(daily, duck_cache(odd_dir), core.FCT_DAILY_REVENUE_SQL, "streamed daily")
+    assert_matches_sql(daily, duck_cache(odd_dir), "SELECT * FROM fct_daily_revenue", "streamed daily")
 
 
 def test_landing_restarts_without_duplicates_or_losses(spark, duck_cache, odd_dir):
@@ -70,29 +69,29 @@ def test_daily_revenue_restarts(spark, duck_cache, odd_dir):
     raw = read_raw_tables(spark, odd_dir, ("order_payments", "order_items", "order_reviews"))
     pay, freight, rev = so.snapshot_rollups(spark, raw, "emporium", "restart_rollup")
     for step in (1, 2):
-        so.run_daily_revenue(
-            spark,
-            so.order_stream(spark, source, max_files_per_trigger=1),
-            pay,
-            freight,
-            rev,
-            "restart_daily",
-            checkpoint,
-        ).awaitTermination()
+        orders = so.order_stream(spark, source, max_files_per_trigger=1)
+        so.run_daily_revenue(orders, pay, freight, rev, f"{checkpoint}/days", f"{checkpoint}/progress").awaitTermination()
         if step == 1:
             for f in files[1:]:
                 os.link(f, os.path.join(source, os.path.basename(f)))
-    stored = so.read_stored(spark, "restart_daily", "emporium")
-    assert_matches_sql(stored, duck_cache(odd_dir), core.FCT_DAILY_REVENUE_SQL, "restarted daily")
+    stored = so.latest_results(spark, f"{checkpoint}/days", ["order_date"])
+    assert_matches_sql(stored, duck_cache(odd_dir), "SELECT * FROM fct_daily_revenue", "restarted daily")
 
 
-def test_hourly_counts_single_batch_are_exact(spark, duck_cache, mid_dir):
-    hourly = so.streaming_hourly_orders_watermarked(spark, mid_dir)
-    sql = (
-        "SELECT date_trunc('hour', order_purchase_timestamp) AS hour_start, count(*) AS orders"
-        " FROM (SELECT DISTINCT order_id, order_purchase_timestamp FROM shop_orders) GROUP BY 1"
-    )
-    assert_matches_sql(hourly, duck_cache(mid_dir), sql, "hourly")
+def test_jobs_read_folders_and_go_on_where_they_stopped(spark, duck_cache, odd_dir):
+    _, files = _split_orders(odd_dir, 3)
+    data_dir = tempfile.mkdtemp(prefix="emporium-export-")
+    for table in ("order_payments", "order_items", "order_reviews"):
+        os.symlink(os.path.join(odd_dir, f"{table}.parquet"), os.path.join(data_dir, f"{table}.parquet"))
+    folder = os.path.join(data_dir, "shop_orders.parquet")
+    os.mkdir(folder)
+    for arrived in (files[:1], files[1:], []):
+        for f in arrived:
+            os.link(f, os.path.join(folder, os.path.basename(f)))
+        landed, daily = so.streaming_order_dedup(spark, data_dir), so.streaming_daily_revenue(spark, data_dir)
+        assert landed.count() == landed.select("order_id").distinct().count() > 0
+    assert_matches_sql(landed, duck_cache(odd_dir), DISTINCT_ORDERS_SQL, "landed")
+    assert_matches_sql(daily, duck_cache(odd_dir), "SELECT * FROM fct_daily_revenue", "daily")
 
 
 def test_hourly_counts_discard_late_rows(spark):
@@ -131,17 +130,8 @@ def test_hourly_counts_discard_late_rows(spark):
     batch("c.parquet", [("o5", "c5", day5 + dt.timedelta(hours=1))], 1_000_200)
     batch("d.parquet", [("o4", "c4", t0 + dt.timedelta(minutes=5)), ("o3", "c3", day5)], 1_000_300)
     run = tempfile.mkdtemp(prefix="emporium-run-")
-    so.reset_table(
-        spark.createDataFrame([], "hour_start timestamp_ntz, orders bigint"), "late_hourly"
-    )
-    so.run_hourly_orders(
-        so.order_stream(spark, folder, max_files_per_trigger=1),
-        "late_hourly",
-        f"{run}/checkpoint",
-        allowed_lateness="1 day",
-    ).awaitTermination()
     assert_same_rows(
-        spark_rows(so.read_stored(spark, "late_hourly", "emporium")),
+        spark_rows(so.hourly_orders(spark, folder, run, max_files_per_trigger=1)),
         [
             (dt.datetime(2018, 1, 1, 10), 2),
             (dt.datetime(2018, 1, 6, 10), 1),

@@ -13,6 +13,8 @@ from compare import assert_matches_sql, assert_same_rows, spark_rows
 from emporium.plans import core, quality, warehouse
 from emporium.sources import store
 
+MART_COUNTS_SQL = " UNION ALL ".join(f"SELECT '{m}' AS mart, count(*) AS row_count FROM {m}" for m in warehouse.MARTS)
+
 
 def test_seed_load_counts_and_rerun(spark, duck_cache, small_dir):
     con = duck_cache(small_dir)
@@ -50,21 +52,22 @@ def test_publish_table_has_descriptions_and_replaces(spark, duck_cache, small_di
     first_count = stored.count()
     again = warehouse.publish_table(spark, small_dir)
     assert again.count() == first_count
-    assert_matches_sql(again, duck_cache(small_dir), warehouse.PUBLISH_TABLE_SQL, "publish")
+    assert_matches_sql(again, duck_cache(small_dir), "SELECT * FROM fct_orders", "publish")
+    assert len(store.old_versions(spark, "fct_orders")) >= 1
 
 
 def test_warehouse_build_counts_and_rerun(spark, duck_cache, small_dir):
     con = duck_cache(small_dir)
     assert_matches_sql(
-        warehouse.warehouse_build(spark, small_dir), con, warehouse.WAREHOUSE_BUILD_SQL, "build"
+        warehouse.warehouse_build(spark, small_dir), con, MART_COUNTS_SQL, "build"
     )
     assert_matches_sql(
-        warehouse.warehouse_build(spark, small_dir), con, warehouse.WAREHOUSE_BUILD_SQL, "again"
+        warehouse.warehouse_build(spark, small_dir), con, MART_COUNTS_SQL, "again"
     )
     stored = spark.table("emporium.dim_sellers")
-    assert_matches_sql(stored, con, core.DIM_SELLERS_SQL, "stored dim_sellers")
+    assert_matches_sql(stored, con, "SELECT * FROM dim_sellers", "stored dim_sellers")
     bucketed = spark.table("emporium.fct_orders")
-    assert_matches_sql(bucketed, con, core.FCT_ORDERS_SQL, "stored fct_orders")
+    assert_matches_sql(bucketed, con, "SELECT * FROM fct_orders", "stored fct_orders")
 
 
 def test_refresh_and_test_reports_57_checks(spark, duck_cache, odd_dir):
@@ -222,3 +225,44 @@ def test_external_scan_of_csv_infers_or_takes_types(spark):
         "payment_installments int, payment_value decimal(18,2)",
     )
     assert typed.agg({"payment_value": "sum"}).first()[0] == Decimal("12.50")
+
+
+def test_values_that_do_not_fit_and_missing_columns_fail(spark):
+    from emporium.sources.raw import read_raw
+
+    # Made-up payments with fractional installments, a price of three decimals, and a renamed column.
+    columns = "order_id string, payment_sequential int, payment_type string, payment_installments {}, {} {}"
+    cases = [
+        (columns.format("double", "payment_value", "decimal(18,2)"), 2.7, Decimal("1.00")),
+        (columns.format("int", "payment_value", "double"), 2, 10.005),
+        (columns.format("string", "payment_value", "string"), "2.7", "1.00"),
+        (columns.format("string", "payment_value", "string"), "2", "10.005"),
+        (columns.format("int", "amount", "decimal(18,2)"), 2, Decimal("1.00")),
+        (columns.format("string", "payment_value", "double"), "2", 10.1),
+    ]
+    for k, (schema, installments, value) in enumerate(cases):
+        folder = tempfile.mkdtemp(prefix="emporium-raw-")
+        spark.createDataFrame([("o1", 1, "boleto", installments, value)], schema).write.parquet(f"{folder}/order_payments.parquet")
+        if k == len(cases) - 1:
+            row = read_raw(spark, folder, "order_payments").first()
+            assert (row.payment_installments, row.payment_value) == (2, Decimal("10.10"))
+        else:
+            with pytest.raises(Exception):
+                read_raw(spark, folder, "order_payments").collect()
+
+
+def test_a_stop_while_replacing_a_table_keeps_its_rows(spark, monkeypatch):
+    store.store_table(spark.range(3), "swapped")
+    run = type(spark).sql
+
+    def stops(session, query, *args, **kwargs):
+        if "SET LOCATION" in query:
+            raise KeyboardInterrupt
+        return run(session, query, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", stops)
+    with pytest.raises(KeyboardInterrupt):
+        store.store_table(spark.range(5), "swapped")
+    monkeypatch.undo()
+    assert store.read_stored(spark, "swapped").count() == 3
+    assert store.store_table(spark.range(5), "swapped").count() == 5
