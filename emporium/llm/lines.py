@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from emporium.llm.texts import documents, stored
 
 #: The table of word counts that decides rarity has 2 ** SLOT_BITS slots; words in one share its count.
-SLOT_BITS = 18
+SLOT_BITS = 16
 #: Rarest words of a line under which it is compared with the earliest line.
 LEADERS = 3
 #: Words of the table of bits that tells which sets are in a pair.
-TABLE_WORDS = 1 << 16
+TABLE_WORDS = 1 << 15
 OTHER_SPACE = "\t\r\x0b\x0c"
 
 
@@ -41,12 +41,12 @@ def slot_of(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 64 - SLOT_BITS).cast("int")
 
 
-def rarity_table(lines: DataFrame) -> Column:
+def rarity_table(text: DataFrame) -> Column:
     """Array of a size for each slot of words: the logarithm of how often they occur.
 
     It decides only the order of words, so sharing a slot costs time but never a match.
     """
-    words = lines.select(F.explode(F.split("content", " ")).alias("word"))
+    words = text.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word"))
     counts = words.groupBy(slot_of(F.xxhash64("word")).alias("slot")).count()
     size = F.round(3 * F.log2("count")).cast("int")
     rows = counts.groupBy(F.shiftright("slot", 6).alias("row")).agg(
@@ -99,7 +99,7 @@ def bit_table(entries: DataFrame) -> Column:
 
 
 def entry_bit(entry: Column) -> tuple[Column, Column]:
-    return F.shiftrightunsigned(entry, 48).cast("int"), entry.bitwiseAND(F.lit(63)).cast("int")
+    return F.shiftrightunsigned(entry, 49).cast("int"), entry.bitwiseAND(F.lit(63)).cast("int")
 
 
 def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -171,7 +171,7 @@ def drop_repeated_lines(
     """
     lines = lines_of(docs, doc_id, text)
     place, entry = F.struct("doc", "line"), F.xxhash64("content").alias("entry")
-    words = ordered_words(F.col("content"), rarity_table(lines))
+    words = ordered_words(F.col("content"), rarity_table(docs.select(spaced(F.col(text)).alias("text"))))
     # Equal lines are one entry before anything is compared.
     sets = lines.select("doc", "line", entry, words.alias("words")).groupBy("entry").agg(
         F.min(place).alias("first"), F.max(place).alias("last"), F.first("words").alias("words")
