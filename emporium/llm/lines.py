@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from emporium.llm.texts import documents, stored
 
 #: The table of word counts that decides rarity has 2 ** SLOT_BITS slots; words in one share its count.
-SLOT_BITS = 16
+SLOT_BITS = 17
 #: Rarest words of a line under which it is compared with the earliest line.
 LEADERS = 3
 #: Words of the table of bits that tells which sets are in a pair.
@@ -176,7 +176,8 @@ def drop_repeated_lines(
     sets = lines.select("doc", "line", entry, words.alias("words")).groupBy("entry").agg(
         F.min(place).alias("first"), F.max(place).alias("last"), F.first("words").alias("words")
     )
-    bits = F.expr("aggregate(words, 0L, (bits, w) -> bits | shiftleft(1L, w & 63))")
+    # Each word flips one bit, so two sets differ in no more bits than words, however long they are.
+    bits = F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w & 63))")
     sets = stored(sets.where(F.size("words") >= least_words).withColumn("bits", bits))
     again = repeated_entries(sets.drop("last"), threshold).withColumn("again", F.lit(True))
     verdicts = sets.select("entry", "first", "last").join(again, "entry", "left").where("again OR first != last")
