@@ -21,6 +21,8 @@ from emporium.llm.texts import documents, stored
 SLOT_BITS = 17
 #: Rarest words of a line under which it is compared with the earliest line.
 LEADERS = 3
+#: Sets of at least this many words are compared by 128 parity bits, shorter ones by 64.
+LONG_SET = 60
 #: Words of the table of bits that tells which sets are in a pair.
 TABLE_WORDS = 1 << 15
 OTHER_SPACE = "\t\r\x0b\x0c"
@@ -83,8 +85,23 @@ def may_match(threshold: float, first_shared: bool) -> Column:
     room = F.least(n_a - place_a, n_b - place_b)
     if not first_shared:
         room = room + F.least(place_a, place_b)
-    differ = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
-    return (room >= overlap) & (differ <= n_a + n_b - 2 * overlap)
+    most = n_a + n_b - 2 * overlap
+    differ = F.col("a.bits").bitwiseXOR(F.col("b.bits"))
+    upper = F.col("a.upper").bitwiseXOR(F.col("b.upper"))
+    finer = F.bit_count(differ.bitwiseXOR(upper)) + F.bit_count(upper)
+    return (room >= overlap) & (F.bit_count(differ) <= most) & ((F.least(n_a, n_b) < LONG_SET) | (finer <= most))
+
+
+def with_parity(sets: DataFrame) -> DataFrame:
+    """Add ``bits`` and ``upper``: each word flips one bit, so two sets differ in no more bits than words.
+
+    ``bits`` has 64 bits for all words. In long sets, where most of these would differ by chance
+    no more often than the threshold allows, ``upper`` has those of one half of the words, which
+    splits ``bits`` into 128.
+    """
+    bits = F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w & 63))")
+    upper = F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(cast((w >> 6) & 1 as bigint), w & 63))")
+    return sets.withColumns({"bits": bits, "upper": F.when(F.size("words") >= LONG_SET, upper).otherwise(F.lit(0))})
 
 
 def bit_table(entries: DataFrame) -> Column:
@@ -143,7 +160,7 @@ def repeated_entries(sets: DataFrame, threshold: float) -> DataFrame:
     """``entry`` of each set of words that is similar to one with an earlier first line."""
     pair = (F.col("a.entry").alias("entry"), F.col("b.entry").alias("other"))
     rarest = post(sets, threshold, LEADERS)
-    leaders = rarest.groupBy("word").agg(F.min(F.struct("first", "entry", "shape", "bits")).alias("leader"))
+    leaders = rarest.groupBy("word").agg(F.min(F.struct("first", "entry", "shape", "bits", "upper")).alias("leader"))
     met = rarest.drop("first").alias("a").join(leaders.select("word", "leader.*").drop("first").alias("b"), "word")
     met = met.where((F.col("a.entry") != F.col("b.entry")) & may_match(threshold, False))
     settled = similar(met.select(*pair).distinct(), sets, threshold)
@@ -176,9 +193,7 @@ def drop_repeated_lines(
     sets = lines.select("doc", "line", entry, words.alias("words")).groupBy("entry").agg(
         F.min(place).alias("first"), F.max(place).alias("last"), F.first("words").alias("words")
     )
-    # Each word flips one bit, so two sets differ in no more bits than words, however long they are.
-    bits = F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w & 63))")
-    sets = stored(sets.where(F.size("words") >= least_words).withColumn("bits", bits))
+    sets = stored(with_parity(sets.where(F.size("words") >= least_words)))
     again = repeated_entries(sets.drop("last"), threshold).withColumn("again", F.lit(True))
     verdicts = sets.select("entry", "first", "last").join(again, "entry", "left").where("again OR first != last")
     gone = lines.select("doc", "line", entry).join(verdicts, "entry").where(
