@@ -6,7 +6,7 @@ its words in order of rarity. Lines that meet there are compared by length, by t
 shared word and by a bit set of their words before the words themselves are compared.
 
 Equal lines are one entry from the start. To spare a large group of similar lines from
-meeting in pairs, each line is first compared with the earliest line under its rarest words:
+meeting in pairs, each line is first compared with the earliest lines that share certain two words:
 what matches there is settled and looks no further, though later lines may still match it.
 """
 
@@ -19,8 +19,6 @@ from emporium.llm.texts import documents, stored
 
 #: The table of word counts that decides rarity has 2 ** SLOT_BITS slots; words in one share its count.
 SLOT_BITS = 17
-#: Rarest words of a line under which it is compared with the earliest line.
-LEADERS = 3
 #: Sets of at least this many words are compared by 128 parity bits, shorter ones by 64.
 LONG_SET = 60
 #: Words of the table of bits that tells which sets are in a pair.
@@ -122,31 +120,39 @@ def entry_bit(entry: Column) -> tuple[Column, Column]:
 def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """``entry`` of the later one in each pair whose word sets reach the threshold.
 
-    Words are fetched for the sets in the table of bits only, which holds all that are in a pair.
+    ``known`` and ``other_known`` tell which sets of a pair are known to have an earlier match; a
+    pair that could only find that again is left out. Words are fetched for the sets in the table
+    of bits only, which holds all that are in a pair.
     """
     pairs = stored(pairs)
     place, bit = entry_bit(F.col("entry"))
     table = bit_table(pairs.select("entry").union(pairs.select("other")))
     words = sets.select("entry", "words", "first").where(F.getbit(F.get(table, place), bit) == 1)
     a, b = words.alias("a"), words.alias("b")
-    held = pairs.alias("p").join(a, F.col("p.entry") == F.col("a.entry")).join(b, F.col("p.other") == F.col("b.entry"))
+    is_later = F.col("a.first") > F.col("b.first")
+    is_new = (is_later & ~F.col("p.known")) | ((F.col("a.first") < F.col("b.first")) & ~F.col("p.other_known"))
     shared = F.size(F.array_intersect("a.words", "b.words"))
     enough = shared >= threshold / (1 + threshold) * (F.size("a.words") + F.size("b.words")) - 1e-9
-    later = F.when(F.col("a.first") > F.col("b.first"), F.col("a.entry")).otherwise(F.col("b.entry"))
-    return stored(held.where(enough & (F.col("a.first") != F.col("b.first"))).select(later.alias("entry")).distinct())
+    held = pairs.alias("p").join(a, F.col("p.entry") == F.col("a.entry"))
+    held = held.join(b, (F.col("p.other") == F.col("b.entry")) & is_new & enough)
+    return stored(held.select(F.when(is_later, F.col("a.entry")).otherwise(F.col("b.entry")).alias("entry")).distinct())
 
 
-def post(sets: DataFrame, threshold: float, most: int | None = None) -> DataFrame:
-    """A row for each set and each word of its prefix, ``most`` at most, with what the filters need.
+def prefixes(sets: DataFrame, threshold: float) -> DataFrame:
+    """The sets with their number of words and their prefix instead of all words."""
+    n = F.size("words")
+    length = n - F.ceil(threshold * n - 1e-9).cast("int") + 1
+    return sets.withColumns({"n": n, "prefix": F.slice("words", 1, length)}).drop("words")
+
+
+def post(sets: DataFrame) -> DataFrame:
+    """A row for each set and each word of its prefix, with what the filters need.
 
     ``shape`` holds the place of the word and the number of words, to keep the rows small.
     """
-    n = F.size("words")
-    length = n - F.ceil(threshold * n - 1e-9).cast("int") + 1
-    prefix = F.slice("words", 1, length if most is None else F.least(length, F.lit(most)))
-    held = sets.select(*[c for c in sets.columns if c != "words"], n.alias("n"), F.posexplode(prefix).alias("place", "word"))
+    held = sets.select("*", F.posexplode("prefix").alias("place", "word"))
     shape = F.shiftleft(F.col("place").cast("long"), 32).bitwiseOR(F.col("n"))
-    return held.withColumn("shape", shape).drop("n", "place")
+    return held.withColumn("shape", shape).drop("n", "prefix")
 
 
 def unpacked(side: str) -> tuple[Column, Column]:
@@ -156,24 +162,37 @@ def unpacked(side: str) -> tuple[Column, Column]:
     return shape.bitwiseAND(low), F.shiftright(shape, 32).bitwiseAND(low)
 
 
+def leader_keys() -> Column:
+    """Keys of a set under which it is compared with the earliest set.
+
+    Two words each, the lowest or highest by hash: similar sets mostly share them whatever words
+    differ, and other sets hardly ever do, however common the words are.
+    """
+    by_hash = F.sort_array("words")
+    pairs = [(1, 2), (-2, -1), (1, -1), (2, -2)]
+    return F.array(*[F.xxhash64(F.try_element_at(by_hash, F.lit(i)), F.try_element_at(by_hash, F.lit(j))) for i, j in pairs])
+
+
 def repeated_entries(sets: DataFrame, threshold: float) -> DataFrame:
     """``entry`` of each set of words that is similar to one with an earlier first line."""
     pair = (F.col("a.entry").alias("entry"), F.col("b.entry").alias("other"))
-    rarest = post(sets, threshold, LEADERS)
-    leaders = rarest.groupBy("word").agg(F.min(F.struct("first", "entry", "shape", "bits", "upper")).alias("leader"))
-    met = rarest.drop("first").alias("a").join(leaders.select("word", "leader.*").drop("first").alias("b"), "word")
+    keyed = sets.withColumns({"key": F.explode(leader_keys()), "shape": F.size("words").cast("long")}).drop("words")
+    leaders = keyed.groupBy("key").agg(F.min(F.struct("first", "entry", "shape", "bits", "upper")).alias("leader"))
+    met = keyed.drop("first").alias("a").join(leaders.select("key", "leader.*").drop("first").alias("b"), "key")
     met = met.where((F.col("a.entry") != F.col("b.entry")) & may_match(threshold, False))
-    settled = similar(met.select(*pair).distinct(), sets, threshold)
+    known = (F.lit(False).alias("known"), F.lit(False).alias("other_known"))
+    settled = similar(met.select(*pair, *known).distinct(), sets, threshold)
     state = settled.withColumn("settled", F.lit(1))
-    marked = sets.drop("first").join(state, "entry", "left")
+    marked = prefixes(sets, threshold).drop("first").join(state, "entry", "left")
     # The top bit of ``shape`` marks what is settled; two settled sets needn't be compared.
     mark = F.when(F.col("settled").isNull(), F.lit(0)).otherwise(F.lit(-(1 << 63)))
-    posts = post(marked.withColumn("mark", mark).drop("settled"), threshold)
+    posts = post(marked.withColumn("mark", mark).drop("settled")).drop("place")
     posts = posts.withColumn("shape", F.col("shape").bitwiseOR(F.col("mark"))).drop("mark")
     is_open = F.col("a.shape").bitwiseAND(F.col("b.shape")) >= 0
     met = posts.alias("a").join(posts.alias("b"), "word")
     met = met.where((F.col("a.entry") < F.col("b.entry")) & is_open & may_match(threshold, True))
-    return settled.union(similar(met.select(*pair).distinct(), sets, threshold)).distinct()
+    known = ((F.col("a.shape") < 0).alias("known"), (F.col("b.shape") < 0).alias("other_known"))
+    return settled.union(similar(met.select(*pair, *known).distinct(), sets, threshold)).distinct()
 
 
 def drop_repeated_lines(
