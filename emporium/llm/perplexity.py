@@ -1,9 +1,9 @@
 """Quality rules with a character n-gram language model.
 
 A modified Kneser-Ney model per language is counted by Spark over all documents that read like
-prose by simple rules. It is small enough for every task whatever the corpus: characters fall
-into 64 classes, and an n-gram is kept only where its share of all n-grams exceeds one in
-``MOST_NGRAMS``. A document is kept if its perplexity lies within its language's band: junk is
+prose by simple rules. Characters fall into 64 classes, and every n-gram is kept. The models are
+cut into parts by the last character but one, which an n-gram shares with all shorter ones and
+contexts that its probability asks for; a task holds one part at a time. A document is kept if its perplexity lies within its language's band: junk is
 harder to predict than prose, machine-made repetition easier.
 """
 
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +23,7 @@ from emporium.llm.texts import checkpointed, documents, text_function
 
 ORDER = 5
 BITS = 6
-#: N-grams of one order that the model holds at most.
+#: Longest n-grams in one part of the models, unless a single character before the last has more.
 MOST_NGRAMS = 1 << 22
 SYMBOLS = b"#*$%&|<>"
 #: Bands in half interquartile ranges of log perplexity, below and above a language's median.
@@ -136,9 +137,12 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return place, keys[place] == wanted
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney discounts for counts 0, 1, 2 and 3 or more."""
-    once, twice, thrice, four = (int((counts == k).sum()) for k in (1, 2, 3, 4))
+def discounts(seen: Sequence[int]) -> np.ndarray:
+    """Modified Kneser-Ney discounts for counts 0, 1, 2 and 3 or more.
+
+    ``seen`` tells how many n-grams have a count of 1, 2, 3 and 4.
+    """
+    once, twice, thrice, four = seen
     y = once / (once + 2 * twice) if once and twice else 0.5
     pairs = zip((1, 2, 3), (once, twice, thrice), (twice, thrice, four), strict=True)
     return np.array([0.0, *(min(max(k - (k + 1) * y * b / a if a else k * y, 0.05), k - 0.05) for k, a, b in pairs)])
@@ -160,11 +164,15 @@ def log_probability(levels: list[Level], codes: np.ndarray) -> np.ndarray:
     return result
 
 
-def train(counts: list[tuple[np.ndarray, np.ndarray]]) -> list[Level]:
-    """Kneser-Ney levels from sorted n-grams and their counts, order 1 first."""
+def train(counts: list[tuple[np.ndarray, np.ndarray]], seen: dict[int, Sequence[int]] | None = None) -> list[Level]:
+    """Kneser-Ney levels from sorted n-grams and their counts, order 1 first.
+
+    ``seen`` has for an order what ``discounts`` asks for, where ``counts`` are only a part.
+    """
     levels: list[Level] = []
-    for grams, n in counts:
-        cut = discounts(n)[np.minimum(n, 3)]
+    for order, (grams, n) in enumerate(counts, 1):
+        own_seen = [int((n == k).sum()) for k in (1, 2, 3, 4)]
+        cut = discounts((seen or {}).get(order, own_seen))[np.minimum(n, 3)]
         contexts, starts = np.unique(grams >> np.uint32(BITS), return_index=True)
         total = np.add.reduceat(n, starts) if len(n) else n
         backoff = np.add.reduceat(cut, starts) / total if len(n) else cut
@@ -174,24 +182,103 @@ def train(counts: list[tuple[np.ndarray, np.ndarray]]) -> list[Level]:
     return levels
 
 
-def language_models(docs: DataFrame, text: str, lang: str, least_words: int) -> dict[str | None, list[Level]]:
-    """A model per value of ``lang``, null included.
+def shorter(grams: np.ndarray, order: int) -> np.ndarray:
+    return grams & np.uint32((1 << BITS * order) - 1)
+
+
+def before_last(grams: np.ndarray) -> np.ndarray:
+    """The last character but one, by which n-grams are dealt to parts."""
+    return (grams >> np.uint32(BITS)) & np.uint32((1 << BITS) - 1)
+
+
+@dataclass
+class Models:
+    """A model per language, null included, in parts that are held one at a time.
+
+    ``part_of`` has for each language the part of each character before the last.
+    """
+
+    part_of: dict[str | None, np.ndarray]
+    parts: list[Broadcast[dict[str | None, list[Level]]]]
+
+    def part(self, k: int) -> dict[str | None, list[Level]]:
+        held = self.parts[k]
+        value = held.value
+        if len(self.parts) > 1 and held._path:
+            del held._value  # or the process would keep every part that it has read
+        return value
+
+    def log_probabilities(self, codes: dict[str | None, np.ndarray]) -> dict[str | None, np.ndarray]:
+        """Log probability of each n-gram's last character, for the n-grams of each language."""
+        result = {name: np.zeros(len(own), np.float32) for name, own in codes.items()}
+        part_of = {name: self.part_of[name][before_last(own)] for name, own in codes.items()}
+        for k in np.unique(np.concatenate([np.zeros(0, np.uint16), *map(np.unique, part_of.values())])):
+            levels = self.part(k)
+            for name, own in codes.items():
+                here = np.flatnonzero(part_of[name] == k)
+                if len(here):
+                    result[name][here] = log_probability(levels[name], own[here])
+        return result
+
+
+def summed_up(counted: DataFrame) -> tuple[dict, dict]:
+    """Counts of single characters per language, and how many longer n-grams have a count of 1 to 4.
 
     Orders below the highest count in how many longer n-grams theirs occur, as Kneser-Ney asks.
     """
-    counted = checkpointed(count_ngrams(docs, text, lang, least_words))
-    by_lang: dict[str | None, list[tuple[np.ndarray, np.ndarray]]] = {}
+    rows = None
     for order in range(ORDER, 0, -1):
         if order < ORDER:
-            shorter = F.col("gram").bitwiseAND(F.lit((1 << BITS * order) - 1))
-            counted = counted.groupBy("lang", shorter.alias("gram")).agg(F.count("*").alias("n"))
-        total = counted.agg(F.sum("n")).first()[0] or 0
-        held = counted.where(F.col("n") > total // MOST_NGRAMS).orderBy("lang", "gram").toArrow()
+            gram = F.col("gram").bitwiseAND(F.lit((1 << BITS * order) - 1))
+            counted = counted.groupBy("lang", gram.alias("gram")).agg(F.count("*").alias("n"))
+        few = counted.where("n <= 4").groupBy("lang", F.col("n").alias("gram")).agg(F.count("*").alias("n"))
+        own = (few if order > 1 else counted).select(F.lit(order).alias("order"), "lang", "gram", "n")
+        rows = own if rows is None else rows.union(own)
+    single: dict[str | None, dict[int, int]] = {}
+    seen: dict[str | None, dict[int, list[int]]] = {}
+    for order, name, key, n in rows.collect():
+        if order == 1:
+            single.setdefault(name, {})[key] = n
+        else:
+            seen.setdefault(name, {k: [0] * 4 for k in range(2, ORDER + 1)})[order][key - 1] = n
+    return single, seen
+
+
+def language_models(docs: DataFrame, text: str, lang: str, least_words: int) -> Models:
+    """A model per value of ``lang``, null included, of all its n-grams."""
+    counted = checkpointed(count_ngrams(docs, text, lang, least_words))
+    single, seen = summed_up(counted)
+    before = F.shiftright("gram", BITS).bitwiseAND(F.lit((1 << BITS) - 1))
+    sizes = {(r.lang, r.before): r["count"] for r in counted.groupBy("lang", before.alias("before")).count().collect()}
+    part_of = {name: np.zeros(1 << BITS, np.uint16) for name in single}
+    part = size = 0
+    for name, parts in part_of.items():
+        for char in range(1 << BITS):
+            more = sizes.get((name, char), 0)
+            if size and size + more > MOST_NGRAMS:
+                part, size = part + 1, 0
+            parts[char], size = part, size + more
+    models = Models(part_of, [])
+    for k in range(part + 1 if single else 0):
+        within = F.lit(False)
+        for name, parts in part_of.items():
+            chars = np.flatnonzero(parts == k)
+            if len(chars):
+                within |= F.col("lang").eqNullSafe(F.lit(name)) & before.between(int(chars[0]), int(chars[-1]))
+        held = counted.where(within).select("lang", "gram", "n").toArrow()
         names, grams, n = held["lang"].to_pandas(), held["gram"].to_numpy().astype(np.uint32), held["n"].to_numpy()
-        for name in held["lang"].unique().to_pylist():
-            own = (names == name).to_numpy() if name is not None else names.isna().to_numpy()
-            by_lang.setdefault(name, []).insert(0, (grams[own], n[own]))
-    return {name: train(levels) for name, levels in by_lang.items()}
+        trained = {}
+        for name in (name for name, parts in part_of.items() if k in parts):
+            own = np.flatnonzero(names == name if name is not None else names.isna())
+            own = own[np.argsort(grams[own])]
+            counts = [(grams[own], n[own])]
+            for order in range(ORDER - 1, 1, -1):
+                counts.insert(0, np.unique(shorter(counts[0][0], order), return_counts=True))
+            chars = np.array(sorted(single[name]), np.uint32)
+            counts.insert(0, (chars, np.array([single[name][c] for c in chars.tolist()])))
+            trained[name] = train(counts, seen.get(name))
+        models.parts.append(docs.sparkSession.sparkContext.broadcast(trained))
+    return models
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -243,18 +330,21 @@ def score_documents(
     default all, and repeated rows stay; a column already named ``into`` is replaced. Rows are
     scored once and held in the checkpoint folder while the bands are measured.
     """
-    models = docs.sparkSession.sparkContext.broadcast(language_models(docs, text, lang, least_words))
+    models = language_models(docs, text, lang, least_words)
 
     def setup():
         def stats(texts: list[bytes | None], langs: list[str | None]) -> pa.Array:
             rows = [text_stats(t or b"") for t in texts]
             perplexity = np.full(len(texts), np.nan)
-            for name in set(langs):
-                own = [i for i, x in enumerate(langs) if x == name and texts[i]]
-                if own and name in models.value:
-                    codes, lengths = ngrams([texts[i] for i in own])
-                    p = log_probability(models.value[name], codes)
-                    perplexity[own] = -np.add.reduceat(p, np.cumsum(lengths) - lengths, dtype=np.float64) / lengths
+            rows_of: dict[str | None, list[int]] = {}
+            for i, name in enumerate(langs):
+                if texts[i] and name in models.part_of:
+                    rows_of.setdefault(name, []).append(i)
+            found = {name: ngrams([texts[i] for i in own]) for name, own in rows_of.items()}
+            p = models.log_probabilities({name: codes for name, (codes, _) in found.items()})
+            for name, (_, lengths) in found.items():
+                sums = np.add.reduceat(p[name], np.cumsum(lengths) - lengths, dtype=np.float64)
+                perplexity[rows_of[name]] = -sums / lengths
             columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
             return pa.StructArray.from_arrays([*columns, pa.array(perplexity, from_pandas=True)], names=STATS.names)
 

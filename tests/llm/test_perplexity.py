@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from documents import STEMS, frame, prose
+from emporium.llm import perplexity
 from emporium.llm.perplexity import BITS, ORDER, log_probability, ngrams, score_documents, text_stats, train
 
 
@@ -49,3 +50,16 @@ def test_junk_goes_and_prose_stays(spark):
     rows += [(2000, "the " * 300, "en", "a"), (2001, " ".join(STEMS["en"]), "en", "a")]
     kept = {r.doc_id: r.quality.kept for r in score_documents(frame(spark, rows)).collect()}
     assert all(kept[k] for k in range(300)) and not any(ok for k, ok in kept.items() if k >= 1000)
+
+
+def test_rare_ngrams_count_however_large_the_model(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [(k, prose(rng, lang or "ru", 12), lang, "a") for k, lang in enumerate(["en"] * 60 + ["de"] * 5 + [None] * 5)]
+    docs = frame(spark, rows)
+
+    def scores() -> dict[int, float]:
+        return {r.doc_id: r.quality.log_perplexity for r in score_documents(docs).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(perplexity, "MOST_NGRAMS", 500)
+    assert scores() == whole
