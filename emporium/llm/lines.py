@@ -162,28 +162,36 @@ def unpacked(side: str) -> tuple[Column, Column]:
     return shape.bitwiseAND(low), F.shiftright(shape, 32).bitwiseAND(low)
 
 
-def leader_keys() -> Column:
+def matches_equal_only(threshold: float) -> Column:
+    """Whether a set is so small that one more or less word takes it below the threshold."""
+    n = F.size("words")
+    return n < threshold * (n + 1) - 1e-9
+
+
+def leader_keys(threshold: float) -> Column:
     """Keys of a set under which it is compared with the earliest set.
 
     Two words each, the lowest or highest by hash: similar sets mostly share them whatever words
-    differ, and other sets hardly ever do, however common the words are.
+    differ, and other sets hardly ever do, however common the words are. A set that only an equal
+    one can match has all its words as its key; other sets of one word have none.
     """
     by_hash = F.sort_array("words")
     pairs = [(1, 2), (-2, -1), (1, -1), (2, -2)]
-    return F.array(*[F.xxhash64(F.try_element_at(by_hash, F.lit(i)), F.try_element_at(by_hash, F.lit(j))) for i, j in pairs])
+    keys = [F.xxhash64(F.try_element_at(by_hash, F.lit(i)), F.try_element_at(by_hash, F.lit(j))) for i, j in pairs]
+    return F.when(matches_equal_only(threshold), F.array(F.xxhash64(by_hash))).when(F.size("words") > 1, F.array(*keys))
 
 
 def repeated_entries(sets: DataFrame, threshold: float) -> DataFrame:
     """``entry`` of each set of words that is similar to one with an earlier first line."""
     pair = (F.col("a.entry").alias("entry"), F.col("b.entry").alias("other"))
-    keyed = sets.withColumns({"key": F.explode(leader_keys()), "shape": F.size("words").cast("long")}).drop("words")
+    keyed = sets.withColumns({"key": F.explode(leader_keys(threshold)), "shape": F.size("words").cast("long")}).drop("words")
     leaders = keyed.groupBy("key").agg(F.min(F.struct("first", "entry", "shape", "bits", "upper")).alias("leader"))
     met = keyed.drop("first").alias("a").join(leaders.select("key", "leader.*").drop("first").alias("b"), "key")
     met = met.where((F.col("a.entry") != F.col("b.entry")) & may_match(threshold, False))
     known = (F.lit(False).alias("known"), F.lit(False).alias("other_known"))
     settled = similar(met.select(*pair, *known).distinct(), sets, threshold)
     state = settled.withColumn("settled", F.lit(1))
-    marked = prefixes(sets, threshold).drop("first").join(state, "entry", "left")
+    marked = prefixes(sets.where(~matches_equal_only(threshold)), threshold).drop("first").join(state, "entry", "left")
     # The top bit of ``shape`` marks what is settled; two settled sets needn't be compared.
     mark = F.when(F.col("settled").isNull(), F.lit(0)).otherwise(F.lit(-(1 << 63)))
     posts = post(marked.withColumn("mark", mark).drop("settled")).drop("place")
@@ -196,12 +204,12 @@ def repeated_entries(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8, least_words: int = 5
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8
 ) -> DataFrame:
     """Remove each line similar to an earlier one, by document id and then by place in the text.
 
-    Similarity is that of the sets of words. Lines with fewer than ``least_words`` different words
-    stay, as headings and list items recur by right. Rows, also those left without text, other
+    Similarity is that of the sets of words, whatever their size. Blank lines stay, as they only set
+    paragraphs apart. Rows, also those left without text, other
     columns and null texts stay as they are; rows with the same id and line are one document and
     don't repeat each other. Null ids come first.
     """
@@ -212,7 +220,7 @@ def drop_repeated_lines(
     sets = lines.select("doc", "line", entry, words.alias("words")).groupBy("entry").agg(
         F.min(place).alias("first"), F.max(place).alias("last"), F.first("words").alias("words")
     )
-    sets = stored(with_parity(sets.where(F.size("words") >= least_words)))
+    sets = stored(with_parity(sets.where(F.size("words") > 0)))
     again = repeated_entries(sets.drop("last"), threshold).withColumn("again", F.lit(True))
     verdicts = sets.select("entry", "first", "last").join(again, "entry", "left").where("again OR first != last")
     gone = lines.select("doc", "line", entry).join(verdicts, "entry").where(

@@ -9,13 +9,13 @@ from documents import frame, sentence
 from emporium.llm.lines import drop_repeated_lines
 
 
-def expected(rows, threshold=0.8, least=5):
+def expected(rows, threshold=0.8):
     seen, result = [], {}
     for doc, text in sorted(rows, key=lambda r: r[0]):
         kept = []
         for line in text.split("\n"):
             words = frozenset(line.split())
-            if len(words) >= least:
+            if words:
                 again = any(len(words & other) >= threshold * len(words | other) - 1e-9 for other in seen)
                 seen.append(words)
                 if again:
@@ -33,7 +33,7 @@ def test_matches_comparison_of_all_pairs(spark):
     for doc in range(150):
         lines = []
         for _ in range(rng.randint(1, 6)):
-            line = rng.choice(pool)[:] if pool and rng.random() < 0.5 else rng.choices(words, k=rng.randint(2, 25))
+            line = rng.choice(pool)[:] if pool and rng.random() < 0.5 else rng.choices(words, k=rng.randint(1, 25))
             for _ in range(rng.randint(0, 3)):
                 line[rng.randrange(len(line))] = rng.choice(words)
             if rng.random() < 0.2:
@@ -52,3 +52,10 @@ def test_a_large_group_of_similar_lines_keeps_the_first(spark):
     rows = [(doc, f"{line} n{doc}\nown line of document number {doc} m{doc} k{doc} j{doc}", "en", "a") for doc in range(500)]
     found = {r.doc_id: r.text for r in drop_repeated_lines(frame(spark, rows)).collect()}
     assert found[0].startswith(line) and not any(found[doc].startswith(line) for doc in range(1, 500))
+
+
+def test_short_lines_and_text_without_spaces_repeat_too(spark):
+    texts = ["天地玄黄宇宙洪荒\n\nRead more", "Read more\n\n天地玄黄宇宙洪荒\n日月盈昃", "no no no no no no\nmore Read\nRead", "no no no no no no\n日月盈昃"]
+    docs = frame(spark, [(doc, text, "en", "a") for doc, text in enumerate(texts)])
+    found = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert found == {0: texts[0], 1: "\n日月盈昃", 2: "no no no no no no\nRead", 3: ""}
