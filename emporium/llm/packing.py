@@ -134,10 +134,10 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[Pattern, int]]:
 
     Exact complements of one piece are used up before those of two and then three, as small
     pieces fit where others don't. What has no exact complement goes to the fullest sequence that
-    still has room. Of the plans that stop looking for complements after none, one, two or three
-    pieces, the one with the fewest sequences is returned.
+    still has room. Of the plans that stop looking for complements after three, two or one pieces,
+    the first with the fewest sequences is returned.
     """
-    made = [complement_plan(counts, capacity, most) for most in range(4)]
+    made = [complement_plan(counts, capacity, most) for most in (3, 2, 1)]
     return min(made, key=lambda plans: sum(n for _, n in plans))
 
 

@@ -36,6 +36,10 @@ def test_exact_complements_leave_no_gap():
     assert sum(n for _, n in plan({6: 2, 4: 2, 5: 3, 3: 3, 2: 3}, 10)) == 5
 
 
+def test_exact_complements_come_first_among_equally_short_plans():
+    assert ((5, 3, 2), 1) in [(tuple(sorted(p, reverse=True)), n) for p, n in plan({5: 1, 4: 1, 3: 1, 2: 1}, 10)]
+
+
 def test_round_trip(spark, tokenizer):
     rng = random.Random(7)
     rows = [(k, prose(rng, rng.choice(["en", "de", "ru"]), rng.randint(0, 8)), "en", "a") for k in range(300)]
