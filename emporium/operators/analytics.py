@@ -541,3 +541,34 @@ def late_delivery_causes(orders: DataFrame, stg_items: DataFrame) -> DataFrame:
         .groupBy(month_start("purchased_at").alias("month_start"), cause.alias("cause"))
         .agg(F.count(F.lit(1)).alias("late_orders"), integral_mean(days_late).alias("avg_days_late"))
     )
+
+
+def revenue_by_state_category_month(
+    stg_items: DataFrame, fct: DataFrame, stg_customers: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """Delivered line revenue by customer state, category and month, with every subtotal.
+
+    ``categories`` maps ``product_id`` to ``category_name_en``. An order belongs to one state and month
+    but may have lines in several categories. One of them is marked, so that where a row sums over
+    categories its distinct orders are the marked ones, and all measures are plain sums.
+    """
+    delivered = fct.where("is_delivered").select("order_id", "customer_id", month_start("purchased_at").alias("month_start"))
+    orders = delivered.join(stg_customers.select("customer_id", "state"), "customer_id", "left")
+    per_category = (
+        stg_items.select("order_id", "product_id", "price", "freight_value")
+        .join(categories, "product_id", "left")
+        .join(orders, "order_id")
+        .groupBy("order_id", "state", "month_start", "category_name_en")
+        .agg(F.sum("price").alias("price"), F.sum("freight_value").alias("freight"))
+    )
+    in_order = Window.partitionBy("order_id").orderBy("category_name_en")
+    marked = per_category.withColumn("counts_once", (F.row_number().over(in_order) == 1).cast("bigint"))
+    sums_over = {name: F.grouping(name) == 1 for name in ("state", "category_name_en", "month_start")}
+    return marked.cube("state", "category_name_en", "month_start").agg(
+        sums_over["state"].alias("all_states"),
+        sums_over["category_name_en"].alias("all_categories"),
+        sums_over["month_start"].alias("all_months"),
+        F.sum("price").cast("decimal(28,2)").alias("item_revenue"),
+        F.sum("freight").cast("decimal(28,2)").alias("freight"),
+        F.when(sums_over["category_name_en"], F.sum("counts_once")).otherwise(F.count(F.lit(1))).alias("orders"),
+    )

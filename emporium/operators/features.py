@@ -1,18 +1,17 @@
 """Feature tables for the delivery-lateness and review-score models.
 
 All features are per-order aggregates built with group-bys on ``order_id`` (partial aggregation,
-one shuffle each). Seller history is taken from month-level rollups: each seller's orders are
-first summed per purchase month, and the running totals are taken over those monthly rows, so
-even a seller holding a large share of all lines contributes one row per month to its window.
+one shuffle each). Seller history is the seller's record as of each purchase.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.functions.exprs import calendar_day_diff, month_start, share
+from emporium.functions.exprs import calendar_day_diff, share
 from emporium.operators.rollups import distinct_orders, payments_by_order
+from emporium.operators.timelines import seller_record_at_purchase
 
 
 def holdout_flag(key: str, test_share_pct: int = 20) -> F.Column:
@@ -111,50 +110,13 @@ def late_delivery_features(
     )
 
 
-def seller_history(stg_items: DataFrame, fct: DataFrame) -> DataFrame:
-    """Per (seller, month): the seller's review and lateness record over earlier months only."""
-    monthly = (
-        stg_items.select("order_id", "seller_id")
-        .distinct()
-        .join(
-            fct.select(
-                "order_id",
-                month_start("purchased_at").alias("month_start"),
-                "review_score",
-                F.col("is_late_delivery").cast("int").alias("late"),
-            ),
-            "order_id",
-            "inner",
-        )
-        .groupBy("seller_id", "month_start")
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.sum("late").alias("late_orders"),
-            F.sum("review_score").alias("score_sum"),
-            F.count("review_score").alias("scored"),
-        )
-    )
-    earlier = (
-        Window.partitionBy("seller_id")
-        .orderBy("month_start")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return monthly.select(
-        "seller_id",
-        "month_start",
-        F.coalesce(F.sum("orders").over(earlier), F.lit(0)).cast("double").alias("prior_orders"),
-        share(F.sum("late_orders").over(earlier), F.sum("orders").over(earlier)).alias(
-            "prior_late_rate"
-        ),
-        share(F.sum("score_sum").over(earlier), F.sum("scored").over(earlier)).alias("prior_score"),
-    )
-
+def review_score_features(stg_items: DataFrame, fct: DataFrame, stg_reviews: DataFrame) -> DataFrame:
+    """Delivery, freight and seller-history features of every scored order, label ``score``.
 
-def review_score_features(stg_items: DataFrame, fct: DataFrame) -> DataFrame:
-    """Delivery, freight and seller-history features of every scored order, label ``score``."""
+    A seller's history is what was known when the order was placed, so later reviews can't change it.
+    """
     scored = fct.where(F.col("review_score").isNotNull()).select(
         "order_id",
-        month_start("purchased_at").alias("month_start"),
         F.col("review_score").alias("score"),
         F.coalesce(F.col("delivery_days").cast("double"), F.lit(-1.0)).alias("delivery_days"),
         F.col("delivery_days").isNotNull().cast("double").alias("was_delivered"),
@@ -165,22 +127,17 @@ def review_score_features(stg_items: DataFrame, fct: DataFrame) -> DataFrame:
         ).alias("days_past_estimate"),
         F.coalesce(F.col("total_freight").cast("double"), F.lit(0.0)).alias("freight_total"),
     )
-    history = seller_history(stg_items, fct)
     per_order_history = (
-        stg_items.select("order_id", "seller_id")
-        .distinct()
-        .join(scored.select("order_id", "month_start"), "order_id", "inner")
-        .join(history, ["seller_id", "month_start"], "left")
+        seller_record_at_purchase(stg_items, fct, stg_reviews)
         .groupBy("order_id")
         .agg(
-            F.max("prior_orders").alias("seller_prior_orders"),
-            F.avg("prior_late_rate").alias("seller_prior_late_rate"),
-            F.avg("prior_score").alias("seller_prior_score"),
+            F.max("earlier_orders").cast("double").alias("seller_prior_orders"),
+            F.avg("late_share").alias("seller_prior_late_rate"),
+            F.avg("avg_review_score").alias("seller_prior_score"),
         )
     )
     return (
         scored.join(per_order_history, "order_id", "left")
         .withColumn("seller_has_history", F.col("seller_prior_score").isNotNull().cast("double"))
         .fillna(0.0, subset=["seller_prior_orders", "seller_prior_late_rate", "seller_prior_score"])
-        .drop("month_start")
     )

@@ -337,3 +337,32 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def column_fill(model: DataFrame, name: str, kind: str, description: str) -> DataFrame:
+    """One row per column of ``model``: its place, type, description and number of filled rows.
+
+    All columns are counted in one pass; empty text counts as filled.
+    """
+    facts = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.lit(field.metadata.get("comment", "")).alias("column_description"),
+            F.count(F.col(f"`{field.name}`")).alias("filled_rows"),
+        )
+        for position, field in enumerate(model.schema.fields, 1)
+    ]
+    counted = model.agg(F.count(F.lit(1)).alias("row_count"), F.array(*facts).alias("facts"))
+    return counted.select("row_count", F.inline("facts")).select(
+        F.lit(name).alias("model"),
+        F.lit(kind).alias("kind"),
+        F.lit(description).alias("model_description"),
+        "column_name",
+        "position",
+        "data_type",
+        "column_description",
+        "row_count",
+        "filled_rows",
+    )

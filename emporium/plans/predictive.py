@@ -159,6 +159,6 @@ def review_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the review-score model and report held-out RMSE against predicting the mean."""
     ensure_checkpoint_dir(spark)
     m = WarehouseModels(spark, data_dir)
-    features = review_score_features(m.items, m.fct_orders).checkpoint()
+    features = review_score_features(m.items, m.fct_orders, m.reviews).checkpoint()
     fitted, _, metrics = train_review_score_model(features)
     return _metrics(spark, "review_score", metrics, _save(fitted, spark, "review_score_model"))

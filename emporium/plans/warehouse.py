@@ -8,12 +8,13 @@ read its buckets instead of shuffling it again. Intermediate models are never st
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import marts, quality, staging
 from emporium.plans.core import STG_ORDERS_SQL
-from emporium.schemas import MART_COLUMN_COMMENTS, RAW_TABLES
+from emporium.schemas import MART_COLUMN_COMMENTS, MODEL_COMMENTS, RAW_TABLES, STAGED_COLUMN_COMMENTS
 from emporium.sources import store
 from emporium.sources.raw import read_raw_tables, table_path
 
@@ -33,9 +34,10 @@ PUBLISH_VIEW_SQL = STG_ORDERS_SQL
 
 
 def publish_staged_views(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Register the seven staged models as views named after them; nothing is stored."""
+    """Register the seven staged models as views with column descriptions; nothing is stored."""
     return {
-        name: store.publish_view(df, name) for name, df in staging.stage_all(raw).items()
+        name: store.publish_view(store.with_comments(df, STAGED_COLUMN_COMMENTS[name]), name)
+        for name, df in staging.stage_all(raw).items()
     }
 
 
@@ -55,6 +57,7 @@ def build_warehouse(
         MART_COLUMN_COMMENTS["fct_orders"],
         database,
         bucket_by="order_id",
+        description=MODEL_COMMENTS["fct_orders"],
     )
     built = {
         "fct_daily_revenue": marts.fct_daily_revenue(fct),
@@ -75,6 +78,7 @@ def build_warehouse(
                 name,
                 MART_COLUMN_COMMENTS[name],
                 database,
+                description=MODEL_COMMENTS[name],
             )
             for name, df in built.items()
         }
@@ -89,6 +93,16 @@ def mart_row_counts(spark: SparkSession, database: str = DATABASE) -> DataFrame:
     )
 
 
+def describe_models(models: dict[str, DataFrame], kinds: dict[str, str]) -> DataFrame:
+    """One row per model and column: type, meaning, and how many of the model's rows fill it.
+
+    Types and column descriptions come from the models themselves, so the dictionary says what users
+    of a view or table see. Each model is read once.
+    """
+    parts = [quality.column_fill(df, name, kinds[name], MODEL_COMMENTS[name]) for name, df in models.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def run_checks(
     spark: SparkSession, raw: dict[str, DataFrame], stored_marts: dict[str, DataFrame]
 ) -> DataFrame:
@@ -145,3 +159,14 @@ def warehouse_refresh_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = build_warehouse(spark, raw, DATABASE)
     report = run_checks(spark, raw, stored)
     return store.publish_table(report, "dq_suite_report", None, DATABASE)
+
+
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the staged views and stored marts: type, meaning and how full it is.
+
+    The warehouse is built first, which attaches the descriptions to its views and tables.
+    """
+    marts_stored = build_warehouse(spark, read_raw_tables(spark, data_dir), DATABASE)
+    views = {name: spark.table(name) for name in staging.STAGING_MODELS}
+    kinds = {**dict.fromkeys(views, "view"), **dict.fromkeys(MARTS, "table")}
+    return describe_models({**views, **{name: marts_stored[name] for name in MARTS}}, kinds)

@@ -81,9 +81,17 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("product_category_name", T.StringType()),
         ("product_category_name_english", T.StringType()),
     ),
+    "geolocation": _schema(
+        ("geolocation_zip_code_prefix", T.StringType()),
+        ("geolocation_lat", T.DoubleType()),
+        ("geolocation_lng", T.DoubleType()),
+        ("geolocation_city", T.StringType()),
+        ("geolocation_state", T.StringType()),
+    ),
 }
 
-RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
+# The exports that the warehouse loads; measured points of postal prefixes are read where they lie.
+RAW_TABLES: tuple[str, ...] = tuple(name for name in RAW_SCHEMAS if name != "geolocation")
 
 # The eight order statuses the marketplace uses; anything else is reported by the status check.
 ORDER_STATUSES: tuple[str, ...] = (
@@ -97,6 +105,85 @@ ORDER_STATUSES: tuple[str, ...] = (
     "created",
 )
 
+# What one row of each staged view and mart is.
+MODEL_COMMENTS: dict[str, str] = {
+    "stg_orders": "One row of the order export; a repeated export row stays repeated.",
+    "stg_customers": "One customer record, issued anew for every order.",
+    "stg_order_items": "One line of an order: a single unit of a product from one seller.",
+    "stg_order_payments": "One payment towards an order; a repeated export row stays repeated.",
+    "stg_order_reviews": "One review of an order, as written by the customer.",
+    "stg_products": "One product of the catalogue.",
+    "stg_sellers": "One seller on the marketplace.",
+    "fct_orders": "One order with its payments, freight, review and delivery.",
+    "fct_daily_revenue": "One purchase date with delivered orders.",
+    "dim_customers": "One person, with all orders placed under any of their customer records.",
+    "dim_products": "One product of the catalogue, with its sales and reviews.",
+    "dim_sellers": "One seller, with the delivered orders they took part in.",
+}
+
+# Column descriptions attached to the staged views.
+STAGED_COLUMN_COMMENTS: dict[str, dict[str, str]] = {
+    "stg_orders": {
+        "order_id": "Order identifier.",
+        "customer_id": "Customer record issued for this order.",
+        "order_status": "Stage the order has reached, case and spaces as exported.",
+        "purchased_at": "Local time the order was placed.",
+        "approved_at": "Local time the payment was approved.",
+        "delivered_to_carrier_at": "Local time the seller handed the parcel to the carrier.",
+        "delivered_to_customer_at": "Local time the customer received the order.",
+        "estimated_delivery_at": "Delivery date promised at purchase, at midnight.",
+    },
+    "stg_customers": {
+        "customer_id": "Customer record; orders point to it.",
+        "customer_unique_id": "The person behind the record, the same across their orders.",
+        "city": "City of the delivery address, spelled as entered.",
+        "state": "State of the delivery address, two letters.",
+        "zip_code_prefix": "First five digits of the postal code, leading zeros kept.",
+    },
+    "stg_order_items": {
+        "order_id": "Order that the line belongs to.",
+        "order_item_id": "Number of the line within its order, from 1.",
+        "product_id": "Product sold.",
+        "seller_id": "Seller who ships it.",
+        "shipping_limit_at": "Latest time for the seller to hand the parcel to the carrier.",
+        "price": "Price of the line, without freight.",
+        "freight_value": "Freight charged for the line.",
+    },
+    "stg_order_payments": {
+        "order_id": "Order that is paid.",
+        "payment_sequential": "Number of the payment within its order, from 1.",
+        "payment_type": "Means of payment, such as credit_card, boleto or voucher.",
+        "installments": "Installments the customer chose to pay in.",
+        "payment_value": "Amount paid.",
+    },
+    "stg_order_reviews": {
+        "review_id": "Review identifier; several rows may share it.",
+        "order_id": "Order that is reviewed.",
+        "review_score": "Satisfaction from 1 (worst) to 5 (best).",
+        "review_comment_title": "Title of the comment, as written.",
+        "review_comment_message": "Text of the comment, as written.",
+        "review_created_at": "Day the customer was asked for the review.",
+        "review_answered_at": "Local time the customer sent the review.",
+    },
+    "stg_products": {
+        "product_id": "Product identifier.",
+        "category_name_pt": "Category in the source language.",
+        "name_length": "Characters in the product name.",
+        "description_length": "Characters in the product description.",
+        "photos_qty": "Number of product photos.",
+        "weight_g": "Weight in grams.",
+        "length_cm": "Length in centimetres.",
+        "height_cm": "Height in centimetres.",
+        "width_cm": "Width in centimetres.",
+    },
+    "stg_sellers": {
+        "seller_id": "Seller identifier.",
+        "city": "City the seller ships from, spelled as entered.",
+        "state": "State the seller ships from, two letters.",
+        "zip_code_prefix": "First five digits of the postal code, leading zeros kept.",
+    },
+}
+
 # Column descriptions attached to stored marts (StructField metadata "comment").
 MART_COLUMN_COMMENTS: dict[str, dict[str, str]] = {
     "fct_orders": {

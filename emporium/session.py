@@ -45,6 +45,11 @@ def run_path(spark: SparkSession, name: str) -> str:
     return state_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def warehouse_database(spark: SparkSession, database: str = "emporium") -> str:
     """Create (once) a database whose tables are stored under the shared folder."""
     location = state_path(spark, "warehouse", f"{database}.db")

@@ -58,9 +58,45 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+# Columns of single-file exports as last found, with the file's modification time and size.
+_FOUND_COLUMNS: dict[str, tuple[tuple[int, int], T.StructType]] = {}
+
+
+def open_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet dataset with the columns it carries.
+
+    Finding them out takes a Spark job, so for a single file they are remembered until it changes.
+    """
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place)
+    if not status.isFile():
+        return spark.read.parquet(path)
+    version = (status.getModificationTime(), status.getLen())
+    if _FOUND_COLUMNS.get(path, (None,))[0] != version:
+        _FOUND_COLUMNS[path] = (version, spark.read.parquet(path).schema)
+    return spark.read.schema(_FOUND_COLUMNS[path][1]).parquet(path)
+
+
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One raw export as a DataFrame with its declared columns and types."""
-    return bind_by_name(spark.read.parquet(table_path(data_dir, table)), RAW_SCHEMAS[table])
+    return bind_by_name(open_parquet(spark, table_path(data_dir, table)), RAW_SCHEMAS[table])
+
+
+def export_files(spark: SparkSession, *sources: str) -> DataFrame:
+    """``path``, ``modified_at`` and ``size`` of every file in the given files, folders or patterns.
+
+    Only the listing is read, not the files.
+    """
+    return spark.read.format("binaryFile").load(list(sources)).select(
+        "path", F.col("modificationTime").alias("modified_at"), F.col("length").alias("size")
+    )
+
+
+def export_version(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
+    """A name for the present contents of some exports; delivering any of them anew changes it."""
+    files = export_files(spark, *[table_path(data_dir, t) for t in tables])
+    found = files.agg(F.bit_xor(F.xxhash64("path", "modified_at", "size")), F.count(F.lit(1))).first()
+    return f"{found[0] & (1 << 64) - 1:016x}_{found[1]}"
 
 
 class RawTables(Mapping):

@@ -138,6 +138,27 @@ def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
     return df.select(*cols)
 
 
+# Stored input that one bucket of a table is made from, in bytes, and the most buckets Spark allows.
+BUCKET_BYTES = 256 << 20
+MOST_BUCKETS = 100_000
+
+
+def scanned_bytes(df: DataFrame) -> int:
+    """Stored size of the files behind ``df``, as Spark's file listing measured it."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+
+
+def buckets_for(df: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> int:
+    """Buckets that keep each one's share of the input near ``bucket_bytes``.
+
+    A multiple of the shuffle partitions, so that a join can match the buckets to a shuffled side.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    times = max(1, -(-scanned_bytes(df) // (bucket_bytes * partitions)))
+    return max(partitions, min(times * partitions, MOST_BUCKETS // partitions * partitions))
+
+
 def store_table(
     df: DataFrame,
     name: str,
@@ -155,7 +176,8 @@ def store_table(
 
     With ``bucket_by``, rows are hash-partitioned into ``buckets`` files by that key first
     (one file per bucket), so later joins and aggregations on the key read the stored table
-    without shuffling it. Returns the stored table read back by name.
+    without shuffling it. By default ``buckets_for`` decides how many. Returns the stored table
+    read back by name.
     """
     spark = df.sparkSession
     warehouse_database(spark, database)
@@ -165,7 +187,7 @@ def store_table(
     qualified = f"`{database}`.`{name}`"
     writer_df = df
     if bucket_by:
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = buckets or buckets_for(df)
         writer_df = df.repartition(buckets, bucket_by)
     elif partition_by:
         writer_df = spread_by(df, partition_by)
@@ -215,12 +237,18 @@ def register_folder(
     spark: SparkSession, folder: str, name: str, database: str = "emporium", fmt: str = "parquet"
 ) -> DataFrame:
     """Point ``database.name`` at an existing folder written by this library (for example a
-    streaming sink); the table's earlier folder, if any, is left in place."""
+    streaming sink); the table's earlier folder, if any, is left in place.
+
+    A table with the same columns moves to the folder in one catalog change."""
     warehouse_database(spark, database)
     _check_replaceable(spark, name, database)
     qualified = f"`{database}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION '{folder}'")
+    columns = spark.read.format(fmt).load(folder).schema.simpleString()
+    if table_exists(spark, name, database) and spark.table(qualified).schema.simpleString() == columns:
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{folder}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION '{folder}'")
     return read_stored(spark, name, database)
 
 
@@ -249,11 +277,19 @@ def publish_table(
     database: str = "emporium",
     bucket_by: str | None = None,
     buckets: int | None = None,
+    description: str | None = None,
 ) -> DataFrame:
-    """Store ``df`` as ``database.name`` with column descriptions, replacing earlier contents."""
+    """Store ``df`` as ``database.name``, replacing earlier contents.
+
+    ``comments`` describes columns, ``description`` what one row of the table is.
+    """
     if comments:
         df = with_comments(df, comments)
-    return store_table(df, name, database, bucket_by, buckets)
+    stored = store_table(df, name, database, bucket_by, buckets)
+    if description:
+        quoted = description.replace("\\", "\\\\").replace("'", "\\'")
+        df.sparkSession.sql(f"COMMENT ON TABLE `{database}`.`{name}` IS '{quoted}'")
+    return stored
 
 
 def table_exists(spark: SparkSession, name: str, database: str = "emporium") -> bool:

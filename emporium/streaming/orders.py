@@ -4,7 +4,8 @@ and hourly order counts that discard rows arriving too late.
 Orders arrive as Parquet files in a folder; the stream reads new files as they land (in
 arrival order) and keeps its progress under the shared folder, in a place of its own for each
 source. A later run over the same source goes on where the last one stopped, so a restart neither
-loses nor double-counts rows.
+loses nor double-counts rows. If a file that was read before has since been replaced or removed, the
+run starts over, so that the results are those of the files as they are now.
 
 Deduplicating the order stream keeps one state entry per order id in the state store (no
 watermark: a copy may arrive any time later and must still be recognised). The state is spread
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from emporium.functions.exprs import instant_as_wall_clock, wall_clock_as_instant
 from emporium.operators import marts, rollups, staging
 from emporium.schemas import RAW_SCHEMAS
-from emporium.sources.raw import read_raw_tables
-from emporium.session import state_path
+from emporium.session import path_exists, state_path
+from emporium.sources.raw import export_files, read_raw_tables
 from emporium.sources.store import register_folder, store_table
 
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -54,8 +55,26 @@ def order_export(data_dir: str) -> str:
 
 
 def progress_path(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Where a job keeps its progress and results over one source."""
-    return state_path(spark, "streams", job, hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16])
+    """Where a job keeps its progress and results over the order export in ``data_dir``.
+
+    A stream knows files by their path and never reads one twice. So the files that a job has met are
+    noted with their time and size; if one differs now or is gone, the job gets a fresh folder. Files
+    that arrive during a run are noted by the next one.
+    """
+    home = state_path(spark, "streams", job, hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16])
+    present = export_files(spark, order_export(data_dir))
+    edition = 0
+    if path_exists(spark, f"{home}/files"):
+        noted = spark.read.parquet(f"{home}/files")
+        edition = noted.agg(F.max("edition")).first()[0]
+        noted = noted.where(F.col("edition") == edition).drop("edition", "noted")
+        if noted.exceptAll(present).isEmpty():
+            present = present.join(noted, "path", "left_anti")
+        else:
+            edition += 1
+    if not present.isEmpty():
+        present.write.parquet(f"{home}/files/edition={edition}/noted={time.time_ns()}")
+    return f"{home}/edition-{edition}"
 
 
 def distinct_order_stream(orders: DataFrame) -> DataFrame:

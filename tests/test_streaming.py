@@ -94,6 +94,21 @@ def test_jobs_read_folders_and_go_on_where_they_stopped(spark, duck_cache, odd_d
     assert_matches_sql(daily, duck_cache(odd_dir), "SELECT * FROM fct_daily_revenue", "daily")
 
 
+def test_an_export_replaced_in_place_is_read_anew(spark, duck_cache, mid_dir, odd_dir):
+    data_dir = tempfile.mkdtemp(prefix="emporium-replaced-")
+    for table in ("order_payments", "order_items", "order_reviews"):
+        os.symlink(os.path.join(mid_dir, f"{table}.parquet"), os.path.join(data_dir, f"{table}.parquet"))
+    export = os.path.join(data_dir, "shop_orders.parquet")
+    orders = pq.read_table(os.path.join(mid_dir, "shop_orders.parquet"))
+    for rows in (250, orders.num_rows):
+        pq.write_table(orders.slice(0, rows), export)
+        landed, daily = so.streaming_order_dedup(spark, data_dir), so.streaming_daily_revenue(spark, data_dir)
+        assert landed.count() == len(set(orders["order_id"][:rows].to_pylist()))
+    assert_matches_sql(landed, duck_cache(mid_dir), DISTINCT_ORDERS_SQL, "landed")
+    assert_matches_sql(daily, duck_cache(mid_dir), "SELECT * FROM fct_daily_revenue", "daily")
+    assert so.streaming_order_dedup(spark, data_dir).count() == landed.count()
+
+
 def test_hourly_counts_discard_late_rows(spark):
     folder = tempfile.mkdtemp(prefix="emporium-late-")
     schema = pa.schema(

@@ -7,9 +7,12 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_matches_sql, assert_same_rows, spark_rows
+from emporium.operators import staging
 from emporium.plans import core, quality, warehouse
 from emporium.sources import store
 
@@ -266,3 +269,44 @@ def test_a_stop_while_replacing_a_table_keeps_its_rows(spark, monkeypatch):
     monkeypatch.undo()
     assert store.read_stored(spark, "swapped").count() == 3
     assert store.store_table(spark.range(5), "swapped").count() == 5
+
+
+def test_more_data_gets_more_buckets(spark, small_dir, mid_dir):
+    few, many = (
+        store.buckets_for(core.fct_orders(spark, d), bucket_bytes=10_000) for d in (small_dir, mid_dir)
+    )
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert many > few >= partitions and many % partitions == few % partitions == 0
+    assert store.buckets_for(core.fct_orders(spark, mid_dir)) == partitions
+
+
+def test_a_changed_export_is_opened_with_its_new_columns(spark):
+    from emporium.sources.raw import read_raw
+
+    folder = tempfile.mkdtemp(prefix="emporium-raw-")
+    path = f"{folder}/category_translation.parquet"
+    pq.write_table(pa.table({"product_category_name": ["a"], "product_category_name_english": ["b"]}), path)
+    assert read_raw(spark, folder, "category_translation").first() == ("a", "b")
+    pq.write_table(pa.table({"product_category_name_english": ["d"], "x": [1], "product_category_name": ["c"]}), path)
+    assert read_raw(spark, folder, "category_translation").first() == ("c", "d")
+    pq.write_table(pa.table({"product_category_name": ["a"]}), path)
+    with pytest.raises(ValueError, match="missing columns"):
+        read_raw(spark, folder, "category_translation")
+
+
+def test_data_dictionary(spark, duck_cache, odd_dir):
+    rows = warehouse.data_dictionary(spark, odd_dir).collect()
+    con = duck_cache(odd_dir)
+    models = list(dict.fromkeys(r.model for r in rows))
+    assert models == [*staging.STAGING_MODELS, *warehouse.MARTS]
+    for model in models:
+        own = [r for r in rows if r.model == model]
+        columns = [c[0] for c in con.execute(f"DESCRIBE {model}").fetchall()]
+        assert [(r.column_name, r.position) for r in own] == [(c, k) for k, c in enumerate(columns, 1)]
+        counts = con.execute(f"SELECT count(*), {', '.join(f'count({c})' for c in columns)} FROM {model}").fetchone()
+        assert {r.row_count for r in own} == {counts[0]} and [r.filled_rows for r in own] == list(counts[1:])
+        assert all(r.column_description.strip() and r.model_description.strip() for r in own)
+        assert {r.kind for r in own} == {"view" if model.startswith("stg_") else "table"}
+    assert {r.column_name: r.data_type for r in rows if r.model == "fct_orders"}["total_amount"] == "decimal(28,2)"
+    assert spark.catalog.getTable("emporium.dim_sellers").description
+    assert all(f.metadata["comment"] for f in spark.table("stg_sellers").schema.fields)
