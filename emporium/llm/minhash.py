@@ -8,13 +8,16 @@ The values stand in 12 chunks of four. If at most 23 differ, some chunk has one
 (pigeonhole), so each chunk is posted four times, with a different value left out. Every pair within the
 distance meets in a posting list, and links are confirmed on the full sets of shingles.
 
-Equal sets are one entry from the start. In a posting list each entry is first compared with one other,
-a different one in every list. This joins a large group of copies without listing its pairs; after that only entries of
-different groups are compared, and only with sets of about their size.
+Equal sets are one entry from the start. To join a large group of copies without listing its pairs, the
+entries of a posting list are first compared with one of them, a different one in every list. In lists
+that still hold several groups, entries outside the largest then meet a few members of it. What is left
+outside is compared with entries of other groups that share one of its rarest shingles, as similar sets
+must. So neither copies nor a common passage in otherwise different documents make it look at all pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -34,6 +37,8 @@ SHIFTS = [k * (VALUE_BITS + 1) for k in range(LANES)]
 MOST_DIFFERENT = 2 * CHUNKS - 1
 #: Odd factors that put 64-bit hashes in as many different orders.
 ORDERS = np.random.default_rng(48).integers(1 << 62, size=CHUNKS * LANES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Members of a list's largest group that the entries outside it meet.
+MEMBERS_MET = 8
 #: Shingles whose order is looked at together, to keep the table small.
 SHINGLES_TOGETHER = 2048
 #: Hashes of words that a task remembers.
@@ -139,16 +144,13 @@ def differing(a: Column, b: Column) -> Column:
     """In how many values two signatures differ."""
     ones = sum(((1 << VALUE_BITS) - 1) << shift for shift in SHIFTS)
     spare = sum((1 << VALUE_BITS) << shift for shift in SHIFTS)
-    total = F.lit(0)
-    for chunk in range(CHUNKS):
-        x = F.get(a, F.lit(chunk)).bitwiseXOR(F.get(b, F.lit(chunk)))
-        # Adding ones to a value carries into its spare bit unless the value is zero.
-        total = total + F.bit_count((x + F.lit(ones)).bitwiseAND(F.lit(spare)))
-    return total
+    changed = [F.get(a, F.lit(chunk)).bitwiseXOR(F.get(b, F.lit(chunk))) for chunk in range(CHUNKS)]
+    # Adding ones to a value carries into its spare bit unless the value is zero.
+    return sum(F.bit_count((x + F.lit(ones)).bitwiseAND(F.lit(spare))) for x in changed)
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two entries are close by their signatures and sizes."""
+    """Whether two entries are close by their sizes and signatures."""
     n_a, n_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     by_size = F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent
     return by_size & (differing(F.col(f"{a}.signature"), F.col(f"{b}.signature")) <= MOST_DIFFERENT)
@@ -162,40 +164,67 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(pairs.join(of_a, "a").join(of_b, "b").where(100 * shared >= percent * either).select("a", "b"))
 
 
-def links(entries: DataFrame, fetch, percent: int) -> DataFrame:
+def unordered(a: str, b: str) -> list[Column]:
+    return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
+
+
+def mixed_lists(met: DataFrame, found: DataFrame) -> DataFrame:
+    """Posting lists that hold several groups, with each entry's ``root`` and that of the ``largest`` group."""
+    roots = connected_components(found)
+    grouped = met.join(roots, F.col("entry") == F.col("node"), "left").select(*met.columns, F.coalesce("root", "entry").alias("root"))
+    sizes = grouped.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
+    lists = sizes.groupBy("key").agg(F.count(F.lit(1)).alias("groups"), F.max_by("root", F.struct("n", "root")).alias("largest"))
+    return stored(grouped.join(lists.where("groups > 1").select("key", "largest"), "key"))
+
+
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``entry``, ``key`` and ``place``: the rarest shingles of each set, one of which any similar set must share.
+
+    These are so many that the others are fewer than two similar sets have in common.
+    """
+    each = sets.select("entry", F.explode("shingles").alias("key"))
+    counts = each.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    ranked = each.join(counts, "key").groupBy("entry").agg(F.sort_array(F.collect_set(F.struct("n", "key"))).alias("ranked"))
+    n = F.size("ranked")
+    rarest = F.slice("ranked", 1, n - F.ceil(n * percent / 100 - 1e-9).cast("int") + 1)
+    return ranked.select("entry", F.posexplode(rarest).alias("place", "rare")).select("entry", "place", "rare.key")
+
+
+def links(entries: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links ``a``, ``b`` between entries that connect all that are similar.
 
     ``entries`` are distinct sets with ``entry``, ``n_shingles`` and ``signature``; ``fetch`` returns the
-    ``shingles`` of those in a table of pairs.
+    ``shingles`` of those in a table.
     """
     keyed = entries.select("entry", F.explode(posting_keys(F.col("signature"))).alias("key"))
     one = F.min(F.struct(F.xxhash64("entry", "key"), "entry")).alias("one")
     lists = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), one).where("n > 1")
     met = stored(keyed.join(lists.select("key", F.col("one.entry").alias("other")), "key"))
     facts = stored(entries.join(met.select("entry").distinct(), "entry", "left_semi"))
-    a, b = facts.alias("x"), facts.alias("y")
 
-    first = met.where("entry != other").select(F.greatest("entry", "other").alias("a"), F.least("entry", "other").alias("b")).distinct()
-    first = first.join(a, F.col("a") == F.col("x.entry")).join(b, F.col("b") == F.col("y.entry"))
-    first = stored(first.where(may_link("x", "y", percent)).select("a", "b"))
-    found = confirmed(first, fetch(first), percent)
+    def near(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.join(facts.alias("x"), F.col("a") == F.col("x.entry")).join(facts.alias("y"), F.col("b") == F.col("y.entry"))
+        return stored(pairs.where(may_link("x", "y", percent)).select("a", "b"))
 
-    roots = connected_components(found)
-    grouped = met.select("key", "entry").join(roots, F.col("entry") == F.col("node"), "left")
-    grouped = grouped.select("key", "entry", F.coalesce("root", "entry").alias("root"))
-    sizes = grouped.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
-    mixed_lists = sizes.groupBy("key").agg(F.count(F.lit(1)).alias("groups"), F.max_by("root", F.struct("n", "root")).alias("largest"))
-    still_open = grouped.join(mixed_lists.where("groups > 1").select("key", "largest"), "key").join(facts, "entry")
-    # Sets of similar size fall into the same band or the next one.
-    band = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(100 / percent)) + 1e-9)
-    still_open = stored(still_open.withColumn("band", band))
-    outside = still_open.where("root != largest").withColumn("band", F.explode(F.array(*[F.col("band") + d for d in (-1, 0, 1)])))
-    x, y = outside.alias("x"), still_open.alias("y")
-    same_list = (F.col("x.key") == F.col("y.key")) & (F.col("x.band") == F.col("y.band"))
-    second = x.join(y, same_list & (F.col("x.root") != F.col("y.root")) & may_link("x", "y", percent))
-    second = second.select(F.greatest("x.entry", "y.entry").alias("a"), F.least("x.entry", "y.entry").alias("b")).distinct()
-    second = stored(second.join(first, ["a", "b"], "left_anti"))
-    return found.union(confirmed(second, fetch(second), percent))
+    seen = near(met.where("entry != other").select(*unordered("entry", "other")).distinct())
+    found = confirmed(seen, fetch(seen.select(F.explode(F.array("a", "b")).alias("entry"))), percent)
+
+    met = mixed_lists(met.select("key", "entry"), found)
+    sets = fetch(met)
+    drawn = F.xxhash64("entry", "key")
+    members = met.where("root = largest").groupBy("key", F.pmod(drawn, F.lit(MEMBERS_MET))).agg(F.min_by("entry", drawn).alias("member"))
+    pairs = met.where("root != largest").join(members.select("key", "member"), "key").select(*unordered("entry", "member"))
+    found = found.union(confirmed(near(pairs.distinct().join(seen, ["a", "b"], "left_anti")), sets, percent))
+
+    left = mixed_lists(rarest_shingles(sets, percent), found).join(facts, "entry")
+    # Of two entries outside the largest group, the later one looks for the other.
+    is_new = (F.col("x.root") != F.col("y.root")) & ((F.col("y.root") == F.col("y.largest")) | (F.col("x.entry") > F.col("y.entry")))
+    # If this is the first shingle that they share, they have no more in common than what follows it.
+    room = F.least(F.col("x.n_shingles") - F.col("x.place"), F.col("y.n_shingles") - F.col("y.place"))
+    enough = room * (100 + percent) >= (F.col("x.n_shingles") + F.col("y.n_shingles")) * percent
+    outside = left.where("root != largest").alias("x")
+    pairs = outside.join(left.alias("y"), (F.col("x.key") == F.col("y.key")) & is_new & enough & may_link("x", "y", percent))
+    return found.union(confirmed(stored(pairs.select(*unordered("x.entry", "y.entry")).distinct()), sets, percent))
 
 
 def near_duplicate_classes(
@@ -219,10 +248,9 @@ def near_duplicate_classes(
         )
     )
 
-    def fetch(pairs: DataFrame) -> DataFrame:
-        """Entries in the pairs with their shingles, from the text of one document each."""
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("entry")).distinct()
-        wanted = entries.join(wanted, "entry", "left_semi").select("entry", "first_id")
+    def fetch(wanted: DataFrame) -> DataFrame:
+        """The entries in a table with their shingles, from the text of one document each."""
+        wanted = entries.join(wanted.select("entry").distinct(), "entry", "left_semi").select("entry", "first_id")
         texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")))
         sets = texts.select("entry", shingles_column(F.col("text"), shingle_words).alias("of_text"))
         # Several texts can share an id.
