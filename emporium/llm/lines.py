@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from emporium.llm.texts import documents, stored
 
 #: The table of word counts that decides rarity has 2 ** SLOT_BITS slots; words in one share its count.
-SLOT_BITS = 17
+SLOT_BITS = 15
 #: Sets of at least this many words are compared by 128 parity bits, shorter ones by 64.
 LONG_SET = 60
 #: Words of the table of bits that tells which sets are in a pair.
@@ -106,11 +106,10 @@ def bit_table(entries: DataFrame) -> Column:
     """Array of 64-bit words with a bit for each entry, of fixed size however many there are."""
     place, _ = entry_bit(F.col("entry"))
     bit = F.expr("shiftleft(1L, cast(entry & 63 as int))")
-    words = entries.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits"))
-    held = ["0"] * TABLE_WORDS
-    for row in words.collect():
-        held[row.place] = str(row.bits)
-    return F.split(F.lit(",".join(held)), ",").cast("array<long>")
+    words = entries.groupBy(place.cast("long").alias("id")).agg(F.bit_or(bit).alias("bits"))
+    every = entries.sparkSession.range(TABLE_WORDS).join(words, "id", "left").select("id", F.coalesce("bits", F.lit(0)).alias("bits"))
+    in_order = F.sort_array(F.collect_list(F.struct("id", "bits")))
+    return every.agg(F.transform(in_order, lambda word: word["bits"])).scalar()
 
 
 def entry_bit(entry: Column) -> tuple[Column, Column]:
@@ -173,9 +172,10 @@ def leader_keys(threshold: float) -> Column:
 
     Two words each, the lowest or highest by hash: similar sets mostly share them whatever words
     differ, and other sets hardly ever do, however common the words are. A set that only an equal
-    one can match has all its words as its key; other sets of one word have none.
+    one can match has all its words as its key; other sets of one word have none. ``by_hash`` holds the
+    words in ascending order.
     """
-    by_hash = F.sort_array("words")
+    by_hash = F.col("by_hash")
     pairs = [(1, 2), (-2, -1), (1, -1), (2, -2)]
     keys = [F.xxhash64(F.try_element_at(by_hash, F.lit(i)), F.try_element_at(by_hash, F.lit(j))) for i, j in pairs]
     return F.when(matches_equal_only(threshold), F.array(F.xxhash64(by_hash))).when(F.size("words") > 1, F.array(*keys))
@@ -184,19 +184,24 @@ def leader_keys(threshold: float) -> Column:
 def repeated_entries(sets: DataFrame, threshold: float) -> DataFrame:
     """``entry`` of each set of words that is similar to one with an earlier first line."""
     pair = (F.col("a.entry").alias("entry"), F.col("b.entry").alias("other"))
-    keyed = sets.withColumns({"key": F.explode(leader_keys(threshold)), "shape": F.size("words").cast("long")}).drop("words")
+    keyed = sets.withColumn("by_hash", F.sort_array("words"))
+    keyed = keyed.withColumns({"key": F.explode(leader_keys(threshold)), "shape": F.size("words").cast("long")}).drop("words", "by_hash")
     leaders = keyed.groupBy("key").agg(F.min(F.struct("first", "entry", "shape", "bits", "upper")).alias("leader"))
     met = keyed.drop("first").alias("a").join(leaders.select("key", "leader.*").drop("first").alias("b"), "key")
     met = met.where((F.col("a.entry") != F.col("b.entry")) & may_match(threshold, False))
     known = (F.lit(False).alias("known"), F.lit(False).alias("other_known"))
     settled = similar(met.select(*pair, *known).distinct(), sets, threshold)
     state = settled.withColumn("settled", F.lit(1))
-    marked = prefixes(sets.where(~matches_equal_only(threshold)), threshold).drop("first").join(state, "entry", "left")
+    marked = sets.where(~matches_equal_only(threshold)).withColumn("doc", F.col("first.doc"))
+    marked = prefixes(marked, threshold).drop("first").join(state, "entry", "left")
     # The top bit of ``shape`` marks what is settled; two settled sets needn't be compared.
     mark = F.when(F.col("settled").isNull(), F.lit(0)).otherwise(F.lit(-(1 << 63)))
     posts = post(marked.withColumn("mark", mark).drop("settled")).drop("place")
     posts = posts.withColumn("shape", F.col("shape").bitwiseOR(F.col("mark"))).drop("mark")
-    is_open = F.col("a.shape").bitwiseAND(F.col("b.shape")) >= 0
+    # A pair is of use if its later set has no match yet.
+    a_open, b_open = F.col("a.shape") >= 0, F.col("b.shape") >= 0
+    a_later, b_later = (F.coalesce(F.col(f"{x}.doc") >= F.col(f"{y}.doc"), F.lit(True)) for x, y in ("ab", "ba"))
+    is_open = (a_open & a_later) | (b_open & b_later)
     met = posts.alias("a").join(posts.alias("b"), "word")
     met = met.where((F.col("a.entry") < F.col("b.entry")) & is_open & may_match(threshold, True))
     known = ((F.col("a.shape") < 0).alias("known"), (F.col("b.shape") < 0).alias("other_known"))
