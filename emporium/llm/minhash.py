@@ -10,7 +10,7 @@ distance meets in a posting list, and links are confirmed on the full sets of sh
 
 Equal sets are one entry from the start. To join a large group of copies without listing its pairs, the
 entries of a posting list are first compared with one of them, a different one in every list. In lists
-that still hold several groups, entries outside the largest then meet a few members of it. What is left
+that still hold several groups, entries outside the largest then meet one more member of it. What is left
 outside is compared with entries of other groups that share one of its rarest shingles, as similar sets
 must. So neither copies nor a common passage in otherwise different documents make it look at all pairs.
 """
@@ -37,8 +37,6 @@ SHIFTS = [k * (VALUE_BITS + 1) for k in range(LANES)]
 MOST_DIFFERENT = 2 * CHUNKS - 1
 #: Odd factors that put 64-bit hashes in as many different orders.
 ORDERS = np.random.default_rng(48).integers(1 << 62, size=CHUNKS * LANES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Members of a list's largest group that the entries outside it meet.
-MEMBERS_MET = 8
 #: Shingles whose order is looked at together, to keep the table small.
 SHINGLES_TOGETHER = 2048
 #: Hashes of words that a task remembers.
@@ -211,9 +209,8 @@ def links(entries: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent:
 
     met = mixed_lists(met.select("key", "entry"), found)
     sets = fetch(met)
-    drawn = F.xxhash64("entry", "key")
-    members = met.where("root = largest").groupBy("key", F.pmod(drawn, F.lit(MEMBERS_MET))).agg(F.min_by("entry", drawn).alias("member"))
-    pairs = met.where("root != largest").join(members.select("key", "member"), "key").select(*unordered("entry", "member"))
+    members = met.where("root = largest").groupBy("key").agg(F.max_by("entry", F.xxhash64("entry", "key")).alias("member"))
+    pairs = met.where("root != largest").join(members, "key").select(*unordered("entry", "member"))
     found = found.union(confirmed(near(pairs.distinct().join(seen, ["a", "b"], "left_anti")), sets, percent))
 
     left = mixed_lists(rarest_shingles(sets, percent), found).join(facts, "entry")
