@@ -7,7 +7,6 @@ switch of language, so a borrowed word doesn't break a span but a passage does.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -31,7 +30,6 @@ SCRIPTS = (
 )
 SCRIPT_STARTS = [start for start, _ in SCRIPTS]
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
-NOT_LETTERS = re.compile(r"[\W\d_]+")
 #: Hashed trigrams that the model tells apart, and the cost of a switch in nats.
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
@@ -52,7 +50,7 @@ def vocabulary(texts: list[list[bytes]]) -> tuple[list[str], np.ndarray]:
     """The letters of each distinct word, lower case, and the index of every word of the texts."""
     words = [word for text in texts for word in text]
     index = dict(zip(dict.fromkeys(words), range(len(words)), strict=False))
-    return [NOT_LETTERS.sub("", w.decode().lower()) for w in index], np.array([index[w] for w in words], np.int64)
+    return ["".join(filter(str.isalpha, w.decode().lower())) for w in index], np.array([index[w] for w in words], np.int64)
 
 
 def trigrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:

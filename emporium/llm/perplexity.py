@@ -373,4 +373,5 @@ def score_documents(
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and the verdict of the quality rules for every document."""
-    return score_documents(documents(spark, data_dir), keep=["doc_id"]).select("doc_id", "quality.*")
+    scored = score_documents(documents(spark, data_dir), keep=["doc_id"]).select("doc_id", "quality.*")
+    return scored.select(*[c for c in scored.columns if c != "log_perplexity"], "log_perplexity")

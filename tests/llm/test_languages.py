@@ -48,3 +48,10 @@ def test_learned_languages_and_mixed_texts(spark):
     assert all(found[k].lang == langs[k % 3] and found[k].score > 0.9 for k in range(30))
     assert [s.lang for s in found[30].spans] == ["en", "de"]
     assert abs(found[30].spans[0].words - 40) <= 3 and sum(s.words for s in found[30].spans) == 60
+
+
+def test_numbers_are_no_letters():
+    from emporium.llm.languages import vocabulary
+
+    words, _ = vocabulary([["²½①Ⅷ7_".encode(), "x²É".encode()]])
+    assert words == ["", "xé"]

@@ -63,3 +63,10 @@ def test_rare_ngrams_count_however_large_the_model(spark, monkeypatch):
     whole = scores()
     monkeypatch.setattr(perplexity, "MOST_NGRAMS", 500)
     assert scores() == whole
+
+
+def test_columns_of_the_quality_report(spark, small_dir):
+    from emporium.llm.perplexity import document_quality
+
+    base = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    assert document_quality(spark, small_dir).columns == [*base, "log_perplexity"]
