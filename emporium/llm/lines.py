@@ -147,9 +147,11 @@ def prefixes(sets: DataFrame, threshold: float) -> DataFrame:
 def post(sets: DataFrame) -> DataFrame:
     """A row for each set and each word of its prefix, with what the filters need.
 
-    ``shape`` holds the place of the word and the number of words, to keep the rows small.
+    ``shape`` holds the place of the word and the number of words, to keep the rows small. ``before``
+    is the word in front of it, null for the first one.
     """
     held = sets.select("*", F.posexplode("prefix").alias("place", "word"))
+    held = held.withColumn("before", F.when(F.col("place") > 0, F.get("prefix", F.col("place") - 1)))
     shape = F.shiftleft(F.col("place").cast("long"), 32).bitwiseOR(F.col("n"))
     return held.withColumn("shape", shape).drop("n", "prefix")
 
@@ -202,8 +204,10 @@ def repeated_entries(sets: DataFrame, threshold: float) -> DataFrame:
     a_open, b_open = F.col("a.shape") >= 0, F.col("b.shape") >= 0
     a_later, b_later = (F.coalesce(F.col(f"{x}.doc") >= F.col(f"{y}.doc"), F.lit(True)) for x, y in ("ab", "ba"))
     is_open = (a_open & a_later) | (b_open & b_later)
+    # Sets that also share the word in front have met there already.
+    is_first = F.coalesce(F.col("a.before") != F.col("b.before"), F.lit(True))
     met = posts.alias("a").join(posts.alias("b"), "word")
-    met = met.where((F.col("a.entry") < F.col("b.entry")) & is_open & may_match(threshold, True))
+    met = met.where((F.col("a.entry") < F.col("b.entry")) & is_first & is_open & may_match(threshold, True))
     known = ((F.col("a.shape") < 0).alias("known"), (F.col("b.shape") < 0).alias("other_known"))
     return settled.union(similar(met.select(*pair, *known).distinct(), sets, threshold)).distinct()
 
