@@ -1,21 +1,18 @@
 """Personal data in texts, and the terms around it that give it away.
 
 E-mail and IP addresses, card and phone numbers are found by pattern. These are the protected
-entities. A term close to one can reveal it even when the entity itself is blanked out: a name
-that hardly occurs without a certain phone number tells the number. How much it tells is its
-pointwise mutual information with the entity over the corpus, as a share of the information in
-the entity. Terms above a threshold are treated like the entity.
+entities. A term can reveal one even when the entity itself is blanked out: a name
+that hardly occurs without a certain phone number tells the number. How much it tells is estimated
+from the texts in which both occur. Terms that leave too little open are treated like the entity.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,16 +30,14 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 WORDS = re.compile(WORD)
 PUNCTUATION = ".,;:!?()[]{}\"'"
-#: Words on either side of an entity that count as close to it.
-REACH = 8
-#: Slots of the table that tells which terms to count.
-SLOTS = 1 << 20
+#: Slots of the table that tells which terms to look for; two megabytes of bits.
+SLOTS = 1 << 24
 
 SPAN = "struct<kind:string,start:int,end:int>"
 ARROW_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-ARROW_NEAR = pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("around", pa.int64())])
-ARROW_NEAR_NAMES = [field.name for field in ARROW_NEAR]
-ARROW_FOUND = pa.struct([("spans", pa.list_(ARROW_SPAN)), ("near", pa.list_(ARROW_NEAR))])
+ARROW_PLACE = pa.struct([("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+ARROW_HELD = pa.struct([("entities", pa.list_(pa.string())), ("terms", pa.list_(pa.string()))])
+ARROW_FOUND = pa.struct([("spans", pa.list_(ARROW_SPAN)), ("places", pa.list_(ARROW_PLACE))])
 
 
 def emails(text: str) -> list[tuple[int, int]]:
@@ -82,119 +77,182 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
-def term_of(word: bytes) -> bytes:
-    """A word as a term: without punctuation around it, ASCII capitals lowered."""
-    return word.strip(PUNCTUATION.encode()).lower()
+def bare(word: str) -> str:
+    return word.strip(PUNCTUATION)
 
 
-def terms_near(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str, int, int, int]]:
-    """(entity, term, start, end, surroundings) of words close to each entity with a letter and no entity.
+def term_of(word: str) -> str:
+    """A word as a term: without punctuation around it, in lower case."""
+    return bare(word).lower()
 
-    ``surroundings`` is a checksum of all words close to the entity.
-    """
-    words = [m.span() for m in WORDS.finditer(text)]
-    starts, taken, found = [a for a, _ in words], [(a, b) for _, a, b in spans], set()
-    ends = [b for _, b in words]
-    for kind, start, end in spans:
-        first, last = bisect_left(ends, start + 1), bisect_left(starts, end)
-        close = words[max(0, first - REACH) : first] + words[last : last + REACH]
-        around = zlib.crc32(" ".join(text[a:b] for a, b in close).encode())
-        for a, b in close:
-            word = text[a:b]
-            a += len(word) - len(word.lstrip(PUNCTUATION))
-            term = word.strip(PUNCTUATION)
-            k = bisect_left(taken, (a + len(term), 0))
-            if any(c.isalpha() for c in term) and not any(y > a for _, y in taken[max(0, k - 4) : k]):
-                found.add((f"{kind}:{text[start:end].lower()}", term_of(term.encode()).decode(), a, a + len(term), around))
-    return sorted(found)
-
-
-def find_entities(texts: list[bytes | None]) -> pa.Array:
-    spans, near = [], []
+
+def has_letter(term: str) -> bool:
+    return term.isalpha() or any(map(str.isalpha, term))
+
+
+def term_places(text: str, spans: list[tuple[str, int, int]], wanted: Callable[[str], bool]) -> list[tuple[str, int, int]]:
+    """(term, start, end) of each word with a letter that is ``wanted`` and no part of an entity."""
+    if not any(map(wanted, set(map(term_of, set(WORDS.findall(text)))))):
+        return []
+    found, taken = [], iter(sorted((a, b) for _, a, b in spans))
+    start, end = next(taken, (len(text), len(text)))
+    covered = 0
+    for m in WORDS.finditer(text):
+        word = m.group()
+        a = m.start() + len(word) - len(word.lstrip(PUNCTUATION))
+        b = a + len(bare(word))
+        while start < b:
+            covered = max(covered, end)
+            start, end = next(taken, (len(text), len(text)))
+        if covered <= a < b and wanted(term_of(word)):
+            found.append((term_of(word), a, b))
+    return found
+
+
+def terms_of(text: str, spans: list[tuple[str, int, int]]) -> set[str]:
+    """The different terms of a text outside its entities."""
+    return {term for term, _, _ in term_places(text, spans, has_letter)}
+
+
+def read_holders(texts: list[bytes | None]) -> pa.Array:
+    """Entities and terms of each text that holds an entity, null for the others."""
+    held = []
     for value in texts:
         text = (value or b"").decode()
-        own = entities(text)
-        spans.append([dict(zip(("kind", "start", "end"), s, strict=True)) for s in own])
-        near.append([dict(zip(ARROW_NEAR_NAMES, x, strict=True)) for x in (terms_near(text, own) if own else ())])
-    return pa.StructArray.from_arrays(
-        [pa.array(spans, pa.list_(ARROW_SPAN)), pa.array(near, pa.list_(ARROW_NEAR))],
-        names=[field.name for field in ARROW_FOUND],
-    )
+        spans = entities(text)
+        names = {f"{kind}:{text[a:b].lower()}" for kind, a, b in spans}
+        held.append({"entities": sorted(names), "terms": sorted(terms_of(text, spans))} if spans else None)
+    return pa.array(held, ARROW_HELD)
 
 
 def slot_of(term: Column) -> Column:
     return F.crc32(term.cast("binary")) % SLOTS
 
 
-def document_frequency(docs: DataFrame, text: str, terms: DataFrame) -> DataFrame:
-    """``term``, ``n``: in how many texts each term occurs, for all in ``terms`` and perhaps others.
+def slot_table(terms: DataFrame) -> bytes:
+    """A bit for each slot that one of the ``terms`` falls in; of fixed size however many there are."""
+    slot = slot_of(F.col("term")) + 1
+    parts = terms.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    table = bytearray(SLOTS // 8)
+    for row in parts.collect():
+        start = (row.part - 1) * len(row.bits)
+        table[start : start + len(row.bits)] = row.bits
+    return bytes(table)
 
-    The table of slots that selects the terms has a fixed size however many there are.
-    """
-    wanted = np.zeros(SLOTS, bool)
-    wanted[[r[0] for r in terms.select(slot_of(F.col("term"))).distinct().collect()]] = True
-    shared = docs.sparkSession.sparkContext.broadcast(wanted.tobytes())
+
+def in_table(table: bytes) -> Callable[[str], bool]:
+    def held(term: str) -> bool:
+        slot = zlib.crc32(term.encode()) % SLOTS
+        return bool(table[slot >> 3] >> (slot & 7) & 1)
+
+    return held
+
+
+def frequency_elsewhere(docs: DataFrame, text: str, terms: DataFrame) -> DataFrame:
+    """``term``, ``elsewhere``: number of texts without any entity that hold it, for all ``terms`` and perhaps others."""
+    shared = docs.sparkSession.sparkContext.broadcast(slot_table(terms))
 
     def count(batches):
-        wanted, crc = shared.value, zlib.crc32
+        wanted = in_table(shared.value)
         for batch in batches:
-            seen: Counter[bytes] = Counter()
+            seen: Counter[str] = Counter()
             for value in batch.column(0):
-                words = set(map(term_of, set((value.as_py() or b"").split())))
-                seen.update(w for w in words if wanted[crc(w) % SLOTS])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([w.decode() for w in seen], pa.string()), pa.array(list(seen.values()), pa.int64())], names=["term", "n"]
-            )
+                whole = (value.as_py() or b"").decode()
+                words = set(filter(wanted, set(map(term_of, set(WORDS.findall(whole))))))
+                if words and not entities(whole):
+                    seen.update(words)
+            yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], names=["term", "n"])
 
     counted = docs.select(F.col(text).cast("binary")).mapInArrow(count, "term string, n long")
-    return counted.groupBy("term").agg(F.sum("n").alias("n"))
+    return counted.groupBy("term").agg(F.sum("n").alias("elsewhere"))
 
 
-def disclosing_terms(
-    near: DataFrame, docs: DataFrame, text: str, least_contexts: int, threshold: float
-) -> DataFrame:
-    """``entity``, ``term`` pairs whose mutual information reaches ``threshold`` of the entity's own.
+def places_of(held: DataFrame, column: str) -> DataFrame:
+    return held.select("id", F.explode(column).alias("name")).distinct()
+
+
+def repeated_names(held: DataFrame, column: str) -> DataFrame:
+    """``name``, ``n`` texts and ``class`` of the names in an array column that occur in several texts.
+
+    Names found in exactly the same texts are one class, so a text copied with small changes later
+    pairs classes rather than all its names.
+    """
+    marks = (F.bit_xor(F.xxhash64("id")).alias("mark"), F.bit_xor("id").alias("other_mark"))
+    names = places_of(held, column).groupBy("name").agg(F.count("*").alias("n"), *marks).where("n > 1")
+    return names.select("name", "n", F.xxhash64("n", "mark", "other_mark").alias("class"))
+
+
+def texts_of(names: DataFrame, held: DataFrame, column: str) -> DataFrame:
+    """``id``, ``class`` and ``n`` for each text of each class."""
+    return places_of(held, column).join(names.groupBy("class", "n").agg(F.min("name").alias("name")), "name").drop("name")
+
+
+def disclosing_terms(docs: DataFrame, text: str, uncertainty: float) -> DataFrame:
+    """``term`` of each that gives an entity away.
 
-    ``near`` has a row per place of a term close to an entity: ``id``, ``around``, ``entity``, ``term``.
-    The pair must occur in ``least_contexts`` different surroundings, so copies of one text prove nothing.
+    Of ``n`` texts with a term, ``k`` hold the entity as well. The chance that a further one does is
+    put at k / (n + 1), which trusts few texts less than many. The term discloses the entity if that leaves at
+    most ``uncertainty`` bits open, and if it tells at least as many bits about it. Equal texts with an
+    entity count once, as a copy proves nothing.
     """
-    pairs = near.groupBy("entity", "term", "around", "id").count().groupBy("entity", "term", "around").agg(F.count("*").alias("n"))
-    pairs = pairs.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
-    pairs = checkpointed(pairs.where(F.col("contexts") >= least_contexts))
-    if pairs.isEmpty():
-        return pairs.select("entity", "term")
-    holders = near.select("entity", "id").distinct().groupBy("entity").agg(F.count("*").alias("holders"))
-    total = F.lit(float(docs.count()))
-    frequency = document_frequency(docs, text, pairs)
-    shared = F.log(F.col("together") * total / (F.col("holders") * F.col("n")))
-    own = F.log(total / F.col("holders"))
-    told = pairs.join(holders, "entity").join(frequency, "term").where((own > 0) & (shared >= threshold * own))
-    return told.select("entity", "term")
+    holder = text_function(from_arrow_type(ARROW_HELD), lambda: read_holders)(F.col(text))
+    held = checkpointed(docs.select(F.xxhash64(text).alias("id"), holder.alias("held")).where("held IS NOT NULL").select("id", "held.*"))
+    terms = checkpointed(repeated_names(held, "terms"))
+    elsewhere = frequency_elsewhere(docs, text, terms.select(F.col("name").alias("term"))).withColumnRenamed("term", "name")
+    terms = terms.join(elsewhere, "name", "left").withColumn("all", F.col("n") + F.coalesce("elsewhere", F.lit(0)))
+    # Common words go here, as no entity can be in enough of their texts.
+    terms = checkpointed(terms.where(-F.log2(F.col("n") / (F.col("all") + 1)) <= uncertainty))
+    entity_names = checkpointed(repeated_names(held, "entities"))
+    entity_texts = texts_of(entity_names, held, "entities").select("id", F.col("class").alias("entity"), F.col("n").alias("holders"))
+    met = texts_of(terms, held, "terms").select("id", "class").join(entity_texts, "id")
+    together = met.groupBy("class", "entity", "holders").agg(F.count("*").alias("k"))
+    chance = F.col("k") / (F.col("all") + 1)
+    told = F.log2(chance * F.lit(float(docs.count())) / F.col("holders"))
+    disclosing = terms.join(together, "class").where((-F.log2(chance) <= uncertainty) & (told >= uncertainty))
+    return disclosing.select(F.col("name").alias("term")).distinct()
 
 
 def find_private(
     docs: DataFrame,
     text: str = "text",
     into: str = "private",
-    least_contexts: int = 3,
-    threshold: float = 0.9,
+    uncertainty: float = 0.6,
     keep: list[str] | None = None,
 ) -> DataFrame:
     """Add an array column ``into`` of ``kind``, ``start`` and ``end`` of all that is to be sanitised.
 
+    A term that gives an entity away is marked wherever it stands, also in texts without the entity.
     Offsets count characters, the end is exclusive; spans are sorted by start, then in the order of
     ``KINDS``, terms last. A null text has none. The columns in ``keep``, by default all, and repeated
     rows stay; a column already named ``into`` is replaced.
     """
     kept = [c for c in (docs.columns if keep is None else keep) if c != into]
-    found = checkpointed(
-        docs.select(F.struct(*kept).alias("row"), text_function(from_arrow_type(ARROW_FOUND), lambda: find_entities)(F.col(text)).alias("found"))
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    near = found.select("id", F.explode("found.near").alias("near")).select("id", "near.*")
-    told = near.join(disclosing_terms(near, docs, text, least_contexts, threshold), ["entity", "term"])
+    telling = checkpointed(disclosing_terms(docs, text, uncertainty))
+    shared = docs.sparkSession.sparkContext.broadcast(slot_table(telling))
+
+    def setup() -> Callable[[list[bytes | None]], pa.Array]:
+        wanted = in_table(shared.value)
+
+        def find(texts: list[bytes | None]) -> pa.Array:
+            found = []
+            for value in texts:
+                whole = (value or b"").decode()
+                spans = entities(whole)
+                places = term_places(whole, spans, lambda term: wanted(term) and has_letter(term))
+                found.append({
+                    "spans": [dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans],
+                    "places": [dict(zip(("term", "start", "end"), p, strict=True)) for p in places],
+                })
+            return pa.array(found, ARROW_FOUND)
+
+        return find
+
+    find = text_function(from_arrow_type(ARROW_FOUND), setup)
+    found = docs.select(F.struct(*kept).alias("row"), find(F.col(text)).alias("found"))
+    found = checkpointed(found.withColumn("id", F.monotonically_increasing_id()))
+    places = found.select("id", F.explode("found.places").alias("place")).select("id", "place.*")
     span = F.struct(F.lit("term").alias("kind"), "start", "end")
-    terms = told.groupBy(F.col("id").alias("of")).agg(F.collect_set(span).alias("terms"))
+    terms = places.join(telling, "term").groupBy(F.col("id").alias("of")).agg(F.collect_list(span).alias("terms"))
     rank = F.create_map(*[x for k, kind in enumerate((*KINDS, "term")) for x in (F.lit(kind), F.lit(k))])
     spans = F.concat("found.spans", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")))
     keyed = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], rank[s["kind"]], s["end"], s["kind"].alias("kind"))))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -51,12 +52,56 @@ def test_a_name_that_tells_a_number_goes_too(spark):
     phone = "+1 202 555 0143"  # a made-up number
     rows = [(k, f"{sentence(rng, 'en', 12)} Wendeline {phone} {sentence(rng, 'en', 12)}", "en", "a") for k in range(6)]
     rows += [(10 + k, sentence(rng, "en", 30), "en", "a") for k in range(200)]
+    # The name also goes where the number is missing.
+    rows += [(300, "Call (Wendeline), or don't", "en", "a")]
     # A copied text proves nothing, however often it occurs.
     rows += [(500 + k, f"{sentence(random.Random(7), 'en', 12)} Copyname a.b@c.org end", "en", "a") for k in range(20)]
     found = find_private(frame(spark, rows)).withColumn("clean", sanitised(F.col("text"), F.col("private"))).collect()
     for r in found:
         told = [r.text[s.start : s.end] for s in r.private if s.kind == "term"]
-        assert told == (["Wendeline"] if r.doc_id < 6 else [])
+        assert told == (["Wendeline"] if r.doc_id < 6 or r.doc_id == 300 else [])
         assert phone not in r.clean and "Wendeline" not in r.clean and "a.b@c.org" not in r.clean
         if r.doc_id < 6:
             assert "[term] [phone]" in r.clean
+
+
+def plain_terms(texts: list[str], uncertainty: float) -> set[str]:
+    """Disclosing terms by comparing every term with every entity."""
+    held = {t: {t[a:b].lower() for _, a, b in plain_entities(t)} for t in texts}
+    words = {t: {w.strip(".,").lower() for w in t.split() if not plain_entities(w)} for t in texts}
+    with_entity = {t for t in held if held[t]}
+    told = set()
+    for term in set().union(*words.values()):
+        n = sum(term in words[t] for t in with_entity) + sum(term in words[t] for t in texts if not held[t])
+        for entity in set().union(*held.values()):
+            k = sum(term in words[t] and entity in held[t] for t in with_entity)
+            holders = sum(entity in held[t] for t in with_entity)
+            if k > 1 and -math.log2(k / (n + 1)) <= uncertainty <= math.log2(k / (n + 1) * len(texts) / holders):
+                told.add(term)
+    return told
+
+
+def test_terms_equal_a_plain_calculation(spark):
+    rng = random.Random(8)
+    # Made-up names and addresses; each person's address mostly comes with the same few names.
+    people = [(f"p{k}@mail.example.com", [f"name{chr(97 + k)}{c}" for c in "xyz"]) for k in range(12)]
+    texts = []
+    for _ in range(160):
+        words = sentence(rng, "en", 6).split()
+        for address, names in rng.sample(people, rng.choice([0, 1, 1, 2])):
+            words += [w for w in [address, *names] if rng.random() < 0.85]
+        rng.shuffle(words)
+        texts += [" ".join(words)] * rng.choice([1, 1, 1, 3])
+    found = find_private(frame(spark, [(k, t, "en", "a") for k, t in enumerate(texts)])).collect()
+    told = plain_terms(texts, 0.6)
+    assert len(told) > 5
+    for r in found:
+        marked = [r.text[s.start : s.end].strip(".,").lower() for s in r.private if s.kind == "term"]
+        assert marked == [w for w in (x.strip(".,").lower() for x in r.text.split()) if w in told]
+
+
+def test_empty_tables_and_null_texts(spark):
+    assert find_private(frame(spark, [])).collect() == []
+    rows = [(1, None, None, None), (2, "", None, None), (None, "a.b@c.org", None, None), (None, "a.b@c.org", None, None)]
+    found = find_private(frame(spark, rows)).collect()
+    assert sorted(len(r.private) for r in found) == [0, 0, 1, 1]
