@@ -30,8 +30,9 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 WORDS = re.compile(WORD)
 PUNCTUATION = ".,;:!?()[]{}\"'"
-#: Slots of the table that tells which terms to look for; two megabytes of bits.
-SLOTS = 1 << 24
+#: Most slots of the table that tells which terms to look for: 32 megabytes of bits. More terms than that
+#: share slots, which costs lookups in vain but changes no result.
+MOST_SLOT_BITS = 28
 
 SPAN = "struct<kind:string,start:int,end:int>"
 ARROW_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
@@ -125,15 +126,12 @@ def read_holders(texts: list[bytes | None]) -> pa.Array:
     return pa.array(held, ARROW_HELD)
 
 
-def slot_of(term: Column) -> Column:
-    return F.crc32(term.cast("binary")) % SLOTS
-
-
 def slot_table(terms: DataFrame) -> bytes:
-    """A bit for each slot that one of the ``terms`` falls in; of fixed size however many there are."""
-    slot = slot_of(F.col("term")) + 1
+    """A bit for each slot that one of the ``terms`` falls in, about 16 slots a term."""
+    slots = 1 << min(MOST_SLOT_BITS, max(20, (8 * terms.count()).bit_length() + 1))
+    slot = F.crc32(F.col("term").cast("binary")) % slots + 1
     parts = terms.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    table = bytearray(SLOTS // 8)
+    table = bytearray(slots // 8)
     for row in parts.collect():
         start = (row.part - 1) * len(row.bits)
         table[start : start + len(row.bits)] = row.bits
@@ -141,8 +139,10 @@ def slot_table(terms: DataFrame) -> bytes:
 
 
 def in_table(table: bytes) -> Callable[[str], bool]:
+    slots = 8 * len(table)
+
     def held(term: str) -> bool:
-        slot = zlib.crc32(term.encode()) % SLOTS
+        slot = zlib.crc32(term.encode()) % slots
         return bool(table[slot >> 3] >> (slot & 7) & 1)
 
     return held
@@ -171,14 +171,14 @@ def places_of(held: DataFrame, column: str) -> DataFrame:
     return held.select("id", F.explode(column).alias("name")).distinct()
 
 
-def repeated_names(held: DataFrame, column: str) -> DataFrame:
-    """``name``, ``n`` texts and ``class`` of the names in an array column that occur in several texts.
+def name_classes(held: DataFrame, column: str) -> DataFrame:
+    """``name``, ``n`` texts and ``class`` of the names in an array column.
 
-    Names found in exactly the same texts are one class, so a text copied with small changes later
-    pairs classes rather than all its names.
+    Names found in exactly the same texts are one class. What occurs in one text only is thus one
+    class, and later steps pair classes rather than names.
     """
     marks = (F.bit_xor(F.xxhash64("id")).alias("mark"), F.bit_xor("id").alias("other_mark"))
-    names = places_of(held, column).groupBy("name").agg(F.count("*").alias("n"), *marks).where("n > 1")
+    names = places_of(held, column).groupBy("name").agg(F.count("*").alias("n"), *marks)
     return names.select("name", "n", F.xxhash64("n", "mark", "other_mark").alias("class"))
 
 
@@ -193,16 +193,16 @@ def disclosing_terms(docs: DataFrame, text: str, uncertainty: float) -> DataFram
     Of ``n`` texts with a term, ``k`` hold the entity as well. The chance that a further one does is
     put at k / (n + 1), which trusts few texts less than many. The term discloses the entity if that leaves at
     most ``uncertainty`` bits open, and if it tells at least as many bits about it. Equal texts with an
-    entity count once, as a copy proves nothing.
+    entity count once, as a copy proves nothing more.
     """
     holder = text_function(from_arrow_type(ARROW_HELD), lambda: read_holders)(F.col(text))
     held = checkpointed(docs.select(F.xxhash64(text).alias("id"), holder.alias("held")).where("held IS NOT NULL").select("id", "held.*"))
-    terms = checkpointed(repeated_names(held, "terms"))
+    terms = checkpointed(name_classes(held, "terms"))
     elsewhere = frequency_elsewhere(docs, text, terms.select(F.col("name").alias("term"))).withColumnRenamed("term", "name")
     terms = terms.join(elsewhere, "name", "left").withColumn("all", F.col("n") + F.coalesce("elsewhere", F.lit(0)))
     # Common words go here, as no entity can be in enough of their texts.
     terms = checkpointed(terms.where(-F.log2(F.col("n") / (F.col("all") + 1)) <= uncertainty))
-    entity_names = checkpointed(repeated_names(held, "entities"))
+    entity_names = checkpointed(name_classes(held, "entities"))
     entity_texts = texts_of(entity_names, held, "entities").select("id", F.col("class").alias("entity"), F.col("n").alias("holders"))
     met = texts_of(terms, held, "terms").select("id", "class").join(entity_texts, "id")
     together = met.groupBy("class", "entity", "holders").agg(F.count("*").alias("k"))
@@ -216,12 +216,15 @@ def find_private(
     docs: DataFrame,
     text: str = "text",
     into: str = "private",
-    uncertainty: float = 0.6,
+    uncertainty: float = 1.0,
     keep: list[str] | None = None,
 ) -> DataFrame:
     """Add an array column ``into`` of ``kind``, ``start`` and ``end`` of all that is to be sanitised.
 
     A term that gives an entity away is marked wherever it stands, also in texts without the entity.
+    With one bit of ``uncertainty`` that is a term whose texts hold the entity at least as likely as not;
+    one seen in a single text, along with an entity, leads straight to it and goes too. With 0.6 bits it
+    takes two different texts.
     Offsets count characters, the end is exclusive; spans are sorted by start, then in the order of
     ``KINDS``, terms last. A null text has none. The columns in ``keep``, by default all, and repeated
     rows stay; a column already named ``into`` is replaced.

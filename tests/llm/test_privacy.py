@@ -6,6 +6,7 @@ import math
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from documents import frame, sentence
@@ -56,7 +57,7 @@ def test_a_name_that_tells_a_number_goes_too(spark):
     rows += [(300, "Call (Wendeline), or don't", "en", "a")]
     # A copied text proves nothing, however often it occurs.
     rows += [(500 + k, f"{sentence(random.Random(7), 'en', 12)} Copyname a.b@c.org end", "en", "a") for k in range(20)]
-    found = find_private(frame(spark, rows)).withColumn("clean", sanitised(F.col("text"), F.col("private"))).collect()
+    found = find_private(frame(spark, rows), uncertainty=0.6).withColumn("clean", sanitised(F.col("text"), F.col("private"))).collect()
     for r in found:
         told = [r.text[s.start : s.end] for s in r.private if s.kind == "term"]
         assert told == (["Wendeline"] if r.doc_id < 6 or r.doc_id == 300 else [])
@@ -76,12 +77,13 @@ def plain_terms(texts: list[str], uncertainty: float) -> set[str]:
         for entity in set().union(*held.values()):
             k = sum(term in words[t] and entity in held[t] for t in with_entity)
             holders = sum(entity in held[t] for t in with_entity)
-            if k > 1 and -math.log2(k / (n + 1)) <= uncertainty <= math.log2(k / (n + 1) * len(texts) / holders):
+            if k and -math.log2(k / (n + 1)) <= uncertainty <= math.log2(k / (n + 1) * len(texts) / holders):
                 told.add(term)
     return told
 
 
-def test_terms_equal_a_plain_calculation(spark):
+@pytest.mark.parametrize("uncertainty", [0.6, 1.0])
+def test_terms_equal_a_plain_calculation(spark, uncertainty):
     rng = random.Random(8)
     # Made-up names and addresses; each person's address mostly comes with the same few names.
     people = [(f"p{k}@mail.example.com", [f"name{chr(97 + k)}{c}" for c in "xyz"]) for k in range(12)]
@@ -92,14 +94,24 @@ def test_terms_equal_a_plain_calculation(spark):
             words += [w for w in [address, *names] if rng.random() < 0.85]
         rng.shuffle(words)
         texts += [" ".join(words)] * rng.choice([1, 1, 1, 3])
-    found = find_private(frame(spark, [(k, t, "en", "a") for k, t in enumerate(texts)])).collect()
-    told = plain_terms(texts, 0.6)
+    found = find_private(frame(spark, [(k, t, "en", "a") for k, t in enumerate(texts)]), uncertainty=uncertainty).collect()
+    told = plain_terms(texts, uncertainty)
     assert len(told) > 5
     for r in found:
         marked = [r.text[s.start : s.end].strip(".,").lower() for s in r.private if s.kind == "term"]
         assert marked == [w for w in (x.strip(".,").lower() for x in r.text.split()) if w in told]
 
 
+def test_a_word_of_one_text_leads_to_its_entity(spark):
+    rng = random.Random(9)
+    rows = [(k, sentence(rng, "en", 30), "en", "a") for k in range(100)]
+    # A made-up name and address. The other words also occur in texts without an address.
+    rows += [(200, f"{rows[0][1]} Wendeline a.b@c.org", "en", "a"), (201, "Quentin alone", "en", "a")]
+    found = {r.doc_id: [r.text[s.start : s.end] for s in r.private] for r in find_private(frame(spark, rows)).collect()}
+    assert found.pop(200) == ["Wendeline", "a.b@c.org"]
+    assert not any(found.values())
+
+
 def test_empty_tables_and_null_texts(spark):
     assert find_private(frame(spark, [])).collect() == []
     rows = [(1, None, None, None), (2, "", None, None), (None, "a.b@c.org", None, None), (None, "a.b@c.org", None, None)]
