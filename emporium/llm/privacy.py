@@ -33,6 +33,10 @@ PUNCTUATION = ".,;:!?()[]{}\"'"
 #: Most slots of the table that tells which terms to look for: 32 megabytes of bits. More terms than that
 #: share slots, which costs lookups in vain but changes no result.
 MOST_SLOT_BITS = 28
+#: Appended to a term for its second slot.
+AGAIN = b"+"
+#: Different words whose terms a task remembers before it starts anew.
+MOST_WORDS = 1 << 19
 
 SPAN = "struct<kind:string,start:int,end:int>"
 ARROW_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
@@ -91,46 +95,70 @@ def has_letter(term: str) -> bool:
     return term.isalpha() or any(map(str.isalpha, term))
 
 
-def term_places(text: str, spans: list[tuple[str, int, int]], wanted: Callable[[str], bool]) -> list[tuple[str, int, int]]:
-    """(term, start, end) of each word with a letter that is ``wanted`` and no part of an entity."""
-    if not any(map(wanted, set(map(term_of, set(WORDS.findall(text)))))):
-        return []
+class Terms(dict):
+    """The term of each word, given as UTF-8, or None if it isn't ``wanted``; worked out when the word first occurs."""
+
+    def __init__(self, wanted: Callable[[str], bool]):
+        self.wanted = wanted
+
+    def __missing__(self, word: bytes) -> str | None:
+        if len(self) >= MOST_WORDS:
+            self.clear()
+        term = term_of(word.decode())
+        self[word] = found = term if self.wanted(term) else None
+        return found
+
+    def among(self, text: bytes) -> set[str]:
+        """The different wanted terms of a text."""
+        found = set(map(self.__getitem__, set(text.split())))
+        found.discard(None)
+        return found
+
+
+def term_places(text: str, spans: list[tuple[str, int, int]], terms: Terms) -> list[tuple[str, int, int]]:
+    """(term, start, end) of each word that is in ``terms`` and no part of an entity."""
     found, taken = [], iter(sorted((a, b) for _, a, b in spans))
     start, end = next(taken, (len(text), len(text)))
     covered = 0
     for m in WORDS.finditer(text):
         word = m.group()
+        term = terms[word.encode()]
+        if term is None:
+            continue
         a = m.start() + len(word) - len(word.lstrip(PUNCTUATION))
         b = a + len(bare(word))
         while start < b:
             covered = max(covered, end)
             start, end = next(taken, (len(text), len(text)))
-        if covered <= a < b and wanted(term_of(word)):
-            found.append((term_of(word), a, b))
+        if covered <= a < b:
+            found.append((term, a, b))
     return found
 
 
-def terms_of(text: str, spans: list[tuple[str, int, int]]) -> set[str]:
-    """The different terms of a text outside its entities."""
-    return {term for term, _, _ in term_places(text, spans, has_letter)}
+def holder_reader() -> Callable[[list[bytes | None]], pa.Array]:
+    """Entities and terms of each text that holds an entity, null for the others."""
+    terms = Terms(has_letter)
 
+    def read(texts: list[bytes | None]) -> pa.Array:
+        held = []
+        for value in texts:
+            text = (value or b"").decode()
+            spans = entities(text)
+            names = {f"{kind}:{text[a:b].lower()}" for kind, a, b in spans}
+            told = {term for term, _, _ in term_places(text, spans, terms)} if spans else ()
+            held.append({"entities": sorted(names), "terms": sorted(told)} if spans else None)
+        return pa.array(held, ARROW_HELD)
 
-def read_holders(texts: list[bytes | None]) -> pa.Array:
-    """Entities and terms of each text that holds an entity, null for the others."""
-    held = []
-    for value in texts:
-        text = (value or b"").decode()
-        spans = entities(text)
-        names = {f"{kind}:{text[a:b].lower()}" for kind, a, b in spans}
-        held.append({"entities": sorted(names), "terms": sorted(terms_of(text, spans))} if spans else None)
-    return pa.array(held, ARROW_HELD)
+    return read
 
 
 def slot_table(terms: DataFrame) -> bytes:
-    """A bit for each slot that one of the ``terms`` falls in, about 16 slots a term."""
-    slots = 1 << min(MOST_SLOT_BITS, max(20, (8 * terms.count()).bit_length() + 1))
-    slot = F.crc32(F.col("term").cast("binary")) % slots + 1
-    parts = terms.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    """A bit for each slot that one of the ``terms`` falls in: two a term, of 32 or more."""
+    slots = 1 << min(MOST_SLOT_BITS, max(20, (32 * terms.count()).bit_length()))
+    term, slot = F.col("term").cast("binary"), F.col("slot")
+    both = F.array(*[F.crc32(t) % slots + 1 for t in (term, F.concat(term, F.lit(AGAIN)))])
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+    parts = terms.select(F.explode(both).alias("slot")).groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(bits)
     table = bytearray(slots // 8)
     for row in parts.collect():
         start = (row.part - 1) * len(row.bits)
@@ -141,10 +169,14 @@ def slot_table(terms: DataFrame) -> bytes:
 def in_table(table: bytes) -> Callable[[str], bool]:
     slots = 8 * len(table)
 
-    def held(term: str) -> bool:
-        slot = zlib.crc32(term.encode()) % slots
+    def marked(code: int) -> bool:
+        slot = code % slots
         return bool(table[slot >> 3] >> (slot & 7) & 1)
 
+    def held(term: str) -> bool:
+        code = zlib.crc32(term.encode())
+        return marked(code) and marked(zlib.crc32(AGAIN, code))
+
     return held
 
 
@@ -153,14 +185,13 @@ def frequency_elsewhere(docs: DataFrame, text: str, terms: DataFrame) -> DataFra
     shared = docs.sparkSession.sparkContext.broadcast(slot_table(terms))
 
     def count(batches):
-        wanted = in_table(shared.value)
+        terms = Terms(in_table(shared.value))
         for batch in batches:
             seen: Counter[str] = Counter()
             for value in batch.column(0):
-                whole = (value.as_py() or b"").decode()
-                words = set(filter(wanted, set(map(term_of, set(WORDS.findall(whole))))))
-                if words and not entities(whole):
-                    seen.update(words)
+                whole = value.as_py() or b""
+                if not entities(whole.decode()):
+                    seen.update(terms.among(whole))
             yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], names=["term", "n"])
 
     counted = docs.select(F.col(text).cast("binary")).mapInArrow(count, "term string, n long")
@@ -168,7 +199,7 @@ def frequency_elsewhere(docs: DataFrame, text: str, terms: DataFrame) -> DataFra
 
 
 def places_of(held: DataFrame, column: str) -> DataFrame:
-    return held.select("id", F.explode(column).alias("name")).distinct()
+    return held.select("id", F.explode(column).alias("name"))
 
 
 def name_classes(held: DataFrame, column: str) -> DataFrame:
@@ -195,8 +226,9 @@ def disclosing_terms(docs: DataFrame, text: str, uncertainty: float) -> DataFram
     most ``uncertainty`` bits open, and if it tells at least as many bits about it. Equal texts with an
     entity count once, as a copy proves nothing more.
     """
-    holder = text_function(from_arrow_type(ARROW_HELD), lambda: read_holders)(F.col(text))
-    held = checkpointed(docs.select(F.xxhash64(text).alias("id"), holder.alias("held")).where("held IS NOT NULL").select("id", "held.*"))
+    holder = text_function(from_arrow_type(ARROW_HELD), holder_reader)(F.col(text))
+    holders = docs.select(F.xxhash64(text).alias("id"), holder.alias("held")).where("held IS NOT NULL")
+    held = checkpointed(holders.groupBy("id").agg(F.first("held").alias("held")).select("id", "held.*"))
     terms = checkpointed(name_classes(held, "terms"))
     elsewhere = frequency_elsewhere(docs, text, terms.select(F.col("name").alias("term"))).withColumnRenamed("term", "name")
     terms = terms.join(elsewhere, "name", "left").withColumn("all", F.col("n") + F.coalesce("elsewhere", F.lit(0)))
@@ -234,14 +266,15 @@ def find_private(
     shared = docs.sparkSession.sparkContext.broadcast(slot_table(telling))
 
     def setup() -> Callable[[list[bytes | None]], pa.Array]:
-        wanted = in_table(shared.value)
+        telling = in_table(shared.value)
+        terms = Terms(lambda term: telling(term) and has_letter(term))
 
         def find(texts: list[bytes | None]) -> pa.Array:
             found = []
             for value in texts:
                 whole = (value or b"").decode()
                 spans = entities(whole)
-                places = term_places(whole, spans, lambda term: wanted(term) and has_letter(term))
+                places = term_places(whole, spans, terms) if terms.among(value or b"") else []
                 found.append({
                     "spans": [dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans],
                     "places": [dict(zip(("term", "start", "end"), p, strict=True)) for p in places],
