@@ -572,3 +572,54 @@ def revenue_by_state_category_month(
         F.sum("freight").cast("decimal(28,2)").alias("freight"),
         F.when(sums_over["category_name_en"], F.sum("counts_once")).otherwise(F.count(F.lit(1))).alias("orders"),
     )
+
+
+# Products are ranked within steps of revenue, 1.1% apart.
+STEPS_PER_DOUBLING = 64
+
+
+def product_abc_classes(stg_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every product with delivered sales: revenue, rank, running share and class.
+
+    Class A are the products with most revenue that together bring in 80%, B those up to 95%; the product
+    that crosses a limit still belongs to the better class. ``orders`` has no repeated order.
+
+    No task sees all products in order: each ranks those of similar revenue, and the number and revenue
+    of better-selling ones come from sums per step of revenue, of which there are a few thousand.
+    """
+    delivered = orders.where(F.col("order_status") == "delivered").select("order_id")
+    revenue = F.col("item_revenue")
+    step = F.signum(revenue) * F.floor(F.log2(F.abs(revenue).cast("double") + 1) * STEPS_PER_DOUBLING)
+    products = (
+        stg_items.select("order_id", "product_id", "price")
+        .join(delivered, "order_id")
+        .groupBy("product_id")
+        .agg(F.sum("price").cast("decimal(28,2)").alias("item_revenue"))
+        .withColumn("step", step.cast("int"))
+    )
+    better = Window.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
+    steps = products.groupBy("step").agg(F.count("*").alias("n"), F.sum("item_revenue").alias("revenue"))
+    steps = steps.select(
+        "step",
+        F.coalesce(F.sum("n").over(better), F.lit(0)).alias("products_before"),
+        F.coalesce(F.sum("revenue").over(better), F.lit(0)).alias("revenue_before"),
+        F.sum("revenue").over(everything).alias("total"),
+    )
+    ranked = Window.partitionBy("step").orderBy(F.desc("item_revenue"), "product_id")
+    up_to = F.col("revenue_before") + F.sum("item_revenue").over(ranked.rowsBetween(Window.unboundedPreceding, 0))
+    rows = products.join(steps, "step").select(
+        "product_id",
+        "item_revenue",
+        (F.col("products_before") + F.row_number().over(ranked)).alias("revenue_rank"),
+        up_to.alias("running"),
+        "total",
+    )
+    percent_before = (F.col("running") - revenue) * 100
+    return rows.select(
+        "product_id",
+        "item_revenue",
+        "revenue_rank",
+        share(F.col("running"), F.col("total")).alias("running_share"),
+        F.when(percent_before < F.col("total") * 80, "A").when(percent_before < F.col("total") * 95, "B").otherwise("C").alias("abc_class"),
+    )

@@ -59,6 +59,20 @@ LEFT JOIN dim_products p ON i.product_id = p.product_id
 GROUP BY CUBE (c.customer_state, p.category_name_en, date_trunc('month', o.purchased_at)::DATE)
 """
 
+PRODUCT_ABC_CLASSES_SQL = """
+WITH products AS (
+    SELECT i.product_id, sum(i.price) AS item_revenue
+    FROM order_items i JOIN (SELECT DISTINCT * FROM shop_orders) o ON i.order_id = o.order_id
+    WHERE o.order_status = 'delivered' GROUP BY i.product_id),
+ranked AS (
+    SELECT *, row_number() OVER best AS revenue_rank, sum(item_revenue) OVER best AS running, sum(item_revenue) OVER () AS total
+    FROM products WINDOW best AS (ORDER BY item_revenue DESC, product_id))
+SELECT product_id, item_revenue, revenue_rank, running::DOUBLE / nullif(total, 0)::DOUBLE AS running_share,
+       CASE WHEN (running - item_revenue) * 100 < total * 80 THEN 'A'
+            WHEN (running - item_revenue) * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked
+"""
+
 FREIGHT_BY_DISTANCE_BAND_SQL = """
 WITH places AS (
     SELECT zip, radians(median(lat)) AS lat, radians(median(lng)) AS lng FROM (
@@ -115,6 +129,12 @@ def revenue_by_state_category_month(spark: SparkSession, data_dir: str) -> DataF
     return analytics.revenue_by_state_category_month(m.items, m.fct_orders, m.customers, categories)
 
 
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products carry the revenue: rank, running share and ABC class of every product sold."""
+    m = WarehouseModels(spark, data_dir)
+    return analytics.product_abc_classes(m.items, rollups.distinct_orders(m.orders))
+
+
 def review_comment_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word that customers use in reviews, with its reviews and their mean score."""
     return comments.review_comment_words(WarehouseModels(spark, data_dir).reviews)

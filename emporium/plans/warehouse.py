@@ -11,15 +11,24 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emporium.operators import marts, quality, staging
+from emporium.operators import changes, marts, quality, rollups, staging
 from emporium.plans.core import STG_ORDERS_SQL
+from emporium.plans.models import WarehouseModels
 from emporium.schemas import MART_COLUMN_COMMENTS, MODEL_COMMENTS, RAW_TABLES, STAGED_COLUMN_COMMENTS
 from emporium.sources import store
 from emporium.sources.raw import read_raw_tables, table_path
 
 DATABASE = "emporium"
-MARTS = ("fct_orders", "fct_daily_revenue", "dim_customers", "dim_products", "dim_sellers")
+MART_KEYS = {
+    "fct_orders": "order_id",
+    "fct_daily_revenue": "order_date",
+    "dim_customers": "customer_unique_id",
+    "dim_products": "product_id",
+    "dim_sellers": "seller_id",
+}
+MARTS = tuple(MART_KEYS)
 
 # ---- reference SQL ---------------------------------------------------------------------------
 
@@ -93,6 +102,21 @@ def mart_row_counts(spark: SparkSession, database: str = DATABASE) -> DataFrame:
     )
 
 
+def refresh_changes(spark: SparkSession, raw: dict[str, DataFrame], database: str = DATABASE) -> DataFrame:
+    """Refresh the stored marts and count what that did to the rows of each.
+
+    Without marts from an earlier build all rows are added ones. The earlier rows are read from the
+    folders that the refresh leaves in place.
+    """
+    before = {m: store.present_version(spark, m, database) for m in MARTS if store.table_exists(spark, m, database)}
+    after = build_warehouse(spark, raw, database)
+    parts = [
+        changes.row_changes(before.get(m, after[m].limit(0)), after[m], key).select(F.lit(m).alias("mart"), "*")
+        for m, key in MART_KEYS.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def describe_models(models: dict[str, DataFrame], kinds: dict[str, str]) -> DataFrame:
     """One row per model and column: type, meaning, and how many of the model's rows fill it.
 
@@ -170,3 +194,21 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     views = {name: spark.table(name) for name in staging.STAGING_MODELS}
     kinds = {**dict.fromkeys(views, "view"), **dict.fromkeys(MARTS, "table")}
     return describe_models({**views, **{name: marts_stored[name] for name in MARTS}}, kinds)
+
+
+def fct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact of order lines, each with its part of the order's payments; stored, then read back by name."""
+    m = WarehouseModels(spark, data_dir)
+    orders = rollups.orders_with_payments(m.orders, m.payments, m.items)
+    return publish_mart(marts.fct_order_items(m.items, orders, m.customers), "fct_order_items", bucket_by="order_id")
+
+
+def dim_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city dimension, many spellings merged; stored, then read back by name."""
+    m = WarehouseModels(spark, data_dir)
+    return publish_mart(marts.dim_cities(m.customers, m.sellers, m.fct_orders), "dim_cities")
+
+
+def publish_mart(df: DataFrame, name: str, bucket_by: str | None = None) -> DataFrame:
+    """Store a mart of the warehouse with its descriptions."""
+    return store.publish_table(df, name, MART_COLUMN_COMMENTS[name], DATABASE, bucket_by, description=MODEL_COMMENTS[name])

@@ -119,6 +119,8 @@ MODEL_COMMENTS: dict[str, str] = {
     "dim_customers": "One person, with all orders placed under any of their customer records.",
     "dim_products": "One product of the catalogue, with its sales and reviews.",
     "dim_sellers": "One seller, with the delivered orders they took part in.",
+    "fct_order_items": "One line of an order, with its part of the order's payments.",
+    "dim_cities": "One city, its spellings merged, with its people, sellers and delivered revenue.",
 }
 
 # Column descriptions attached to the staged views.
@@ -247,4 +249,26 @@ MART_COLUMN_COMMENTS: dict[str, dict[str, str]] = {
         "on_time_delivery_rate": "Share of the seller's delivered lines whose order was not late.",
         "avg_review_score": "Order review score averaged over the seller's delivered lines.",
     },
+    "fct_order_items": {
+        "order_id": "Order that the line belongs to.",
+        "order_item_id": "Number of the line within its order.",
+        "product_id": "Product bought.",
+        "seller_id": "Seller of the product.",
+        "customer_unique_id": "Person who placed the order; null if the order or its customer is unknown.",
+        "order_status": "Status of the order, null if it is unknown.",
+        "purchased_at": "Local time the order was placed.",
+        "price": "Price of the line.",
+        "freight_value": "Freight charged for the line.",
+        "paid_amount": "The line's part of the order's payments; adds up to them over the order.",
+    },
+    "dim_cities": {
+        "state_key": "State in lower case without accents.",
+        "city_key": "City in lower case without accents.",
+        "city": "City as most records spell it.",
+        "spellings": "Different spellings of the city.",
+        "customers": "People with a customer record in the city.",
+        "sellers": "Sellers in the city.",
+        "delivered_orders": "Delivered orders of customer records in the city.",
+        "delivered_revenue": "Amount paid for them; null if nothing was.",
+    },
 }

@@ -262,6 +262,12 @@ def old_versions(spark: SparkSession, name: str, database: str = "emporium") ->
     return sorted(path.toString() for path in found if path.getName() != current)
 
 
+def present_version(spark: SparkSession, name: str, database: str = "emporium") -> DataFrame:
+    """The rows that a stored table has now; replacing the table later doesn't change them."""
+    facts = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{name}`").where("col_name = 'Location'").first()
+    return spark.read.schema(read_stored(spark, name, database).schema).parquet(facts.data_type)
+
+
 def read_stored(spark: SparkSession, name: str, database: str = "emporium") -> DataFrame:
     """A stored table read by name, past any relation this session cached for an earlier
     version (micro-batches of a stream replace tables from a cloned session)."""

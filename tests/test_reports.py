@@ -15,7 +15,7 @@ from emporium.operators import comments, features, forecast, places, timelines
 from emporium.plans import reports
 from emporium.plans.models import WarehouseModels
 
-SQL_JOBS = ["seller_record_at_purchase", "orders_in_transit_by_day", "revenue_by_state_category_month", "freight_by_distance_band"]
+SQL_JOBS = ["product_abc_classes", "seller_record_at_purchase", "orders_in_transit_by_day", "revenue_by_state_category_month", "freight_by_distance_band"]
 
 
 def at(text: str) -> dt.datetime:
