@@ -73,6 +73,36 @@ SELECT product_id, item_revenue, revenue_rank, running::DOUBLE / nullif(total, 0
 FROM ranked
 """
 
+NEAREST_SELLER_BY_CATEGORY_SQL = """
+WITH places AS (
+    SELECT zip, radians(median(lat)) AS lat, radians(median(lng)) AS lng FROM (
+        SELECT DISTINCT geolocation_zip_code_prefix AS zip, geolocation_lat AS lat, geolocation_lng AS lng
+        FROM geolocation WHERE abs(geolocation_lat) <= 90 AND abs(geolocation_lng) <= 180) GROUP BY zip),
+lines AS (
+    SELECT c.customer_state AS state, p.category_name_en, a.lat AS c_lat, a.lng AS c_lng, b.lat AS s_lat, b.lng AS s_lng
+    FROM order_items i JOIN (SELECT DISTINCT order_id, customer_id FROM shop_orders) o ON i.order_id = o.order_id
+    LEFT JOIN order_customers c ON o.customer_id = c.customer_id
+    LEFT JOIN dim_products p ON i.product_id = p.product_id
+    LEFT JOIN sellers s ON i.seller_id = s.seller_id
+    LEFT JOIN places a ON a.zip = c.customer_zip_code_prefix
+    LEFT JOIN places b ON b.zip = s.seller_zip_code_prefix),
+offered AS (SELECT DISTINCT category_name_en, s_lat, s_lng FROM lines WHERE s_lat IS NOT NULL),
+asked AS (SELECT DISTINCT category_name_en, c_lat, c_lng FROM lines WHERE c_lat IS NOT NULL AND s_lat IS NOT NULL),
+nearest AS (
+    SELECT a.category_name_en, a.c_lat, a.c_lng,
+           min(2 * 6371 * asin(least(1, sqrt(pow(sin((a.c_lat - o.s_lat) / 2), 2)
+               + cos(a.c_lat) * cos(o.s_lat) * pow(sin((a.c_lng - o.s_lng) / 2), 2))))) AS km
+    FROM asked a JOIN offered o ON a.category_name_en IS NOT DISTINCT FROM o.category_name_en GROUP BY ALL)
+SELECT l.state, l.category_name_en, count(*) AS lines, count(l.c_lat + l.s_lat) AS located_lines,
+       avg(2 * 6371 * asin(least(1, sqrt(pow(sin((l.c_lat - l.s_lat) / 2), 2)
+           + cos(l.c_lat) * cos(l.s_lat) * pow(sin((l.c_lng - l.s_lng) / 2), 2)))))
+           FILTER (WHERE l.c_lat IS NOT NULL AND l.s_lat IS NOT NULL) AS avg_distance_km,
+       avg(CASE WHEN l.s_lat IS NOT NULL THEN n.km END) AS avg_nearest_km
+FROM lines l LEFT JOIN nearest n
+  ON l.category_name_en IS NOT DISTINCT FROM n.category_name_en AND l.c_lat = n.c_lat AND l.c_lng = n.c_lng
+GROUP BY l.state, l.category_name_en
+"""
+
 FREIGHT_BY_DISTANCE_BAND_SQL = """
 WITH places AS (
     SELECT zip, radians(median(lat)) AS lat, radians(median(lng)) AS lng FROM (
@@ -80,8 +110,8 @@ WITH places AS (
         FROM geolocation WHERE abs(geolocation_lat) <= 90 AND abs(geolocation_lng) <= 180) GROUP BY zip),
 lines AS (
     SELECT i.order_id, i.price, i.freight_value, o.delivery_days,
-           6371 * acos(least(1, greatest(-1,
-               sin(a.lat) * sin(b.lat) + cos(a.lat) * cos(b.lat) * cos(a.lng - b.lng)))) AS km
+           CASE WHEN a.lat IS NOT NULL AND b.lat IS NOT NULL THEN 6371 * acos(least(1, greatest(-1,
+               sin(a.lat) * sin(b.lat) + cos(a.lat) * cos(b.lat) * cos(a.lng - b.lng)))) END AS km
     FROM order_items i JOIN fct_orders o ON i.order_id = o.order_id
     LEFT JOIN order_customers c ON o.customer_id = c.customer_id
     LEFT JOIN sellers s ON i.seller_id = s.seller_id
@@ -122,6 +152,15 @@ def freight_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.freight_by_distance_band(m.items, m.fct_orders, m.customers, m.sellers, points)
 
 
+def nearest_seller_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far goods travel against how near the closest seller of their category is, per customer state."""
+    m = WarehouseModels(spark, data_dir)
+    points = read_raw(spark, data_dir, "geolocation")
+    categories = m.dim_products.select("product_id", "category_name_en")
+    orders = rollups.distinct_orders(m.orders)
+    return places.nearest_seller_by_category(m.items, orders, m.customers, m.sellers, categories, points)
+
+
 def revenue_by_state_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered line revenue by state, category and month, with all subtotals."""
     m = WarehouseModels(spark, data_dir)

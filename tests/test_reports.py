@@ -15,7 +15,7 @@ from emporium.operators import comments, features, forecast, places, timelines
 from emporium.plans import reports
 from emporium.plans.models import WarehouseModels
 
-SQL_JOBS = ["product_abc_classes", "seller_record_at_purchase", "orders_in_transit_by_day", "revenue_by_state_category_month", "freight_by_distance_band"]
+SQL_JOBS = ["nearest_seller_by_category", "product_abc_classes", "seller_record_at_purchase", "orders_in_transit_by_day", "revenue_by_state_category_month", "freight_by_distance_band"]
 
 
 def at(text: str) -> dt.datetime:
@@ -94,11 +94,11 @@ def test_a_prefix_lies_at_the_medians_of_its_valid_points(spark):
 def test_great_circle(spark):
     df = spark.sql(
         """SELECT named_struct('latitude', a, 'longitude', b) AS x, named_struct('latitude', c, 'longitude', d) AS y
-           FROM VALUES (0D, 0D, 0D, 180D), (90D, 0D, 0D, 77D), (5D, 6D, 5D, 6D), (-23.55D, -46.63D, -22.91D, -43.17D) AS t(a, b, c, d)"""
+           FROM VALUES (0D, 0D, 0D, 180D), (90D, 0D, 0D, 77D), (5D, 6D, 5D, 6D), (-23.55D, -46.63D, -22.91D, -43.17D), (1D, 1D, NULL, 1D) AS t(a, b, c, d)"""
     )
     quarter = 6371 * 3.141592653589793 / 2
-    distances = [r[0] for r in df.select(places.great_circle_km("x", "y")).collect()]
-    assert distances == pytest.approx([2 * quarter, quarter, 0, 361], abs=1)
+    *distances, unknown = [r[0] for r in df.select(places.great_circle_km("x", "y")).collect()]
+    assert unknown is None and distances == pytest.approx([2 * quarter, quarter, 0, 361], abs=1)
 
 
 # ---- words -----------------------------------------------------------------------------------
