@@ -1,11 +1,12 @@
-"""Exact BM25 top-k search with block-max pruning.
-
-Documents are indexed in shards that a task builds and searches on its own. A shard keeps, for
-every term and block of documents, the highest contribution that the term makes in the block. The
-sums of these bounds rank the blocks for a query: the most promising are scored first, and
-those that can't reach the k-th best score so far are never opened. Scores use statistics of the
-whole corpus, so the best hits of all shards merge into the exact answer. Queries come in
-blocks of bounded size, and each block meets every shard once.
+"""Exact BM25 top-k search in shards, for many queries at once.
+
+Documents are indexed in shards that a task builds and searches on its own. Queries meet a shard in
+groups. What the shard's common terms add to the scores of a group is one matrix product in
+single precision; rarer terms follow from their postings. These sums have a known error, and the
+highest of each set of documents tell how good a hit must be, so only documents that can
+still be among the best are scored exactly. That bar rises from shard to shard. Scores use
+statistics of the whole corpus, so the best hits of all shards merge into the exact answer.
+Queries come in blocks of bounded size, and each block meets every shard once.
 """
 
 from __future__ import annotations
@@ -22,10 +23,14 @@ from pyspark.sql import functions as F
 from emporium.llm.texts import checkpointed, documents
 
 K1, B = 1.2, 0.75
-#: Words in a shard (a longer document is one by itself), documents in it, and in one of its blocks.
-SHARD_WORDS, SHARD_DOCS, BLOCK_DOCS = 3_000_000, 65_000, 16
-#: Blocks that are scored first, to know how good a hit must be.
-OPENED_FIRST = 8
+#: Words in a shard (a longer document is one by itself) and documents in it.
+SHARD_WORDS, SHARD_DOCS = 3_000_000, 16_000
+#: A term is common in a shard if one in so many documents has it; at most so many terms are.
+COMMON_IN, MOST_COMMON = 24, 1024
+#: Queries that meet a shard together.
+GROUP_QUERIES = 128
+#: Search tasks per core: few, as each returns its own best hits of every query.
+TASKS_PER_CORE = 8
 #: Distinct terms, summed over queries, that are searched for together.
 QUERY_TERMS = 4_000_000
 COUNTED_TOGETHER = 1 << 15
@@ -134,10 +139,12 @@ def joined(ids: list[int], terms: list[np.ndarray], counts: list[np.ndarray]) ->
 def term_places(shard: dict, terms: np.ndarray) -> np.ndarray:
     """Place of each term in a shard, or -1."""
     own = np.frombuffer(shard["terms"], np.uint64)
-    if not len(own):
-        return np.full(len(terms), -1)
-    at = np.minimum(np.searchsorted(own, terms), len(own) - 1)
-    return np.where(own[at] == terms, at, -1)
+    places = np.full(len(terms), -1)
+    if len(terms):
+        at = np.minimum(np.searchsorted(terms, own), len(terms) - 1)
+        there = np.flatnonzero(terms[at] == own)
+        places[at[there]] = there
+    return places
 
 
 def document_frequency(index: DataFrame, terms: np.ndarray) -> np.ndarray:
@@ -170,53 +177,78 @@ def spread(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 class Shard:
-    """A shard made ready for search: contributions of postings and their maxima by block."""
+    """A shard made ready for search: contributions of postings by term and by document."""
 
     def __init__(self, held: dict, average: float):
         self.ids = np.array([NO_ID if i is None else i for i in held["docs"]], np.int64)
+        self.nameless = np.flatnonzero(self.ids == NO_ID)
         lengths = np.frombuffer(held["lengths"], np.int64)
-        starts = np.frombuffer(held["starts"], np.int64)
-        self.docs = np.frombuffer(held["posting_docs"], np.uint16).astype(np.int64)
+        self.starts = np.frombuffer(held["starts"], np.int64)
+        docs = np.frombuffer(held["posting_docs"], np.uint16)
+        self.docs = docs.astype(np.int64)
         counts = np.frombuffer(held["posting_counts"], np.uint32)
         self.parts = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.docs] / average))
-        terms = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-        blocks = len(lengths) // BLOCK_DOCS + 1
-        group = terms * blocks + self.docs // BLOCK_DOCS
-        # Each run of postings of one term in one block.
-        self.run_starts = np.flatnonzero(np.diff(group, prepend=-1))
-        self.run_ends = np.append(self.run_starts[1:], len(group))
-        self.run_blocks = group[self.run_starts] % blocks
-        self.run_most = np.maximum.reduceat(self.parts, self.run_starts) if len(group) else self.parts
-        self.term_runs = np.searchsorted(terms[self.run_starts], np.arange(len(starts)))
-        self.blocks = blocks
-
-    def score(self, runs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Sum of weighted contributions per document, in the order of the runs."""
-        places, owner = spread(self.run_starts[runs], self.run_ends[runs])
-        return np.bincount(self.docs[places], self.parts[places] * weights[owner], len(self.ids))
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Documents and scores of the best ``k`` that reach ``least``; ties go to the smaller id."""
-        runs, owner = spread(self.term_runs[terms], self.term_runs[terms + 1])
-        weights = weights[owner]
-        bound = np.bincount(self.run_blocks[runs], self.run_most[runs] * weights, self.blocks) * (1 + 1e-9)
-        first = np.zeros(self.blocks, bool)
-        first[np.argsort(-bound)[:OPENED_FIRST]] = True
-        chosen = first[self.run_blocks[runs]]
-        scores = self.score(runs[chosen], weights[chosen])
-        if len(scores) > k:
-            known = np.where(self.ids == NO_ID, 0, scores)
-            least = max(least, float(np.partition(known, -k)[-k]))
-        rest = (bound >= least) & ~first & (bound > 0)
-        if rest.any():
-            chosen = rest[self.run_blocks[runs]]
-            scores += self.score(runs[chosen], weights[chosen])
-        return best(self.ids, scores, k, least)
-
-
-def best(ids: np.ndarray, scores: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-    hits = np.flatnonzero((scores >= least) & (scores > 0) & (ids != NO_ID))
-    hits = hits[np.lexsort((ids[hits], -scores[hits]))[:k]]
+        in_docs = np.diff(self.starts)
+        terms = np.repeat(np.arange(len(in_docs), dtype=np.int32), in_docs)
+        by_doc = np.argsort(docs, kind="stable")
+        self.doc_terms, self.doc_parts = terms[by_doc], self.parts[by_doc]
+        self.doc_starts = np.append(0, np.cumsum(np.bincount(self.docs, minlength=len(lengths))))
+        common = np.flatnonzero(in_docs * COMMON_IN >= len(lengths))
+        common = common[np.argsort(-in_docs[common], kind="stable")[:MOST_COMMON]]
+        #: Row of each common term in ``table``, or -1.
+        self.row = np.full(len(in_docs), -1)
+        self.row[common] = np.arange(len(common))
+        self.table = np.zeros((len(common), len(lengths)), np.float32)
+        places, owner = spread(self.starts[common], self.starts[common + 1])
+        self.table[owner, self.docs[places]] = self.parts[places]
+        self.weight_of = np.zeros(len(in_docs))
+
+    def estimates(self, terms: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Scores of all documents in single precision, for queries that each have a range of the terms."""
+        row, query = self.row[terms], np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+        common, rare = np.flatnonzero(row >= 0), np.flatnonzero(row < 0)
+        factors = np.zeros((len(starts) - 1, len(self.table)), np.float32)
+        factors[query[common], row[common]] = weights[common]
+        scores = factors @ self.table
+        terms, weights, borders = terms[rare], weights[rare], np.searchsorted(rare, starts)
+        for own, start, end in zip(scores, borders, borders[1:], strict=False):
+            first = self.starts[terms[start:end]]
+            sizes = self.starts[terms[start:end] + 1] - first
+            places = np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+            places += np.arange(len(places))
+            # Places are valid; clipping only spares the copy that a check of them makes.
+            parts = self.parts.take(places, mode="clip")
+            parts *= np.repeat(weights[start:end], sizes)
+            own += np.bincount(self.docs.take(places, mode="clip"), parts, len(own))
+        scores[:, self.nameless] = 0
+        return scores
+
+    def score(self, docs: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Exact scores of some documents for one query."""
+        self.weight_of[terms] = weights
+        places, owner = spread(self.doc_starts[docs], self.doc_starts[docs + 1])
+        scores = np.bincount(owner, self.doc_parts[places] * self.weight_of[self.doc_terms[places]], len(docs))
+        self.weight_of[terms] = 0
+        return scores
+
+    def candidates(self, scores: np.ndarray, k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Query and document of all estimates that may be among the best ``k`` and reach ``least``.
+
+        The ``k``-th highest of the maxima of disjoint sets of documents is at most the ``k``-th best score.
+        """
+        error = (len(self.table) + 8) * float(np.finfo(np.float32).eps)
+        sets = max(64, 4 * k)
+        size = len(self.ids) // sets
+        if size:
+            most = scores[:, : size * sets].reshape(len(scores), size, sets).max(1)
+            least = np.maximum(least, np.partition(most, -k, axis=1)[:, -k] * (1 - error))
+        bar = np.maximum(least * (1 - error), np.finfo(np.float32).tiny).astype(np.float32)
+        return np.divmod(np.flatnonzero(scores >= bar[:, None]), len(self.ids))
+
+
+def best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` highest scores and their documents; ties go to the smaller id."""
+    hits = np.lexsort((ids, -scores))[:k]
     return ids[hits], scores[hits]
 
 
@@ -261,22 +293,33 @@ def search_block(index: DataFrame, shared, average: float, k: int) -> DataFrame:
         block = shared.value
         ids = [np.zeros(0, np.int64)] * len(block.ids)
         scores = [np.zeros(0)] * len(block.ids)
+        least = np.zeros(len(block.ids))
         for batch in batches:
             for held in batch.to_pylist():
                 shard, places = Shard(held, average), term_places(held, block.terms)
-                for q in range(len(block.ids)):
-                    span = slice(block.starts[q], block.starts[q + 1])
-                    terms = places[block.places[span]]
-                    there = terms >= 0
-                    least = float(scores[q][-1]) if len(scores[q]) == k else 0.0
-                    more = shard.search(terms[there], block.weights[span][there], k, least)
-                    ids[q], scores[q] = best(np.append(ids[q], more[0]), np.append(scores[q], more[1]), k, 0.0)
+                for first in range(0, len(block.ids), GROUP_QUERIES):
+                    starts = block.starts[first : first + GROUP_QUERIES + 1]
+                    terms, weights = places[block.places[starts[0] : starts[-1]]], block.weights[starts[0] : starts[-1]]
+                    there = np.flatnonzero(terms >= 0)
+                    terms, weights, n = terms[there], weights[there], len(starts) - 1
+                    starts = np.searchsorted(there, starts - starts[0])
+                    estimates = shard.estimates(terms, weights, starts)
+                    query, docs = shard.candidates(estimates, k, least[first : first + n])
+                    borders = np.searchsorted(query, np.arange(n + 1))
+                    for i in np.flatnonzero(np.diff(borders)).tolist():
+                        q, own = first + i, slice(starts[i], starts[i + 1])
+                        hits = docs[borders[i] : borders[i + 1]]
+                        found = shard.score(hits, terms[own], weights[own])
+                        ids[q], scores[q] = best(np.append(ids[q], shard.ids[hits]), np.append(scores[q], found), k)
+                        if len(scores[q]) == k:
+                            least[q] = scores[q][-1]
         sizes = [len(x) for x in ids]
         if sum(sizes):
             held = [np.repeat(np.array(block.ids, np.int64), sizes), np.concatenate(ids), np.concatenate(scores)]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in held], names=["query_id", "doc_id", "score"])
 
-    return index.mapInArrow(find, "query_id long, doc_id long, score double")
+    tasks = TASKS_PER_CORE * index.sparkSession.sparkContext.defaultParallelism
+    return index.coalesce(tasks).mapInArrow(find, "query_id long, doc_id long, score double")
 
 
 def similar_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
