@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.llm.texts import checkpointed, documents, text_function
+from emporium.llm.texts import SLICE_BYTES, checkpointed, documents, slices, text_function
 
 ORDER = 5
 BITS = 6
 #: Longest n-grams in one part of the models, unless a single character before the last has more.
 MOST_NGRAMS = 1 << 22
+#: N-grams of texts that are looked up together, which bounds the memory for it.
+LOOKED_UP = 1 << 16
 SYMBOLS = b"#*$%&|<>"
 #: Bands in half interquartile ranges of log perplexity, below and above a language's median.
 BAND = (8.0, 15.0)
@@ -67,11 +69,12 @@ def ngrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     Characters before a text's start are of class 0, as white space is.
     """
     gap = bytes(ORDER - 1)
-    classes = np.frombuffer(gap + gap.join(t.translate(CLASSES) + gap for t in texts), np.uint8).astype(np.uint32)
+    classes = np.frombuffer(gap + gap.join(t.translate(CLASSES) + gap for t in texts), np.uint8)
     lengths = np.array([len(t) for t in texts], np.int64)
-    codes = classes[ORDER - 1 :].copy()
-    for back in range(1, ORDER):
-        codes |= classes[ORDER - 1 - back : len(classes) - back] << np.uint32(BITS * back)
+    codes = classes[: len(classes) - len(gap)].astype(np.uint32)
+    for start in range(1, ORDER):
+        codes <<= np.uint32(BITS)
+        codes |= classes[start : start + len(codes)]
     inside = np.ones(len(codes), bool)
     ends = np.cumsum(lengths + 2 * len(gap)) - 2 * len(gap)
     for k in range(2 * len(gap)):
@@ -101,13 +104,13 @@ def count_ngrams(docs: DataFrame, text: str, lang: str, least_words: int) -> Dat
 
     def count(batches):
         held: dict[str | None, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
+        for texts, langs in (part for batch in batches for part in slices(batch.columns)):
             by_lang: dict[str | None, list[bytes]] = {}
-            for value, name in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for value, name in zip(texts, langs, strict=True):
                 if value and reads_like_prose(value, least_words):
                     by_lang.setdefault(name, []).append(value)
-            for name, texts in by_lang.items():
-                held[name] = add_counts(held.get(name), ngrams(texts)[0])
+            for name, own in by_lang.items():
+                held[name] = add_counts(held.get(name), ngrams(own)[0])
         for name, (grams, counts) in held.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array([name] * len(grams), pa.string()), pa.array(grams, pa.int64()), pa.array(counts, pa.int64())],
@@ -211,13 +214,17 @@ class Models:
     def log_probabilities(self, codes: dict[str | None, np.ndarray]) -> dict[str | None, np.ndarray]:
         """Log probability of each n-gram's last character, for the n-grams of each language."""
         result = {name: np.zeros(len(own), np.float32) for name, own in codes.items()}
-        part_of = {name: self.part_of[name][before_last(own)] for name, own in codes.items()}
+        part_of = {name: np.zeros(len(own), np.uint16) for name, own in codes.items()}
+        for name, own in codes.items():
+            for start in range(0, len(own), LOOKED_UP):
+                part_of[name][start : start + LOOKED_UP] = self.part_of[name][before_last(own[start : start + LOOKED_UP])]
         for k in np.unique(np.concatenate([np.zeros(0, np.uint16), *map(np.unique, part_of.values())])):
             levels = self.part(k)
             for name, own in codes.items():
-                here = np.flatnonzero(part_of[name] == k)
-                if len(here):
-                    result[name][here] = log_probability(levels[name], own[here])
+                for start in range(0, len(own), LOOKED_UP):
+                    here = start + np.flatnonzero(part_of[name][start : start + LOOKED_UP] == k)
+                    if len(here):
+                        result[name][here] = log_probability(levels[name], own[here])
         return result
 
 
@@ -350,12 +357,14 @@ def score_documents(
 
         return stats
 
+    # Each call reads every part of the models, so only a single part allows for small calls.
+    size = SLICE_BYTES if len(models.parts) > 1 else SLICE_BYTES // 8
     kept = [c for c in (docs.columns if keep is None else keep) if c != into]
     measured = checkpointed(
         docs.select(
             F.struct(*kept).alias("row"),
             F.col(lang).cast("string").alias("lang"),
-            text_function(STATS, setup)(F.col(text), F.col(lang).cast("string")).alias("stats"),
+            text_function(STATS, setup, size)(F.col(text), F.col(lang).cast("string")).alias("stats"),
         )
     )
     stats = F.col("stats")

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from documents import STEMS, frame, prose
 from emporium.llm import perplexity
-from emporium.llm.perplexity import BITS, ORDER, log_probability, ngrams, score_documents, text_stats, train
+from emporium.llm.perplexity import BITS, ORDER, Models, log_probability, ngrams, score_documents, text_stats, train
 
 
 def plain_stats(text: str) -> tuple[int, ...]:
@@ -42,6 +44,20 @@ def test_probabilities_sum_to_one():
         assert np.exp(log_probability(levels, every)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_looking_up_many_ngrams_takes_little_memory():
+    codes = np.random.default_rng(5).integers(0, 1 << BITS * ORDER, 1 << 21, np.uint32)
+    levels = train([np.unique(codes[:1000] & np.uint32((1 << BITS * k) - 1), return_counts=True) for k in range(1, ORDER + 1)])
+    models = Models({"en": np.zeros(1 << BITS, np.uint16)}, [SimpleNamespace(value={"en": levels})])
+    tracemalloc.start()
+    try:
+        found = models.log_probabilities({"en": codes})["en"]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 16 * len(codes)
+    assert (found == log_probability(levels, codes)).all()
+
+
 def test_junk_goes_and_prose_stays(spark):
     rng = random.Random(3)
     rows = [(k, prose(rng, lang, 12), lang, "a") for k in range(300) for lang in ["en" if k % 2 else "de"]]
