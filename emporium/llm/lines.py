@@ -6,13 +6,13 @@ its words in order of rarity. Lines that meet there are compared by length, by t
 shared word and by a bit set of their words before the words themselves are compared.
 
 Equal lines are one entry from the start. To spare a large group of similar lines from
-meeting in pairs, each line is first compared with the earliest lines that share certain two words:
+meeting in pairs, each line is first compared with a few earlier lines that share certain two words:
 what matches there is settled and looks no further, though later lines may still match it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.texts import documents, stored
@@ -23,6 +23,8 @@ SLOT_BITS = 15
 LONG_SET = 60
 #: Words of the table of bits that tells which sets are in a pair.
 TABLE_WORDS = 1 << 15
+#: How many sets back, among those with the same key, a set is compared besides the earliest one.
+STEPS_BACK = (1, 2)
 OTHER_SPACE = "\t\r\x0b\x0c"
 
 
@@ -65,29 +67,30 @@ def ordered_words(content: Column, rarity: Column) -> Column:
     hashed = F.array_distinct(F.transform(F.array_remove(F.split(content, " "), ""), lambda w: F.xxhash64(w)))
 
     def key(word: Column) -> Column:
-        size = F.coalesce(F.get(rarity, slot_of(word)), F.lit(0)).cast("long")
+        size = F.get(rarity, slot_of(word)).cast("long")
         return F.shiftleft(size, 32).bitwiseOR(word.bitwiseAND(low))
 
     return F.transform(F.sort_array(F.transform(hashed, key)), lambda k: (k.bitwiseAND(low) - (1 << 31)).cast("int"))
 
 
-def may_match(threshold: float, first_shared: bool) -> Column:
-    """Filters on two entries ``a`` and ``b`` that meet at a shared word.
+def may_match(threshold: float, first_shared: bool, other: str = "b") -> Column:
+    """Filters on two entries ``a`` and ``other`` that meet at a shared word.
 
     The overlap that the threshold asks for must fit what follows the shared word in either set, and
     no more bits may differ than words do. If the word need not be the first that they share, as
-    many more as come before it may be shared too.
+    many more as come before it may be shared too. The bits come first, as they rule out most pairs.
     """
-    (n_a, place_a), (n_b, place_b) = unpacked("a"), unpacked("b")
+    (n_a, place_a), (n_b, place_b) = unpacked("a"), unpacked(other)
     overlap = F.ceil(threshold / (1 + threshold) * (n_a + n_b) - 1e-9)
     room = F.least(n_a - place_a, n_b - place_b)
     if not first_shared:
         room = room + F.least(place_a, place_b)
     most = n_a + n_b - 2 * overlap
-    differ = F.col("a.bits").bitwiseXOR(F.col("b.bits"))
-    upper = F.col("a.upper").bitwiseXOR(F.col("b.upper"))
+    differ = F.col("a.bits").bitwiseXOR(F.col(f"{other}.bits"))
+    upper = F.col("a.upper").bitwiseXOR(F.col(f"{other}.upper"))
     finer = F.bit_count(differ.bitwiseXOR(upper)) + F.bit_count(upper)
-    return (room >= overlap) & (F.bit_count(differ) <= most) & ((F.least(n_a, n_b) < LONG_SET) | (finer <= most))
+    few = F.bit_count(differ) <= (1 - threshold) / (1 + threshold) * (n_a + n_b) + 1e-6
+    return few & (room >= overlap) & (F.bit_count(differ) <= most) & ((F.least(n_a, n_b) < LONG_SET) | (finer <= most))
 
 
 def with_parity(sets: DataFrame) -> DataFrame:
@@ -170,7 +173,7 @@ def matches_equal_only(threshold: float) -> Column:
 
 
 def leader_keys(threshold: float) -> Column:
-    """Keys of a set under which it is compared with the earliest set.
+    """Keys of a set under which it is compared with a few earlier sets.
 
     Two words each, the lowest or highest by hash: similar sets mostly share them whatever words
     differ, and other sets hardly ever do, however common the words are. A set that only an equal
@@ -183,16 +186,25 @@ def leader_keys(threshold: float) -> Column:
     return F.when(matches_equal_only(threshold), F.array(F.xxhash64(by_hash))).when(F.size("words") > 1, F.array(*keys))
 
 
+def near_earlier(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of each set with the earliest one under the same key and with those just before it."""
+    keyed = sets.withColumn("by_hash", F.sort_array("words"))
+    a = F.struct("entry", F.size("words").cast("long").alias("shape"), "bits", "upper").alias("a")
+    keyed = keyed.select("first", a, F.explode(leader_keys(threshold)).alias("key"))
+    in_order = Window.partitionBy("key").orderBy("first")
+    others = {"leader": F.first("a").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))}
+    others |= {f"back_{k}": F.lag("a", k).over(in_order) for k in STEPS_BACK}
+    met = keyed.withColumns(others).where(F.col("back_1").isNotNull())
+    found = [F.when(may_match(threshold, False, name), F.col(f"{name}.entry")) for name in others]
+    met = met.select(F.col("a.entry").alias("entry"), F.explode(F.array(*found)).alias("other"))
+    return met.where("entry != other").distinct()
+
+
 def repeated_entries(sets: DataFrame, threshold: float) -> DataFrame:
     """``entry`` of each set of words that is similar to one with an earlier first line."""
     pair = (F.col("a.entry").alias("entry"), F.col("b.entry").alias("other"))
-    keyed = sets.withColumn("by_hash", F.sort_array("words"))
-    keyed = keyed.withColumns({"key": F.explode(leader_keys(threshold)), "shape": F.size("words").cast("long")}).drop("words", "by_hash")
-    leaders = keyed.groupBy("key").agg(F.min(F.struct("first", "entry", "shape", "bits", "upper")).alias("leader"))
-    met = keyed.drop("first").alias("a").join(leaders.select("key", "leader.*").drop("first").alias("b"), "key")
-    met = met.where((F.col("a.entry") != F.col("b.entry")) & may_match(threshold, False))
     known = (F.lit(False).alias("known"), F.lit(False).alias("other_known"))
-    settled = similar(met.select(*pair, *known).distinct(), sets, threshold)
+    settled = similar(near_earlier(sets, threshold).select("*", *known), sets, threshold)
     state = settled.withColumn("settled", F.lit(1))
     marked = sets.where(~matches_equal_only(threshold)).withColumn("doc", F.col("first.doc"))
     marked = prefixes(marked, threshold).drop("first").join(state, "entry", "left")
@@ -207,7 +219,7 @@ def repeated_entries(sets: DataFrame, threshold: float) -> DataFrame:
     # Sets that also share the word in front have met there already.
     is_first = F.coalesce(F.col("a.before") != F.col("b.before"), F.lit(True))
     met = posts.alias("a").join(posts.alias("b"), "word")
-    met = met.where((F.col("a.entry") < F.col("b.entry")) & is_first & is_open & may_match(threshold, True))
+    met = met.where((F.col("a.entry") < F.col("b.entry")) & may_match(threshold, True) & is_first & is_open)
     known = ((F.col("a.shape") < 0).alias("known"), (F.col("b.shape") < 0).alias("other_known"))
     return settled.union(similar(met.select(*pair, *known).distinct(), sets, threshold)).distinct()
 

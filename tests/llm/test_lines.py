@@ -6,6 +6,7 @@ import random
 
 from documents import frame, sentence
 
+from emporium.llm import lines
 from emporium.llm.lines import drop_repeated_lines
 
 
@@ -59,3 +60,21 @@ def test_short_lines_and_text_without_spaces_repeat_too(spark):
     docs = frame(spark, [(doc, text, "en", "a") for doc, text in enumerate(texts)])
     found = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
     assert found == {0: texts[0], 1: "\n日月盈昃", 2: "no no no no no no\nRead", 3: ""}
+
+
+def test_lines_that_drift_apart_are_settled_before_all_are_paired(spark, monkeypatch):
+    """Each line resembles the one before, but soon no longer the first of them."""
+    words, rows = [f"w{k}" for k in range(40)], []
+    for doc in range(400):
+        words[doc * 7 % 40] = f"n{doc}"
+        rows.append((doc, " ".join(words), "en", "a"))
+    paired, similar = [], lines.similar
+
+    def counted(pairs, sets, threshold):
+        paired.append(pairs.count())
+        return similar(pairs, sets, threshold)
+
+    monkeypatch.setattr(lines, "similar", counted)
+    found = {r.doc_id: r.text for r in drop_repeated_lines(frame(spark, rows)).collect()}
+    assert found == expected([row[:2] for row in rows])
+    assert paired[-1] < len(rows)
