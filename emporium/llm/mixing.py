@@ -4,17 +4,18 @@ Sources get blocks by Sainte-Lague apportionment: one after the other, each bloc
 source with the highest quotient of its target and 1, 3, 5, ... by the blocks it has. The blocks
 of a source are apportioned to its shards in the same way, by their words. Each shard lays its
 documents end to end in an order that the seed decides and takes blocks from the start, going
-round again where the quota exceeds what is there.
+round again where the quota exceeds what is there. Texts stay where they are meanwhile: what a
+shard takes is told by its last document, and the shards' ends are sent to the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.texts import WORD, checkpointed, documents
+from emporium.llm.texts import WORD, documents, stored
 
 #: Words in a block, and documents that a shard holds on average.
 BLOCK_WORDS = 16
@@ -83,9 +84,10 @@ def mix_sources(
     """
     spark = docs.sparkSession
     kept = [c for c in (docs.columns if keep is None else keep) if c != into]
-    sized = checkpointed(
+    sized = stored(
         docs.select(
             F.struct(*kept).alias("row"),
+            F.monotonically_increasing_id().alias("number"),
             F.col(doc_id).alias("doc_id"),
             F.col(source).alias("source"),
             F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -109,13 +111,10 @@ def mix_sources(
         sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of"))).drop("of")
         .withColumn("order", order).withColumn("shard", F.pmod(F.xxhash64("order"), F.col("shards")))
     )
-    quota_words = shard_quotas(placed).withColumnRenamed("source", "of").withColumnRenamed("shard", "part")
-    within = Window.partitionBy("source", "shard").orderBy("order", "doc_id", "size")
-    before = F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    laid = placed.withColumn("before", before).join(
-        quota_words, F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("part"))
-    )
-    rest = F.least(F.greatest(F.col("extra") - F.col("before"), F.lit(0)), F.col("size"))
+    ends = shard_ends(placed).withColumnsRenamed({"source": "of", "shard": "part"})
+    laid = placed.join(F.broadcast(ends), F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("part")))
+    place, last = place_in_shard(), F.col("end.place")
+    rest = F.when(place < last, F.col("size")).when(place == last, F.col("end.rest")).otherwise(0)
     taken = F.least(F.col("passes") * F.col("size") + rest, most_passes * F.col("size"))
     return laid.select("row.*", F.struct("size", "source_size", "target", taken.alias("taken")).alias(into))
 
@@ -153,6 +152,28 @@ def shard_quotas(placed: DataFrame) -> DataFrame:
     return ranked.select("source", "shard", passes.alias("passes"), (taken - passes * F.col("words")).alias("extra"))
 
 
+def place_in_shard() -> Column:
+    """What orders the documents of a shard; the row's number tells equal ones apart."""
+    return F.struct("order", "doc_id", "size", "number")
+
+
+def shard_ends(placed: DataFrame) -> DataFrame:
+    """Per source and shard: ``passes``, and the ``end`` of the extra words, null without any.
+
+    ``end`` holds the ``place`` of the last document that they reach and the ``rest`` of them
+    that falls to it. There is one row for some ``SHARD_DOCS`` documents.
+    """
+    shard = ["source", "shard"]
+    within = Window.partitionBy(*shard).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    laid = placed.select(*shard, "size", place_in_shard().alias("place"))
+    laid = laid.withColumn("before", F.sum("size").over(within) - F.col("size"))
+    quotas = shard_quotas(placed).withColumnsRenamed({"source": "of", "shard": "part"})
+    laid = laid.join(quotas, F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("part")))
+    left = F.col("extra") - F.col("before")
+    reached = F.when(left > 0, F.struct("place", F.least(left, F.col("size")).alias("rest")))
+    return laid.groupBy(*shard).agg(F.first("passes").alias("passes"), F.max(reached).alias("end"))
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that the standard mix takes, beside its source's size and target."""
     return mix_sources(documents(spark, data_dir), keep=["doc_id"]).select("doc_id", "mix.*")

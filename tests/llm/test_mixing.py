@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -51,3 +54,17 @@ def test_taken_words_come_near_the_targets(spark):
     assert {r.doc_id: r["count"] for r in copies} == {
         r.doc_id: int(r.taken / r.size + 0.5) for r in mixed if r.size and int(r.taken / r.size + 0.5)
     }
+
+
+def test_texts_are_not_shuffled(spark):
+    docs = frame(spark, [(k, "one two three", "en", "a" if k % 3 else None) for k in range(50)])
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        mixed_documents(docs).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    assert shuffled and not any(re.search(r"\b(row|text)#", columns) for columns in shuffled)
+
+
+def test_equal_rows_share_what_their_source_takes(spark):
+    docs = frame(spark, [(7, "one two three four", "en", "a")] * 400 + [(8, "five six", "en", "b")] * 400)
+    taken = mix_sources(docs).groupBy("source").agg({"mix.taken": "sum", "mix.target": "max"}).collect()
+    assert len(taken) == 2 and all(abs(words - target) <= 16 for _, words, target in taken)
