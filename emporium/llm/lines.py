@@ -150,11 +150,13 @@ def prefixes(sets: DataFrame, threshold: float) -> DataFrame:
 def post(sets: DataFrame) -> DataFrame:
     """A row for each set and each word of its prefix, with what the filters need.
 
-    ``shape`` holds the place of the word and the number of words, to keep the rows small. ``before``
-    is the word in front of it, null for the first one.
+    ``shape`` holds the place of the word and the number of words, to keep the rows small. ``word``
+    holds the word and, in its lower half, the one in front of it, 0 for the first one.
     """
     held = sets.select("*", F.posexplode("prefix").alias("place", "word"))
-    held = held.withColumn("before", F.when(F.col("place") > 0, F.get("prefix", F.col("place") - 1)))
+    before = F.when(F.col("place") > 0, F.get("prefix", F.col("place") - 1)).otherwise(0).cast("long")
+    word = F.shiftleft(F.col("word").cast("long"), 32).bitwiseOR(before.bitwiseAND(F.lit((1 << 32) - 1)))
+    held = held.withColumn("word", word)
     shape = F.shiftleft(F.col("place").cast("long"), 32).bitwiseOR(F.col("n"))
     return held.withColumn("shape", shape).drop("n", "prefix")
 
@@ -217,8 +219,9 @@ def repeated_entries(sets: DataFrame, threshold: float) -> DataFrame:
     a_later, b_later = (F.coalesce(F.col(f"{x}.doc") >= F.col(f"{y}.doc"), F.lit(True)) for x, y in ("ab", "ba"))
     is_open = (a_open & a_later) | (b_open & b_later)
     # Sets that also share the word in front have met there already.
-    is_first = F.coalesce(F.col("a.before") != F.col("b.before"), F.lit(True))
-    met = posts.alias("a").join(posts.alias("b"), "word")
+    (_, place_a), (_, place_b) = unpacked("a"), unpacked("b")
+    is_first = (F.col("a.word") != F.col("b.word")) | (place_a == 0) | (place_b == 0)
+    met = posts.alias("a").join(posts.alias("b"), F.shiftright("a.word", 32) == F.shiftright("b.word", 32))
     met = met.where((F.col("a.entry") < F.col("b.entry")) & may_match(threshold, True) & is_first & is_open)
     known = ((F.col("a.shape") < 0).alias("known"), (F.col("b.shape") < 0).alias("other_known"))
     return settled.union(similar(met.select(*pair, *known).distinct(), sets, threshold)).distinct()
@@ -241,9 +244,10 @@ def drop_repeated_lines(
     sets = lines.select("doc", "line", entry, words.alias("words")).groupBy("entry").agg(
         F.min(place).alias("first"), F.max(place).alias("last"), F.first("words").alias("words")
     )
-    sets = stored(with_parity(sets.where(F.size("words") > 0)))
-    again = repeated_entries(sets.drop("last"), threshold).withColumn("again", F.lit(True))
-    verdicts = sets.select("entry", "first", "last").join(again, "entry", "left").where("again OR first != last")
+    sets = sets.where(F.size("words") > 0).withColumn("repeats", F.col("first") != F.col("last")).drop("last")
+    sets = stored(with_parity(sets))
+    again = repeated_entries(sets.drop("repeats"), threshold).withColumn("again", F.lit(True))
+    verdicts = sets.select("entry", "first", "repeats").join(again, "entry", "left").where("again OR repeats")
     gone = lines.select("doc", "line", entry).join(verdicts, "entry").where(
         F.col("again").isNotNull() | (place != F.col("first"))
     )

@@ -78,3 +78,11 @@ def test_lines_that_drift_apart_are_settled_before_all_are_paired(spark, monkeyp
     found = {r.doc_id: r.text for r in drop_repeated_lines(frame(spark, rows)).collect()}
     assert found == expected([row[:2] for row in rows])
     assert paired[-1] < len(rows)
+
+
+def test_a_posting_holds_its_word_and_the_one_before_in_one_number(spark):
+    sets = spark.createDataFrame([(1, [5, -7, 9], 12)], "entry long, prefix array<int>, n int")
+    posts = lines.post(sets).drop("place")
+    assert set(posts.columns) == {"entry", "word", "shape"}
+    found = [(r.word >> 32, r.word & 0xFFFFFFFF, r.shape) for r in posts.collect()]
+    assert found == [(5, 0, 12), (-7, 5, 1 << 32 | 12), (9, (1 << 32) - 7, 2 << 32 | 12)]
